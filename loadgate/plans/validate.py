@@ -80,7 +80,7 @@ def mark_duplicate_keys(prepared: DataFrame, key: Sequence[str]) -> DataFrame:
 def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys | None = None, *,
              nulls: str = "reject", unknown: str = "reject", unit: str = "chars",
              carry: Sequence[str] = (), broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
-             foreign_keys: bool = True) -> DataFrame:
+             foreign_keys: bool = True, duplicates: bool = True) -> DataFrame:
     """Tag every source row with its outcome under ``contract``.
 
     ``parent_keys(fk)`` returns the distinct accepted values of the parent's
@@ -88,9 +88,14 @@ def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys
     ``unknown="accept"`` lets an UNKNOWN CHECK pass; ``unit="bytes"`` measures
     text in UTF-8 bytes. Columns named in ``carry`` travel raw as ``src_<name>``.
     The result holds the target columns, converted, the carried columns and ``outcome``.
+    With ``duplicates=False`` keys are not compared across rows (for callers that
+    keep key counts themselves, such as a stream).
     """
     prepared = prepare(source, contract, unit, carry)
-    tagged = mark_duplicate_keys(prepared, contract.primary_key)
+    if duplicates:
+        tagged = mark_duplicate_keys(prepared, contract.primary_key)
+    else:
+        tagged = prepared.withColumn("_dup", F.lit(None).cast("boolean"))
     tagged, compiled = attach_checks(tagged, contract.ordered_checks(), unknown)
 
     fks = list(contract.foreign_keys) if foreign_keys else []

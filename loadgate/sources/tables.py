@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,14 @@ def parquet_tables(spark: SparkSession, folder: str) -> Callable[[str], DataFram
 
 
 class ParquetTargets:
-    """Target tables as Parquet folders under one root; appends add files.
-
-    A plain append never compares keys with rows already stored, so loading the
-    same rows twice stores them twice, as an append to a database table does.
+    """Target tables as Parquet folders under one root; each append adds a folder.
+
+    Every append writes a new, uniquely named folder inside the table's folder,
+    so concurrent loads (tables of one load group, several jobs logging to one
+    migration log) never share a commit directory, and an append that fails
+    leaves no visible rows. A plain append never compares keys with rows already
+    stored: loading the same rows twice stores them twice, as an append to a
+    database table does.
     """
 
     LOG = "MIGRATION_LOG"
@@ -34,9 +39,12 @@ class ParquetTargets:
     def path(self, table: str) -> str:
         return f"{self.root}/{table.upper()}"
 
+    def files(self, table: str) -> str:
+        return f"{self.path(table)}/*"
+
     def exists(self, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self.spark.read.parquet(self.files(table)).schema
             return True
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
@@ -44,12 +52,12 @@ class ParquetTargets:
             raise
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/append-{uuid.uuid4().hex}")
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored rows, an empty DataFrame of ``schema`` when nothing is stored, else None."""
         if self.exists(table):
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.parquet(self.files(table))
         if schema is not None:
             return self.spark.createDataFrame([], schema)
         return None
