@@ -9,6 +9,8 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ SOURCES = (
 
 MEMBER_KEY = "cd_beneficiario"
 
+# The validation chain of the whole schema in DuckDB SQL, an independent statement of the
+# rules used as a reference in tests; queries below append their final SELECT to it.
+SCHEMA_OUTCOMES_SQL = (Path(__file__).with_name("schema_outcomes.sql")).read_text()
+
 
 def _schema(spark: SparkSession, folder: str) -> Schema:
     return Schema.from_folder(spark, folder, TARGET_OWNER)
@@ -52,18 +58,47 @@ def catalog_column_limits(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.column_limits(parquet_tables(spark, folder)("dict_columns"), TARGET_OWNER)
 
 
+CATALOG_COLUMN_LIMITS_SQL = r"""
+SELECT DISTINCT table_name, column_name, data_type,
+  CAST(CASE WHEN data_type = 'VARCHAR2' THEN data_length ELSE coalesce(data_precision, 22) END AS BIGINT) AS max_length
+FROM dict_columns WHERE owner = 'HEALTHREG' AND data_type IN ('VARCHAR2', 'NUMBER')
+"""
+
+
 def catalog_text_widths(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.text_widths(parquet_tables(spark, folder)("dict_columns"), TARGET_OWNER)
 
 
+CATALOG_TEXT_WIDTHS_SQL = r"""
+SELECT DISTINCT table_name, column_name, CAST(data_length AS BIGINT) AS data_length
+FROM dict_columns WHERE owner = 'HEALTHREG' AND data_type = 'VARCHAR2'
+"""
+
+
 def catalog_column_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.column_defaults(parquet_tables(spark, folder)("dict_columns"), TARGET_OWNER)
 
 
+CATALOG_COLUMN_DEFAULTS_SQL = r"""
+SELECT DISTINCT table_name, column_name, data_type,
+  CASE WHEN regexp_matches(trim(data_default), '^''.*''$')
+       THEN replace(substr(trim(data_default), 2, length(trim(data_default)) - 2), '''''', '''')
+       ELSE trim(data_default) END AS default_value
+FROM dict_columns
+WHERE owner = 'HEALTHREG' AND data_type IN ('VARCHAR2', 'NUMBER') AND data_default IS NOT NULL
+"""
+
+
 def catalog_check_rules(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.check_rules(parquet_tables(spark, folder)("dict_constraints"), TARGET_OWNER)
 
 
+CATALOG_CHECK_RULES_SQL = r"""
+SELECT DISTINCT table_name, constraint_name, search_condition FROM dict_constraints
+WHERE owner = 'HEALTHREG' AND constraint_type = 'C' AND status = 'ENABLED'
+"""
+
+
 # ------------------------------------------------------------------ conforming members
 
 
@@ -77,12 +112,27 @@ def conform_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     return conform.conform_missing_columns(src, contract)
 
 
+CONFORM_MISSING_COLUMNS_SQL = r"""
+SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  tp_dependencia AS TP_DEPENDENCIA, dt_inclusao AS DT_INCLUSAO, dt_exclusao AS DT_EXCLUSAO,
+  ie_situacao AS IE_SITUACAO, dt_atualizacao AS DT_ATUALIZACAO, CAST(NULL AS VARCHAR) AS TP_ORIGEM
+FROM src_members
+"""
+
+
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     _, src, contract = _members(spark, folder)
     filled = conform.fill_defaults(conform.conform_missing_columns(src, contract), contract)
     return filled.select("CD_BENEFICIARIO", "TP_DEPENDENCIA", "IE_SITUACAO", "TP_ORIGEM")
 
 
+FILL_DEFAULTS_SQL = r"""
+SELECT cd_beneficiario AS CD_BENEFICIARIO, CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, 'MIGRACAO' AS TP_ORIGEM FROM src_members
+"""
+
+
 def conform_dates(spark: SparkSession, folder: str) -> DataFrame:
     _, src, contract = _members(spark, folder)
     dated = conform.conform_dates(conform.conform_missing_columns(src, contract), contract)
@@ -92,6 +142,12 @@ def conform_dates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CONFORM_DATES_SQL = r"""
+SELECT cd_beneficiario, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS dt_inclusao, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS dt_exclusao,
+  CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS dt_atualizacao FROM src_members
+"""
+
+
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     schema = _schema(spark, folder)
     contract = schema.contract("PLANS")
@@ -100,6 +156,17 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     return conform.convert_number_text(plans, "vl_text", dtype, "vl_mensalidade", "status")
 
 
+CONFORM_TYPES_SQL = r"""
+SELECT cd_plano, vl_text,
+  CASE WHEN status = 'ok' THEN TRY_CAST(t AS DECIMAL(10,2)) END AS vl_mensalidade, status
+FROM (SELECT cd_plano, vl_mensalidade AS vl_text, t,
+        CASE WHEN t IS NULL OR t = '' THEN 'null'
+             WHEN NOT regexp_matches(t, '^[+-]?\d+(\.\d+)?$') THEN 'type'
+             WHEN TRY_CAST(t AS DECIMAL(10,2)) IS NULL THEN 'length' ELSE 'ok' END AS status
+      FROM (SELECT cd_plano, vl_mensalidade, regexp_replace(vl_mensalidade, '^\s+|\s+$', '', 'g') AS t FROM src_plans))
+"""
+
+
 def _filled_members(spark: SparkSession, folder: str) -> tuple[DataFrame, TableContract]:
     _, src, contract = _members(spark, folder)
     return conform.fill_defaults(conform.conform_missing_columns(src, contract), contract), contract
@@ -110,16 +177,53 @@ def length_accept(spark: SparkSession, folder: str) -> DataFrame:
     return rules.length_accept(df, contract)
 
 
+LENGTH_ACCEPT_SQL = r"""
+SELECT * FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, dt_inclusao AS DT_INCLUSAO, dt_exclusao AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, dt_atualizacao AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) WHERE coalesce(abs(CD_BENEFICIARIO) < 1e12, true) AND coalesce(abs(CD_COOP) < 1e4, true)
+  AND coalesce(abs(CD_COOP_ATEND) < 1e4, true) AND coalesce(abs(CD_CONTRATO_VENDA) < 1e12, true)
+  AND coalesce(abs(CD_PESSOA) < 1e12, true) AND coalesce(length(CD_CARTEIRA) <= 17, true)
+  AND coalesce(length(TP_DEPENDENCIA) <= 1, true) AND coalesce(length(IE_SITUACAO) <= 1, true)
+  AND coalesce(length(TP_ORIGEM) <= 10, true)
+"""
+
+
 def length_reject(spark: SparkSession, folder: str) -> DataFrame:
     df, contract = _filled_members(spark, folder)
     return rules.length_reject(df, contract)
 
 
+LENGTH_REJECT_SQL = r"""
+SELECT * FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, dt_inclusao AS DT_INCLUSAO, dt_exclusao AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, dt_atualizacao AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) WHERE NOT (coalesce(abs(CD_BENEFICIARIO) < 1e12, true) AND coalesce(abs(CD_COOP) < 1e4, true)
+  AND coalesce(abs(CD_COOP_ATEND) < 1e4, true) AND coalesce(abs(CD_CONTRATO_VENDA) < 1e12, true)
+  AND coalesce(abs(CD_PESSOA) < 1e12, true) AND coalesce(length(CD_CARTEIRA) <= 17, true)
+  AND coalesce(length(TP_DEPENDENCIA) <= 1, true) AND coalesce(length(IE_SITUACAO) <= 1, true)
+  AND coalesce(length(TP_ORIGEM) <= 10, true))
+"""
+
+
 def length_accept_strict(spark: SparkSession, folder: str) -> DataFrame:
     df, contract = _filled_members(spark, folder)
     return rules.length_accept(df, contract, nulls="reject")
 
 
+LENGTH_ACCEPT_STRICT_SQL = r"""
+SELECT * FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, dt_inclusao AS DT_INCLUSAO, dt_exclusao AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, dt_atualizacao AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) WHERE coalesce((abs(CD_BENEFICIARIO) < 1e12) AND (abs(CD_COOP) < 1e4) AND (abs(CD_COOP_ATEND) < 1e4)
+  AND (abs(CD_CONTRATO_VENDA) < 1e12) AND (abs(CD_PESSOA) < 1e12) AND length(CD_CARTEIRA) <= 17
+  AND length(TP_DEPENDENCIA) <= 1 AND length(IE_SITUACAO) <= 1 AND length(TP_ORIGEM) <= 10, false)
+"""
+
+
 def _checkable(schema: Schema, table: str) -> tuple[DataFrame, TableContract]:
     contract = schema.contract(table)
     src = schema.source(table)
@@ -134,12 +238,42 @@ def check_accept(spark: SparkSession, folder: str) -> DataFrame:
     return rules.check_accept(df, contract.ordered_checks())
 
 
+CHECK_ACCEPT_SQL = r"""
+SELECT * FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_INCLUSAO, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) WHERE coalesce(DT_EXCLUSAO IS NULL OR DT_EXCLUSAO >= DT_INCLUSAO, false) AND coalesce(DT_INCLUSAO IS NOT NULL, false) AND coalesce(IE_SITUACAO IN ('A','S','C'), IE_SITUACAO IS NULL) AND coalesce(TP_DEPENDENCIA IN ('T','C','F','A','O'), TP_DEPENDENCIA IS NULL)
+"""
+
+
 def check_violations(spark: SparkSession, folder: str) -> DataFrame:
     schema = _schema(spark, folder)
     df, contract = _checkable(schema, "MEMBERS")
     return rules.check_violations(df, contract.ordered_checks())
 
 
+CHECK_VIOLATIONS_SQL = r"""
+SELECT 'C_BEN_DATAS' AS constraint_name, CAST(count(*) FILTER (WHERE NOT (coalesce(DT_EXCLUSAO IS NULL OR DT_EXCLUSAO >= DT_INCLUSAO, false))) AS BIGINT) AS n_violations, CAST(count(*) FILTER (WHERE coalesce(DT_EXCLUSAO IS NULL OR DT_EXCLUSAO >= DT_INCLUSAO, false)) AS BIGINT) AS n_passing FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_INCLUSAO, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) UNION ALL SELECT 'C_BEN_DTINC_NN' AS constraint_name, CAST(count(*) FILTER (WHERE NOT (coalesce(DT_INCLUSAO IS NOT NULL, false))) AS BIGINT) AS n_violations, CAST(count(*) FILTER (WHERE coalesce(DT_INCLUSAO IS NOT NULL, false)) AS BIGINT) AS n_passing FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_INCLUSAO, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) UNION ALL SELECT 'C_BEN_SITUACAO' AS constraint_name, CAST(count(*) FILTER (WHERE NOT (coalesce(IE_SITUACAO IN ('A','S','C'), IE_SITUACAO IS NULL))) AS BIGINT) AS n_violations, CAST(count(*) FILTER (WHERE coalesce(IE_SITUACAO IN ('A','S','C'), IE_SITUACAO IS NULL)) AS BIGINT) AS n_passing FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_INCLUSAO, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members) UNION ALL SELECT 'C_BEN_TPDEP' AS constraint_name, CAST(count(*) FILTER (WHERE NOT (coalesce(TP_DEPENDENCIA IN ('T','C','F','A','O'), TP_DEPENDENCIA IS NULL))) AS BIGINT) AS n_violations, CAST(count(*) FILTER (WHERE coalesce(TP_DEPENDENCIA IN ('T','C','F','A','O'), TP_DEPENDENCIA IS NULL)) AS BIGINT) AS n_passing FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, CASE WHEN regexp_matches(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_inclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_INCLUSAO, CASE WHEN regexp_matches(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_exclusao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members)
+"""
+
+
 def check_waivers(spark: SparkSession, folder: str) -> DataFrame:
     schema = _schema(spark, folder)
     df, contract = _checkable(schema, "PROVIDERS")
@@ -147,6 +281,22 @@ def check_waivers(spark: SparkSession, folder: str) -> DataFrame:
     return rules.waiver_effect(df, every, schema.spec("PROVIDERS").waived_checks)
 
 
+CHECK_WAIVERS_SQL = r"""
+WITH p AS (
+  SELECT CASE WHEN tp_prestador IS NULL OR regexp_matches(tp_prestador, '^\s*$') THEN 'M' ELSE tp_prestador END AS TP_PRESTADOR, tp_conselho AS TP_CONSELHO, cd_uf_crm AS CD_UF_CRM,
+         nr_crm AS NR_CRM, CASE WHEN regexp_matches(regexp_replace(dt_credenciamento, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_credenciamento, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_CREDENCIAMENTO, CASE WHEN regexp_matches(regexp_replace(dt_descredenciamento, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}(\s.*)?$') THEN CAST(try_strptime(regexp_extract(regexp_replace(dt_descredenciamento, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}', 0), '%d/%m/%Y') AS DATE) END AS DT_DESCREDENCIAMENTO
+  FROM src_providers),
+r AS (SELECT
+  coalesce(TP_PRESTADOR IN ('M','C','H','L'), TP_PRESTADOR IS NULL)
+    AND coalesce(DT_DESCREDENCIAMENTO IS NULL OR DT_DESCREDENCIAMENTO >= DT_CREDENCIAMENTO, false) AS enforced,
+  coalesce(TP_CONSELHO IS NOT NULL, false) AND coalesce(CD_UF_CRM IS NOT NULL, false)
+    AND coalesce(NR_CRM IS NOT NULL, false) AS waived
+  FROM p)
+SELECT CAST(count(*) AS BIGINT) AS n_input, CAST(count(*) FILTER (WHERE enforced) AS BIGINT) AS n_pass_enforced,
+  CAST(count(*) FILTER (WHERE enforced AND waived) AS BIGINT) AS n_pass_all FROM r
+"""
+
+
 def domain_check(spark: SparkSession, folder: str) -> DataFrame:
     df, _ = _filled_members(spark, folder)
     allowed = ["T", "C", "F", "A", "O"]
@@ -154,12 +304,27 @@ def domain_check(spark: SparkSession, folder: str) -> DataFrame:
                      rules.domain_check("TP_DEPENDENCIA", allowed).alias("passes"))
 
 
+DOMAIN_CHECK_SQL = r"""
+SELECT CD_BENEFICIARIO, TP_DEPENDENCIA,
+  coalesce(TP_DEPENDENCIA IN ('T','C','F','A','O'), TP_DEPENDENCIA IS NULL) AS passes FROM (SELECT cd_beneficiario AS CD_BENEFICIARIO, cd_carteira AS CD_CARTEIRA, cd_coop AS CD_COOP,
+  cd_coop_atend AS CD_COOP_ATEND, cd_contrato_venda AS CD_CONTRATO_VENDA, cd_pessoa AS CD_PESSOA,
+  CASE WHEN tp_dependencia IS NULL OR regexp_matches(tp_dependencia, '^\s*$') THEN 'T' ELSE tp_dependencia END AS TP_DEPENDENCIA, dt_inclusao AS DT_INCLUSAO, dt_exclusao AS DT_EXCLUSAO,
+  CASE WHEN ie_situacao IS NULL OR regexp_matches(ie_situacao, '^\s*$') THEN 'A' ELSE ie_situacao END AS IE_SITUACAO, dt_atualizacao AS DT_ATUALIZACAO, 'MIGRACAO' AS TP_ORIGEM
+FROM src_members)
+"""
+
+
 def sql_over_staged(spark: SparkSession, folder: str,
                     query: str = "SELECT cd_coop, COUNT(*) AS n_rows FROM src_members GROUP BY cd_coop") -> DataFrame:
     parquet_tables(spark, folder)("src_members").createOrReplaceTempView("src_members")
     return spark.sql(query)
 
 
+SQL_OVER_STAGED_SQL = r"""
+SELECT cd_coop, COUNT(*) AS n_rows FROM src_members GROUP BY cd_coop
+"""
+
+
 # ------------------------------------------------------------------ keys
 
 
@@ -171,20 +336,44 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.duplicate_keys(_raw_members(spark, folder), [MEMBER_KEY])
 
 
+DUPLICATE_KEYS_SQL = r"""
+SELECT cd_beneficiario, CAST(count(*) AS BIGINT) AS n_rows FROM src_members
+WHERE cd_beneficiario IS NOT NULL GROUP BY cd_beneficiario HAVING count(*) > 1
+"""
+
+
 def drop_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.drop_duplicate_keys(_raw_members(spark, folder), [MEMBER_KEY])
 
 
+DROP_DUPLICATE_KEYS_SQL = r"""
+SELECT * FROM src_members WHERE cd_beneficiario IN (
+  SELECT cd_beneficiario FROM src_members WHERE cd_beneficiario IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+"""
+
+
 def fk_match(spark: SparkSession, folder: str) -> DataFrame:
     read = parquet_tables(spark, folder)
     return keys.fk_match(read("src_members"), read("src_contracts"), ["cd_contrato_venda"])
 
 
+FK_MATCH_SQL = r"""
+SELECT * FROM src_members m
+WHERE EXISTS (SELECT 1 FROM src_contracts c WHERE c.cd_contrato_venda = m.cd_contrato_venda)
+"""
+
+
 def fk_orphans(spark: SparkSession, folder: str) -> DataFrame:
     read = parquet_tables(spark, folder)
     return keys.fk_orphans(read("src_members"), read("src_contracts"), ["cd_contrato_venda"])
 
 
+FK_ORPHANS_SQL = r"""
+SELECT * FROM src_members m
+WHERE NOT EXISTS (SELECT 1 FROM src_contracts c WHERE c.cd_contrato_venda = m.cd_contrato_venda)
+"""
+
+
 def fk_chain(spark: SparkSession, folder: str) -> DataFrame:
     """The MEMBERS spec's foreign keys, in order, against the parents' source rows as given."""
     schema = _schema(spark, folder)
@@ -199,15 +388,48 @@ def fk_chain(spark: SparkSession, folder: str) -> DataFrame:
     return keys.fk_chain(members, chain)
 
 
+FK_CHAIN_SQL = r"""
+WITH t AS (
+  SELECT CASE
+    WHEN NOT EXISTS (SELECT 1 FROM src_cooperatives c WHERE c.cd_coop = m.cd_coop) THEN 'COOPERATIVES.CD_COOP'
+    WHEN NOT EXISTS (SELECT 1 FROM src_cooperatives c WHERE c.cd_coop = m.cd_coop_atend) THEN 'COOPERATIVES.CD_COOP_ATEND'
+    WHEN NOT EXISTS (SELECT 1 FROM src_contracts c WHERE c.cd_contrato_venda = m.cd_contrato_venda) THEN 'CONTRACTS.CD_CONTRATO_VENDA'
+    WHEN NOT EXISTS (SELECT 1 FROM src_people p WHERE p.cd_pessoa = m.cd_pessoa) THEN 'PEOPLE.CD_PESSOA'
+    ELSE 'passed' END AS rule
+  FROM src_members m)
+SELECT r.rule, CAST(count(t.rule) AS BIGINT) AS n_rows
+FROM (VALUES ('COOPERATIVES.CD_COOP'), ('COOPERATIVES.CD_COOP_ATEND'), ('CONTRACTS.CD_CONTRATO_VENDA'),
+             ('PEOPLE.CD_PESSOA'), ('passed')) r(rule)
+LEFT JOIN t ON t.rule = r.rule GROUP BY r.rule
+"""
+
+
 def top_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     read = parquet_tables(spark, folder)
     return reports.top_orphan_keys(read("src_members"), read("src_contracts"), "cd_contrato_venda")
 
 
+TOP_ORPHAN_KEYS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, cd_contrato_venda) AS INTEGER) AS rank,
+  cd_contrato_venda, n_rows
+FROM (SELECT cd_contrato_venda, CAST(count(*) AS BIGINT) AS n_rows FROM src_members m
+      WHERE cd_contrato_venda IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM src_contracts c WHERE c.cd_contrato_venda = m.cd_contrato_venda)
+      GROUP BY 1)
+ORDER BY n_rows DESC, cd_contrato_venda LIMIT 20
+"""
+
+
 def members_per_contract(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rows_and_members(_raw_members(spark, folder), "cd_contrato_venda", MEMBER_KEY)
 
 
+MEMBERS_PER_CONTRACT_SQL = r"""
+SELECT cd_contrato_venda, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT cd_beneficiario) AS BIGINT) AS n_members FROM src_members GROUP BY cd_contrato_venda
+"""
+
+
 # ------------------------------------------------------------------ validation and loads
 
 
@@ -215,10 +437,21 @@ def validate_table(spark: SparkSession, folder: str, table: str = "src_members")
     return _schema(spark, folder).validated(table)
 
 
+VALIDATE_TABLE_SQL = SCHEMA_OUTCOMES_SQL + r"""
+SELECT CD_BENEFICIARIO, CD_CARTEIRA, CD_COOP, CD_COOP_ATEND, CD_CONTRATO_VENDA,
+  CD_PESSOA, TP_DEPENDENCIA, DT_INCLUSAO, DT_EXCLUSAO, IE_SITUACAO, DT_ATUALIZACAO, TP_ORIGEM, outcome FROM members_o
+"""
+
+
 def rejection_funnel(spark: SparkSession, folder: str, table: str = "src_members") -> DataFrame:
     return audit.rejection_funnel(_schema(spark, folder).validated(table))
 
 
+REJECTION_FUNNEL_SQL = SCHEMA_OUTCOMES_SQL + r"""
+SELECT outcome, CAST(count(*) AS BIGINT) AS n_rows FROM members_o GROUP BY outcome
+"""
+
+
 def audit_log(spark: SparkSession, folder: str, table: str = "src_members", run_no: int = RUN_NO) -> DataFrame:
     """Audit rows of a table's validation, written once to a migration log (no target rows)."""
     schema = _schema(spark, folder)
@@ -301,17 +534,66 @@ def rejection_cascade(spark: SparkSession, folder: str, run_no: int = RUN_NO) ->
     return reports.rejection_cascade(schema, run)
 
 
+REJECTION_CASCADE_SQL = SCHEMA_OUTCOMES_SQL + r"""
+, f AS (
+  SELECT 'MUNICIPALITIES' AS t, false AS present, outcome FROM municipalities_o
+  UNION ALL SELECT 'PLANS', false, outcome FROM plans_o
+  UNION ALL SELECT 'PEOPLE', false, outcome FROM people_o
+  UNION ALL SELECT 'COOPERATIVES', EXISTS (SELECT 1 FROM src_municipalities s WHERE s.cd_munic = o.CD_MUNIC), outcome
+    FROM cooperatives_o o
+  UNION ALL SELECT 'ADDRESSES', CASE outcome
+      WHEN 'fk:MUNICIPALITIES.CD_MUNIC' THEN EXISTS (SELECT 1 FROM src_municipalities s WHERE s.cd_munic = o.CD_MUNIC)
+      ELSE EXISTS (SELECT 1 FROM src_people s WHERE s.cd_pessoa = o.CD_PESSOA) END, outcome FROM addresses_o o
+  UNION ALL SELECT 'PROVIDERS', CASE outcome
+      WHEN 'fk:MUNICIPALITIES.CD_UF_CRM' THEN EXISTS (SELECT 1 FROM src_municipalities s WHERE s.sg_uf = o.CD_UF_CRM)
+      WHEN 'fk:COOPERATIVES.CD_COOP' THEN EXISTS (SELECT 1 FROM src_cooperatives s WHERE s.cd_coop = o.CD_COOP)
+      ELSE EXISTS (SELECT 1 FROM src_people s WHERE s.cd_pessoa = o.CD_PESSOA) END, outcome FROM providers_o o
+  UNION ALL SELECT 'CONTRACTS', CASE outcome
+      WHEN 'fk:COOPERATIVES.CD_COOP' THEN EXISTS (SELECT 1 FROM src_cooperatives s WHERE s.cd_coop = o.CD_COOP)
+      ELSE EXISTS (SELECT 1 FROM src_plans s WHERE s.cd_plano = o.CD_PLANO) END, outcome FROM contracts_o o
+  UNION ALL SELECT 'MEMBERS', CASE outcome
+      WHEN 'fk:COOPERATIVES.CD_COOP' THEN EXISTS (SELECT 1 FROM src_cooperatives s WHERE s.cd_coop = o.CD_COOP)
+      WHEN 'fk:COOPERATIVES.CD_COOP_ATEND' THEN EXISTS (SELECT 1 FROM src_cooperatives s WHERE s.cd_coop = o.CD_COOP_ATEND)
+      WHEN 'fk:CONTRACTS.CD_CONTRATO_VENDA' THEN EXISTS (SELECT 1 FROM src_contracts s WHERE s.cd_contrato_venda = o.CD_CONTRATO_VENDA)
+      ELSE EXISTS (SELECT 1 FROM src_people s WHERE s.cd_pessoa = o.CD_PESSOA) END, outcome FROM members_o o)
+SELECT t AS table_name,
+  CAST(count(*) FILTER (WHERE outcome LIKE 'fk:%' AND NOT present) AS BIGINT) AS n_orphan,
+  CAST(count(*) FILTER (WHERE outcome LIKE 'fk:%' AND present) AS BIGINT) AS n_cascaded
+FROM f GROUP BY t
+"""
+
+
 def reconcile_audit(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
     schema, targets, run = _schema_load(spark, folder, run_no)
     return reports.reconcile_audit(targets, run_no, list(run.results))
 
 
+RECONCILE_AUDIT_SQL = SCHEMA_OUTCOMES_SQL + r"""
+, o AS (
+  SELECT 'MUNICIPALITIES' AS t, outcome FROM municipalities_o UNION ALL SELECT 'COOPERATIVES', outcome FROM cooperatives_o
+  UNION ALL SELECT 'PLANS', outcome FROM plans_o UNION ALL SELECT 'PEOPLE', outcome FROM people_o
+  UNION ALL SELECT 'CONTRACTS', outcome FROM contracts_o UNION ALL SELECT 'MEMBERS', outcome FROM members_o
+  UNION ALL SELECT 'ADDRESSES', outcome FROM addresses_o UNION ALL SELECT 'PROVIDERS', outcome FROM providers_o)
+SELECT t AS table_name, CAST(count(*) AS BIGINT) AS n_input,
+  CAST(count(*) FILTER (WHERE outcome <> 'accepted') AS BIGINT) AS n_rejected,
+  CAST(count(*) FILTER (WHERE outcome = 'accepted') AS BIGINT) AS n_loaded,
+  CAST(count(*) FILTER (WHERE outcome = 'accepted') AS BIGINT) AS n_target, true AS balanced FROM o GROUP BY t
+"""
+
+
 def member_counts_by_cooperative(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
     _, _, run = _schema_load(spark, folder, run_no, carry={"MEMBERS": ["cd_coop"]})
     tagged = run.results["MEMBERS"].tagged
     return reports.accepted_by_group(tagged.select(F.col("src_cd_coop").alias("cd_coop"), "outcome"), "cd_coop")
 
 
+MEMBER_COUNTS_BY_COOPERATIVE_SQL = SCHEMA_OUTCOMES_SQL + r"""
+SELECT coop_src AS cd_coop, CAST(count(*) AS BIGINT) AS n_source,
+  CAST(count(*) FILTER (WHERE outcome = 'accepted') AS BIGINT) AS n_accepted,
+  CAST(count(*) FILTER (WHERE outcome <> 'accepted') AS BIGINT) AS n_rejected FROM members_o GROUP BY coop_src
+"""
+
+
 # ------------------------------------------------------------------ run registry and specs
 
 
@@ -319,6 +601,11 @@ def latest_run(spark: SparkSession, folder: str) -> DataFrame:
     return audit.latest_run(parquet_tables(spark, folder)("run_registry"))
 
 
+LATEST_RUN_SQL = r"""
+SELECT CAST(max(run_no) AS BIGINT) AS latest_run FROM run_registry
+"""
+
+
 def spec_lint(spark: SparkSession, folder: str) -> DataFrame:
     read = parquet_tables(spark, folder)
     return specs.spec_lint(read("load_specs"), read("dict_columns"), read("dict_constraints"), TARGET_OWNER)
@@ -343,6 +630,11 @@ def exact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.exact_repeated_rows(_sources(spark, folder))
 
 
+EXACT_REPEATED_ROWS_SQL = r"""
+SELECT 'src_municipalities' AS table_name, CAST((SELECT count(*) FROM src_municipalities) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_municipalities)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_municipalities) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_municipalities)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_plans' AS table_name, CAST((SELECT count(*) FROM src_plans) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_plans)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_plans) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_plans)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_people' AS table_name, CAST((SELECT count(*) FROM src_people) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_people)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_people) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_people)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_cooperatives' AS table_name, CAST((SELECT count(*) FROM src_cooperatives) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_cooperatives)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_cooperatives) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_cooperatives)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_addresses' AS table_name, CAST((SELECT count(*) FROM src_addresses) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_addresses)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_addresses) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_addresses)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_providers' AS table_name, CAST((SELECT count(*) FROM src_providers) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_providers)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_providers) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_providers)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_contracts' AS table_name, CAST((SELECT count(*) FROM src_contracts) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_contracts)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_contracts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_contracts)) AS BIGINT) AS n_extra_copies UNION ALL SELECT 'src_members' AS table_name, CAST((SELECT count(*) FROM src_members) AS BIGINT) AS n_rows, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM src_members)) AS BIGINT) AS n_distinct_rows, CAST((SELECT count(*) FROM src_members) - (SELECT count(*) FROM (SELECT DISTINCT * FROM src_members)) AS BIGINT) AS n_extra_copies
+"""
+
+
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_distinct_keys(_sources(spark, folder))
 
@@ -385,6 +677,13 @@ def shared_tax_documents(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.shared_tax_documents(parquet_tables(spark, folder)("src_people"))
 
 
+SHARED_TAX_DOCUMENTS_SQL = r"""
+SELECT document, CAST(count(DISTINCT cd_pessoa) AS BIGINT) AS n_people
+FROM (SELECT regexp_replace(nr_cpf_cnpj, '[^0-9]', '', 'g') AS document, cd_pessoa FROM src_people)
+WHERE document <> '' AND cd_pessoa IS NOT NULL GROUP BY document HAVING count(DISTINCT cd_pessoa) >= 2
+"""
+
+
 def fuzzy_person_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.person_clusters(parquet_tables(spark, folder)("src_people"))
 
@@ -401,16 +700,49 @@ def member_latest_version(spark: SparkSession, folder: str) -> DataFrame:
                                     **_member_versions_args())
 
 
+MEMBER_LATEST_VERSION_SQL = r"""
+SELECT * REPLACE (CAST(n_versions AS BIGINT) AS n_versions) FROM (SELECT * EXCLUDE (ts, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cd_beneficiario ORDER BY ts DESC NULLS LAST, exported_at DESC,
+    export_batch DESC, cd_carteira DESC NULLS LAST, cd_coop DESC NULLS LAST, cd_coop_atend DESC NULLS LAST,
+    cd_contrato_venda DESC NULLS LAST, cd_pessoa DESC NULLS LAST, tp_dependencia DESC NULLS LAST,
+    dt_inclusao DESC NULLS LAST, dt_exclusao DESC NULLS LAST, ie_situacao DESC NULLS LAST,
+    dt_atualizacao DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY cd_beneficiario) AS n_versions
+  FROM (SELECT *, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}\s+\d{1,2}:\d{2}:\d{2}$') THEN try_strptime(regexp_replace(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'), '%d/%m/%Y %H:%M:%S') END AS ts FROM src_members WHERE cd_beneficiario IS NOT NULL)) WHERE rn = 1)
+"""
+
+
 def upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     members = _raw_members(spark, folder)
     return versions.upsert_batches(spark, members, work_folder(spark, "members-upsert"), [MEMBER_KEY],
                                    **_member_versions_args())
 
 
+UPSERT_MEMBERS_SQL = r"""
+SELECT * EXCLUDE (n_versions) FROM (SELECT * EXCLUDE (ts, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cd_beneficiario ORDER BY ts DESC NULLS LAST, exported_at DESC,
+    export_batch DESC, cd_carteira DESC NULLS LAST, cd_coop DESC NULLS LAST, cd_coop_atend DESC NULLS LAST,
+    cd_contrato_venda DESC NULLS LAST, cd_pessoa DESC NULLS LAST, tp_dependencia DESC NULLS LAST,
+    dt_inclusao DESC NULLS LAST, dt_exclusao DESC NULLS LAST, ie_situacao DESC NULLS LAST,
+    dt_atualizacao DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY cd_beneficiario) AS n_versions
+  FROM (SELECT *, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}\s+\d{1,2}:\d{2}:\d{2}$') THEN try_strptime(regexp_replace(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'), '%d/%m/%Y %H:%M:%S') END AS ts FROM src_members WHERE cd_beneficiario IS NOT NULL)) WHERE rn = 1)
+"""
+
+
 def late_row_report(spark: SparkSession, folder: str, lag_days: int = 7) -> DataFrame:
     return versions.late_rows(_raw_members(spark, folder), "dt_atualizacao", "exported_at", "export_batch",
                               lag_days)
 
 
+LATE_ROW_REPORT_SQL = r"""
+SELECT export_batch, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE ts IS NULL) AS BIGINT) AS n_unreadable,
+  CAST(count(*) FILTER (WHERE ts < exported_at - INTERVAL 7 DAY) AS BIGINT) AS n_late,
+  CAST(count(*) FILTER (WHERE ts > exported_at) AS BIGINT) AS n_future
+FROM (SELECT export_batch, exported_at, CASE WHEN regexp_matches(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '^\d{1,2}/\d{1,2}/\d{4}\s+\d{1,2}:\d{2}:\d{2}$') THEN try_strptime(regexp_replace(regexp_replace(dt_atualizacao, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'), '%d/%m/%Y %H:%M:%S') END AS ts FROM src_members) GROUP BY export_batch
+"""
+
+
 __all__ = [n for n, v in dict(globals()).items()
            if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__]
