@@ -5,7 +5,8 @@ time of day. A value is a date when, after trimming, it starts with a one- or
 two-digit day, a one- or two-digit month and a four-digit year separated by
 ``/``, followed by the end or whitespace and anything. The day must exist in its
 month. Everything else (ISO dates, two-digit years, ``31/02/2019``, ``n/a``)
-is NULL. Parsing stays inside Spark's codegen: a regex and ``try_to_date``.
+is NULL. Each value costs one regex extraction and one ``try_to_date``, both
+inside Spark's generated code.
 """
 
 from __future__ import annotations
@@ -13,27 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadgate.functions.text import strip_blanks
-
-_DATE_PREFIX = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s.*)?$"
-_DATE_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})$"
+# Leading blanks, then day/month/four-digit year, then the end or a blank and anything.
+_DATE_PREFIX = r"(?s)^\s*(\d{1,2}/\d{1,2}/\d{4})(?:\s.*)?$"
+# Leading blanks, day/month/year, blanks, hour:minute:second, trailing blanks.
+_DATE_TIME = r"^\s*(\d{1,2}/\d{1,2}/\d{4})\s+(\d{1,2}:\d{2}:\d{2})\s*$"
 
 
 def legacy_date(c: Column) -> Column:
     """Parse day/month/four-digit-year text into a DATE; unreadable text gives NULL."""
-    s = strip_blanks(c)
-    parts = [F.regexp_extract(s, _DATE_PREFIX, i) for i in (1, 2, 3)]
-    text = F.when(s.rlike(_DATE_PREFIX), F.concat_ws("/", *parts))
-    return F.try_to_date(text, "d/M/yyyy")
+    return F.try_to_date(F.regexp_extract(c, _DATE_PREFIX, 1), "d/M/yyyy")
 
 
 def legacy_timestamp(c: Column) -> Column:
     """Parse ``dd/MM/yyyy HH:mm:ss`` text into a TIMESTAMP_NTZ; anything else gives NULL."""
-    s = strip_blanks(c)
-    parts = [F.regexp_extract(s, _DATE_TIME, i) for i in range(1, 7)]
-    text = F.when(
-        s.rlike(_DATE_TIME),
-        F.concat(parts[0], F.lit("/"), parts[1], F.lit("/"), parts[2], F.lit(" "),
-                 parts[3], F.lit(":"), parts[4], F.lit(":"), parts[5]),
-    )
-    return F.try_to_timestamp(text, F.lit("d/M/yyyy H:mm:ss")).cast("timestamp_ntz")
+    text = F.regexp_replace(c, _DATE_TIME, "$1 $2")
+    return F.try_to_timestamp(F.when(c.rlike(_DATE_TIME), text), F.lit("d/M/yyyy H:mm:ss")).cast("timestamp_ntz")

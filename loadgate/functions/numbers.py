@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadgate.functions.text import is_blank, strip_blanks
+from loadgate.functions.text import is_blank
 
-# An optional sign, digits, and optionally a point followed by digits.
-NUMBER_TEXT = r"^[+-]?\d+(\.\d+)?$"
+# Surrounding blanks allowed; an optional sign, digits, and optionally a point and digits.
+NUMBER_TEXT = r"^\s*([+-]?\d+(?:\.\d+)?)\s*$"
 
 OK = "ok"
 MISSING = "null"
@@ -17,20 +17,24 @@ BAD_TYPE = "type"
 TOO_LONG = "length"
 
 
+def _number(c: Column) -> Column:
+    """The number text without blanks, or '' when the text is not a number."""
+    return F.regexp_extract(c, NUMBER_TEXT, 1)
+
+
 def parse_number_text(c: Column, dtype: T.DecimalType) -> Column:
     """Decimal value of number text, rounded half away from zero; NULL when it is not
     a number or has more integer digits than the type allows."""
-    s = strip_blanks(c)
-    return F.when(s.rlike(NUMBER_TEXT), s.try_cast(dtype))
+    return F.nullif(_number(c), F.lit("")).try_cast(dtype)
 
 
 def number_text_status(c: Column, dtype: T.DecimalType) -> Column:
     """'null' for missing or blank text, 'type' for text that is not a number,
     'length' for a number that does not fit ``dtype``, else 'ok'."""
-    s = strip_blanks(c)
+    n = _number(c)
     return (
         F.when(c.isNull() | is_blank(c), F.lit(MISSING))
-        .when(~s.rlike(NUMBER_TEXT), F.lit(BAD_TYPE))
-        .when(s.try_cast(dtype).isNull(), F.lit(TOO_LONG))
+        .when(n == F.lit(""), F.lit(BAD_TYPE))
+        .when(n.try_cast(dtype).isNull(), F.lit(TOO_LONG))
         .otherwise(F.lit(OK))
     )

@@ -16,7 +16,7 @@ def strip_blanks(c: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """True for text that is empty or only whitespace; NULL stays NULL."""
-    return F.rlike(c, F.lit(r"^\s*$"))
+    return c.rlike(r"^\s*$")
 
 
 def sql_literal_text(text: str | None) -> str | None:

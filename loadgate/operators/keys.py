@@ -55,6 +55,14 @@ def key_set(parent: DataFrame, columns: Sequence[str], names: Sequence[str] | No
     )
 
 
+def sized_for_join(keys: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a materialised key set for broadcast when its row count is proven small.
+
+    Call once per key set; joins that reuse it inherit the decision.
+    """
+    return _maybe_broadcast(keys, max_rows)
+
+
 def _maybe_broadcast(keys: DataFrame, max_rows: int | None) -> DataFrame:
     """Broadcast a key set only when its row count is proven to be at most ``max_rows``.
 

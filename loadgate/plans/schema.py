@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.contract import ForeignKey, LoadSpec, TableContract
-from loadgate.operators.keys import key_set
+from loadgate.operators.keys import key_set, sized_for_join
 from loadgate.plans.validate import validate
-from loadgate.session import materialize
+from loadgate.session import materialize, spread
 from loadgate.sources.catalog import Catalog, read_specs
 from loadgate.sources.tables import parquet_tables
 
@@ -74,6 +74,10 @@ class Schema:
     def source(self, table: str) -> DataFrame:
         return self.tables(self.spec(table).source_table)
 
+    def staged(self, table: str) -> DataFrame:
+        """The source export, spread over the cluster's cores when it arrives in few splits."""
+        return spread(self.source(table))
+
     def groups(self) -> list[list[LoadSpec]]:
         """Enabled specs by ascending load group; tables of one group are independent."""
         out: dict[int, list[LoadSpec]] = {}
@@ -86,7 +90,7 @@ class Schema:
                   parent_keys: Callable[[ForeignKey], DataFrame] | None = None) -> DataFrame:
         """Every source row of ``table`` tagged with its outcome (lazy)."""
         return validate(
-            self.source(table), self.contract(table), parent_keys or self.accepted_keys,
+            self.staged(table), self.contract(table), parent_keys or self.accepted_keys,
             nulls=self.nulls, unknown=self.unknown, unit=self.unit, carry=carry,
         )
 
@@ -112,13 +116,13 @@ class Schema:
             contract = self.contract(fk.parent)
             cols = [contract.column(c).name for c in fk.parent_columns]
             accepted = self.validated(fk.parent).filter(F.col("outcome") == "accepted")
-            keys = materialize(key_set(accepted, cols))
+            keys = sized_for_join(materialize(key_set(accepted, cols)))
         else:
             rows = self.existing(fk.parent) if self.existing else None
             if rows is None:
                 keys = self.empty_keys(fk.parent, fk.parent_columns)
             else:
-                keys = materialize(key_set(rows, list(fk.parent_columns)))
+                keys = sized_for_join(materialize(key_set(rows, list(fk.parent_columns))))
         with self._lock:
             self._keys.setdefault(key, keys)
             return self._keys[key]

@@ -31,7 +31,7 @@ from loadgate.operators.conform import (
     convert_to_target,
     fill_defaults,
 )
-from loadgate.operators.keys import BROADCAST_MAX_ROWS, attach_fk_marker
+from loadgate.operators.keys import attach_fk_marker
 from loadgate.operators.rules import attach_checks
 
 ParentKeys = Callable[[ForeignKey], DataFrame]
@@ -79,12 +79,13 @@ def mark_duplicate_keys(prepared: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys | None = None, *,
              nulls: str = "reject", unknown: str = "reject", unit: str = "chars",
-             carry: Sequence[str] = (), broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+             carry: Sequence[str] = (), broadcast_max_rows: int | None = None,
              foreign_keys: bool = True, duplicates: bool = True) -> DataFrame:
     """Tag every source row with its outcome under ``contract``.
 
     ``parent_keys(fk)`` returns the distinct accepted values of the parent's
-    columns for a foreign key. ``nulls="accept"`` lets a NULL foreign key pass;
+    columns for a foreign key (already marked for broadcast when proven small,
+    see ``sized_for_join``; or pass ``broadcast_max_rows`` to prove it here). ``nulls="accept"`` lets a NULL foreign key pass;
     ``unknown="accept"`` lets an UNKNOWN CHECK pass; ``unit="bytes"`` measures
     text in UTF-8 bytes. Columns named in ``carry`` travel raw as ``src_<name>``.
     The result holds the target columns, converted, the carried columns and ``outcome``.

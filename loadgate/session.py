@@ -47,3 +47,17 @@ def bounded_rows(df: DataFrame, max_rows: int) -> bool:
     Counts at most ``max_rows + 1`` rows, so the proof stops early on large inputs.
     """
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that arrives in fewer partitions than the cluster has cores a round-robin
+    repartition, so row-level work (parsing, rules) runs on every core.
+
+    Large sources already arrive in many splits and are returned unchanged, so no
+    shuffle is added where the scan is parallel.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -8,7 +8,7 @@ backup schema may hold a table of the same name.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,26 +88,37 @@ def check_rules(dict_constraints: DataFrame, owner: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class Catalog:
     """The dictionary of one target owner.
 
-    Contract building collects the dictionary rows of one table to the driver;
-    that is configuration (tens of rows per table), never source data.
+    The owner's column and CHECK rows are collected to the driver once, on first
+    use: they are configuration (a few rows per target column), never source
+    data, and every contract is then built without further Spark jobs.
     """
 
-    dict_columns: DataFrame
-    dict_constraints: DataFrame
-    owner: str
+    def __init__(self, dict_columns: DataFrame, dict_constraints: DataFrame, owner: str):
+        self.dict_columns = dict_columns
+        self.dict_constraints = dict_constraints
+        self.owner = owner
+        self._columns: dict[str, list] | None = None
+        self._checks: dict[str, list] | None = None
+        self._lock = threading.Lock()
+
+    def _load(self) -> None:
+        with self._lock:
+            if self._columns is not None:
+                return
+            cols: dict[str, list] = {}
+            for r in _owned(self.dict_columns, self.owner).dropDuplicates(["table_name", "column_name"]).collect():
+                cols.setdefault(r["table_name"].upper(), []).append(r)
+            checks: dict[str, list] = {}
+            for r in check_rules(self.dict_constraints, self.owner).collect():
+                checks.setdefault(r["table_name"].upper(), []).append(r)
+            self._columns, self._checks = cols, checks
 
     def columns(self, table: str) -> tuple[ColumnSpec, ...]:
-        rows = (
-            _owned(self.dict_columns, self.owner)
-            .filter(F.upper(F.col("table_name")) == table.upper())
-            .dropDuplicates(["column_name"])
-            .orderBy("column_id")
-            .collect()
-        )
+        self._load()
+        rows = sorted(self._columns.get(table.upper(), []), key=lambda r: r["column_id"])
         return tuple(
             ColumnSpec(
                 name=r["column_name"],
@@ -123,11 +134,8 @@ class Catalog:
         )
 
     def checks(self, table: str) -> tuple[Check, ...]:
-        rows = (
-            check_rules(self.dict_constraints, self.owner)
-            .filter(F.upper(F.col("table_name")) == table.upper())
-            .collect()
-        )
+        self._load()
+        rows = self._checks.get(table.upper(), [])
         return tuple(sorted((Check(r["constraint_name"], r["search_condition"]) for r in rows),
                             key=lambda c: c.name))
 
