@@ -7,6 +7,7 @@ pass and the rows that fail are complements by construction.
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -89,16 +90,24 @@ def domain_check(c: Column | str, values: Iterable) -> Column:
     return col.isNull() | F.coalesce(col.isin(*list(values)), F.lit(False))
 
 
+_PARSE_LOCK = threading.RLock()
+
+
 @contextmanager
 def quoted_identifiers(spark: SparkSession):
-    """Parse double-quoted names as identifiers, as the dictionary writes them."""
+    """Parse double-quoted names as identifiers, as the dictionary writes them.
+
+    The setting is session-wide, so the switch is held under a lock: loads that
+    run in parallel threads never see it restored while they still parse.
+    """
     key = "spark.sql.ansi.doubleQuotedIdentifiers"
-    old = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+    with _PARSE_LOCK:
+        old = spark.conf.get(key, "false")
+        spark.conf.set(key, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, old)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ outcome, never a count per rule over the source.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -60,9 +61,14 @@ def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
 def target_keys(schema: Schema, targets: ParquetTargets) -> Callable[[ForeignKey], DataFrame]:
     """Parent keys read back from the targets: the rows really loaded so far."""
     cache: dict = {}
+    lock = threading.Lock()
 
     def keys(fk: ForeignKey) -> DataFrame:
         k = (fk.parent.upper(), tuple(c.upper() for c in fk.parent_columns))
+        with lock:
+            return _cached(k, fk)
+
+    def _cached(k, fk: ForeignKey) -> DataFrame:
         if k not in cache:
             rows = targets.read(fk.parent)
             if rows is None:
