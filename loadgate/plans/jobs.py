@@ -32,6 +32,37 @@ SOURCES = (
 
 MEMBER_KEY = "cd_beneficiario"
 
+# Columns of the eight source exports, (name, is_text), in export order; the reference SQL of
+# the profiling jobs below is written out column by column from this list.
+EXPORT_COLUMNS = {
+    "src_municipalities": [("cd_munic", False), ("nm_munic", True), ("sg_uf", True), ("cd_ibge", True),
+                           ("dt_criacao", True)],
+    "src_plans": [("cd_plano", False), ("nm_plano", True), ("cd_abrangencia", True), ("sg_rede", True),
+                  ("tp_contratacao", True), ("vl_mensalidade", True), ("dt_registro", True)],
+    "src_people": [("cd_pessoa", False), ("nm_pessoa", True), ("tp_pessoa", True), ("nr_cpf_cnpj", True),
+                   ("dt_nascimento", True), ("sg_sexo", True), ("nm_mae", True), ("ds_email", True),
+                   ("export_batch", False), ("exported_at", False)],
+    "src_cooperatives": [("cd_coop", False), ("nm_coop", True), ("cd_munic", False), ("nr_banco", True),
+                         ("dt_fundacao", True), ("ie_ativa", True)],
+    "src_addresses": [("cd_end", False), ("cd_pessoa", False), ("cd_munic", False), ("tp_endereco", True),
+                      ("ds_logradouro", True), ("nr_numero", True), ("ds_complemento", True), ("nm_bairro", True),
+                      ("nr_cep", True), ("export_batch", False), ("exported_at", False)],
+    "src_providers": [("cd_prest", False), ("cd_pessoa", False), ("cd_coop", False), ("cd_uf_crm", True),
+                      ("nr_crm", True), ("tp_conselho", True), ("tp_prestador", True), ("dt_credenciamento", True),
+                      ("dt_descredenciamento", True), ("export_batch", False), ("exported_at", False)],
+    "src_contracts": [("cd_contrato_venda", False), ("cd_coop", False), ("cd_plano", False),
+                      ("nm_contratante", True), ("tp_contrato", True), ("dt_venda", True), ("dt_cancelamento", True),
+                      ("qt_vidas", True), ("export_batch", False), ("exported_at", False)],
+    "src_members": [("cd_beneficiario", False), ("cd_carteira", True), ("cd_coop", False), ("cd_coop_atend", False),
+                    ("cd_contrato_venda", False), ("cd_pessoa", False), ("tp_dependencia", True),
+                    ("dt_inclusao", True), ("dt_exclusao", True), ("ie_situacao", True), ("dt_atualizacao", True),
+                    ("export_batch", False), ("exported_at", False)],
+}
+
+# The 64-bit integer columns of the exports (codes and references).
+EXPORT_BIGINT_COLUMNS = [(t, c) for t, cols in EXPORT_COLUMNS.items() for c, text in cols
+                         if not text and c not in ("export_batch", "exported_at")]
+
 # The validation chain of the whole schema in DuckDB SQL, an independent statement of the
 # rules used as a reference in tests; queries below append their final SELECT to it.
 SCHEMA_OUTCOMES_SQL = (Path(__file__).with_name("schema_outcomes.sql")).read_text()
@@ -622,10 +653,26 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.column_profile(_sources(spark, folder))
 
 
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, "
+    + (rf"CAST(count(*) FILTER (WHERE regexp_matches({c}, '^\s*$')) AS BIGINT)" if text else "CAST(0 AS BIGINT)")
+    + f" AS n_blank, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, "
+    + (f"CAST(max(length({c})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)")
+    + f" AS max_length FROM {t}"
+    for t, cols in EXPORT_COLUMNS.items() for c, text in cols
+)
+
+
 def key_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.key_candidates(_sources(spark, folder))
 
 
+KEY_CANDIDATES_SQL = (
+    "SELECT table_name, column_name FROM (" + COLUMN_PROFILE_SQL + ") WHERE n_null = 0 AND n_distinct = n_rows"
+)
+
+
 def exact_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.exact_repeated_rows(_sources(spark, folder))
 
@@ -647,20 +694,121 @@ def fk_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.fk_candidates(_sources(spark, folder))
 
 
+FK_CANDIDATES_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS t, '{c}' AS c, {c} AS value FROM {t} WHERE {c} IS NOT NULL" for t, c in EXPORT_BIGINT_COLUMNS
+) + r""")
+, child AS (SELECT t, c, value, count(*) AS n FROM v GROUP BY ALL)
+, parent AS (SELECT DISTINCT t AS pt, c AS pc, value FROM v)
+, total AS (SELECT t, c, sum(n) AS nt FROM child GROUP BY ALL)
+SELECT child.t AS child_table, child.c AS child_column, pt AS parent_table, pc AS parent_column,
+       CAST(sum(n) AS DOUBLE) / any_value(nt) AS coverage
+FROM child JOIN parent USING (value) JOIN total ON total.t = child.t AND total.c = child.c
+WHERE child.t <> pt
+GROUP BY child.t, child.c, pt, pc
+HAVING any_value(nt) >= 100 AND CAST(sum(n) AS DOUBLE) / any_value(nt) >= 0.95
+"""
+
+
 def date_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.date_quality(_source_with_contract(_schema(spark, folder)))
 
 
+# DATE columns of the targets and the export each is read from.
+TARGET_DATE_COLUMNS = [
+    ("MUNICIPALITIES", "DT_CRIACAO", "src_municipalities"),
+    ("COOPERATIVES", "DT_FUNDACAO", "src_cooperatives"),
+    ("PLANS", "DT_REGISTRO", "src_plans"),
+    ("PEOPLE", "DT_NASCIMENTO", "src_people"),
+    ("PROVIDERS", "DT_CREDENCIAMENTO", "src_providers"),
+    ("PROVIDERS", "DT_DESCREDENCIAMENTO", "src_providers"),
+    ("CONTRACTS", "DT_VENDA", "src_contracts"),
+    ("CONTRACTS", "DT_CANCELAMENTO", "src_contracts"),
+    ("MEMBERS", "DT_INCLUSAO", "src_members"),
+    ("MEMBERS", "DT_EXCLUSAO", "src_members"),
+    ("MEMBERS", "DT_ATUALIZACAO", "src_members"),
+]
+
+DATE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL OR regexp_matches({c}, '^\\s*$')) AS BIGINT) AS n_missing, "
+    f"CAST(count(*) FILTER (WHERE NOT ({c} IS NULL OR regexp_matches({c}, '^\\s*$')) AND "
+    f"try_strptime(regexp_extract({c}, '^\\s*(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})(\\s.*)?$', 1), '%d/%m/%Y') IS NOT NULL) AS BIGINT) AS n_parsed, "
+    f"CAST(count(*) FILTER (WHERE NOT ({c} IS NULL OR regexp_matches({c}, '^\\s*$')) AND "
+    f"try_strptime(regexp_extract({c}, '^\\s*(\\d{{1,2}}/\\d{{1,2}}/\\d{{4}})(\\s.*)?$', 1), '%d/%m/%Y') IS NULL) AS BIGINT) AS n_unparsed "
+    f"FROM {src}"
+    for t, c, src in TARGET_DATE_COLUMNS
+)
+
+
 def width_recommendation(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.width_report(_source_with_contract(_schema(spark, folder)))
 
 
+# Text columns of the targets that have a source column: (table, column, width, default, export).
+TARGET_TEXT_COLUMNS = [
+    ("MUNICIPALITIES", "NM_MUNIC", 60, None, "src_municipalities"),
+    ("MUNICIPALITIES", "SG_UF", 2, None, "src_municipalities"),
+    ("MUNICIPALITIES", "CD_IBGE", 7, None, "src_municipalities"),
+    ("COOPERATIVES", "NM_COOP", 60, None, "src_cooperatives"),
+    ("COOPERATIVES", "NR_BANCO", 3, '000', "src_cooperatives"),
+    ("COOPERATIVES", "IE_ATIVA", 1, 'S', "src_cooperatives"),
+    ("PLANS", "NM_PLANO", 60, None, "src_plans"),
+    ("PLANS", "CD_ABRANGENCIA", 2, None, "src_plans"),
+    ("PLANS", "SG_REDE", 3, 'BAS', "src_plans"),
+    ("PLANS", "TP_CONTRATACAO", 1, None, "src_plans"),
+    ("PEOPLE", "NM_PESSOA", 70, None, "src_people"),
+    ("PEOPLE", "TP_PESSOA", 1, 'F', "src_people"),
+    ("PEOPLE", "NR_CPF_CNPJ", 14, None, "src_people"),
+    ("PEOPLE", "SG_SEXO", 1, None, "src_people"),
+    ("PEOPLE", "NM_MAE", 70, None, "src_people"),
+    ("PEOPLE", "DS_EMAIL", 60, None, "src_people"),
+    ("ADDRESSES", "TP_ENDERECO", 1, 'R', "src_addresses"),
+    ("ADDRESSES", "DS_LOGRADOURO", 80, None, "src_addresses"),
+    ("ADDRESSES", "NR_NUMERO", 6, 'S/N', "src_addresses"),
+    ("ADDRESSES", "DS_COMPLEMENTO", 40, None, "src_addresses"),
+    ("ADDRESSES", "NM_BAIRRO", 40, None, "src_addresses"),
+    ("ADDRESSES", "NR_CEP", 8, None, "src_addresses"),
+    ("PROVIDERS", "CD_UF_CRM", 2, None, "src_providers"),
+    ("PROVIDERS", "NR_CRM", 10, None, "src_providers"),
+    ("PROVIDERS", "TP_CONSELHO", 5, None, "src_providers"),
+    ("PROVIDERS", "TP_PRESTADOR", 1, 'M', "src_providers"),
+    ("CONTRACTS", "NM_CONTRATANTE", 80, None, "src_contracts"),
+    ("CONTRACTS", "TP_CONTRATO", 2, 'PF', "src_contracts"),
+    ("MEMBERS", "CD_CARTEIRA", 17, None, "src_members"),
+    ("MEMBERS", "TP_DEPENDENCIA", 1, 'T', "src_members"),
+    ("MEMBERS", "IE_SITUACAO", 1, 'A', "src_members"),
+]
+
+WIDTH_RECOMMENDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({w} AS BIGINT) AS data_length, "
+    f"CAST(max(length(v)) AS INTEGER) AS max_length, CAST(count(*) FILTER (WHERE length(v) > {w}) AS BIGINT) AS n_over "
+    rf"FROM (SELECT CASE WHEN {c} IS NULL OR regexp_matches({c}, '^\s*$') THEN "
+    + ("NULL" if d is None else f"'{d}'") + f" ELSE {c} END AS v FROM {src})"
+    for t, c, w, d, src in TARGET_TEXT_COLUMNS
+)
+
+
 def header_dictionary_diff(spark: SparkSession, folder: str) -> DataFrame:
     schema = _schema(spark, folder)
     named = {t: (df.columns, c) for t, (df, c) in _source_with_contract(schema).items()}
     return profiling.header_dictionary_diff(spark, named)
 
 
+HEADER_DICTIONARY_DIFF_SQL = r"""
+WITH specs AS (SELECT source_table, target_table FROM load_specs WHERE enabled),
+src AS (SELECT s.target_table, c.column_name FROM specs s
+        JOIN information_schema.columns c ON c.table_name = s.source_table),
+tgt AS (SELECT s.target_table, d.column_name FROM specs s
+        JOIN (SELECT DISTINCT table_name, column_name FROM dict_columns WHERE owner = 'HEALTHREG') d
+          ON upper(d.table_name) = upper(s.target_table))
+SELECT target_table AS table_name, column_name, 'missing_in_source' AS status FROM tgt t
+WHERE NOT EXISTS (SELECT 1 FROM src x WHERE x.target_table = t.target_table AND upper(x.column_name) = upper(t.column_name))
+UNION ALL
+SELECT target_table AS table_name, column_name, 'extra_in_source' AS status FROM src x
+WHERE NOT EXISTS (SELECT 1 FROM tgt t WHERE t.target_table = x.target_table AND upper(x.column_name) = upper(t.column_name))
+"""
+
+
 def duplicate_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     schema = _schema(spark, folder)
     keyed = {}
@@ -673,6 +821,28 @@ def duplicate_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.duplicate_key_profile(keyed)
 
 
+# Exports whose spec declares a primary key: (target, export, key column).
+KEYED_EXPORTS = [
+    ("MUNICIPALITIES", "src_municipalities", "cd_munic"),
+    ("PLANS", "src_plans", "cd_plano"),
+    ("PEOPLE", "src_people", "cd_pessoa"),
+    ("ADDRESSES", "src_addresses", "cd_end"),
+    ("PROVIDERS", "src_providers", "cd_prest"),
+    ("CONTRACTS", "src_contracts", "cd_contrato_venda"),
+    ("MEMBERS", "src_members", "cd_beneficiario"),
+]
+
+DUPLICATE_KEY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_repeated_keys, "
+    f"CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows_repeated, "
+    f"CAST(count(*) FILTER (WHERE nv = 1) AS BIGINT) AS n_identical_keys, "
+    f"CAST(count(*) FILTER (WHERE nv > 1) AS BIGINT) AS n_conflicting_keys "
+    f"FROM (SELECT {k}, count(*) AS n, count(DISTINCT r) AS nv FROM {src} r "
+    f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)"
+    for t, src, k in KEYED_EXPORTS
+)
+
+
 def shared_tax_documents(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.shared_tax_documents(parquet_tables(spark, folder)("src_people"))
 
