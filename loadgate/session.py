@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names, if any.
+
+    A local-mode session (one machine, as in tests) that names none gets a
+    fresh scratch folder; on a cluster the setting must name a shared folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="loadgate-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
