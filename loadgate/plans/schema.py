@@ -9,6 +9,7 @@ parent by several children (or twice by one) is validated once.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -89,6 +90,8 @@ class Schema:
     def validated(self, table: str, carry: Sequence[str] = (),
                   parent_keys: Callable[[ForeignKey], DataFrame] | None = None) -> DataFrame:
         """Every source row of ``table`` tagged with its outcome (lazy)."""
+        if parent_keys is None:
+            self.prefetch(table)
         return validate(
             self.staged(table), self.contract(table), parent_keys or self.accepted_keys,
             nulls=self.nulls, unknown=self.unknown, unit=self.unit, carry=carry,
@@ -102,13 +105,44 @@ class Schema:
         schema = ", ".join(f"`{c}` {by_name[c.upper()].spark_type.simpleString()}" for c in columns)
         return self.spark.createDataFrame([], schema)
 
+    def _key(self, fk: ForeignKey) -> tuple:
+        return fk.parent.upper(), tuple(c.upper() for c in fk.parent_columns)
+
+    def prefetch(self, table: str, parallel: int = 4) -> None:
+        """Compute the accepted key sets ``table`` depends on, deepest parents first.
+
+        Key sets at the same depth do not depend on each other and are computed
+        as concurrent Spark jobs.
+        """
+        depth: dict[tuple, tuple[ForeignKey, int]] = {}
+
+        def visit(tbl: str, d: int, path: frozenset) -> None:
+            if not self.loads(tbl) or tbl.upper() in path:
+                return
+            for fk in self.spec(tbl).foreign_keys:
+                k = self._key(fk)
+                if k not in depth or depth[k][1] < d:
+                    depth[k] = (fk, d)
+                visit(fk.parent, d + 1, path | {tbl.upper()})
+
+        visit(table, 0, frozenset())
+        with self._lock:
+            missing = {k: v for k, v in depth.items() if k not in self._keys}
+        for level in sorted({d for _, d in missing.values()}, reverse=True):
+            fks = [fk for fk, d in missing.values() if d == level]
+            if len(fks) == 1:
+                self.accepted_keys(fks[0])
+                continue
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(fks)))) as pool:
+                list(pool.map(self.accepted_keys, fks))
+
     def accepted_keys(self, fk: ForeignKey) -> DataFrame:
         """Distinct values of the parent columns among the rows the parent's validation accepts.
 
         Computed once per (parent, columns) and checkpointed, which cuts the
         lineage of the parent's own validation.
         """
-        key = (fk.parent.upper(), tuple(c.upper() for c in fk.parent_columns))
+        key = self._key(fk)
         with self._lock:
             if key in self._keys:
                 return self._keys[key]
