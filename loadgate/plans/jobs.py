@@ -32,7 +32,7 @@ SOURCES = (
 
 MEMBER_KEY = "cd_beneficiario"
 
-# Columns of the eight source exports, (name, is_text), in export order; the reference SQL of
+# Columns of the eight source exports, (name, is_text), in export order; the SQL statements of
 # the profiling jobs below is written out column by column from this list.
 EXPORT_COLUMNS = {
     "src_municipalities": [("cd_munic", False), ("nm_munic", True), ("sg_uf", True), ("cd_ibge", True),
@@ -642,10 +642,85 @@ def spec_lint(spark: SparkSession, folder: str) -> DataFrame:
     return specs.spec_lint(read("load_specs"), read("dict_columns"), read("dict_constraints"), TARGET_OWNER)
 
 
+SPEC_LINT_SQL = r"""
+WITH s AS (SELECT source_table, target_table, load_group, enabled, CAST(spec_json AS JSON) AS j FROM load_specs),
+known AS (SELECT DISTINCT upper(table_name) AS t, upper(column_name) AS c FROM dict_columns WHERE owner = 'HEALTHREG'),
+rules AS (SELECT DISTINCT upper(table_name) AS t, upper(constraint_name) AS n FROM dict_constraints WHERE owner = 'HEALTHREG'),
+fk AS (
+  SELECT source_table, target_table, load_group, f.i,
+         json_extract_string(j, '$.foreign_keys[' || f.i || '].parent_table') AS parent,
+         from_json(json_extract(j, '$.foreign_keys[' || f.i || '].child_columns'), '["VARCHAR"]') AS child_cols,
+         from_json(json_extract(j, '$.foreign_keys[' || f.i || '].parent_columns'), '["VARCHAR"]') AS parent_cols
+  FROM s, (SELECT unnest(range(0, 64)) AS i) f
+  WHERE f.i < coalesce(json_array_length(j, '$.foreign_keys'), 0)
+),
+pk AS (
+  SELECT source_table, target_table,
+         unnest(CASE WHEN json_type(j, '$.primary_key') = 'ARRAY' THEN from_json(json_extract(j, '$.primary_key'), '["VARCHAR"]')
+                     WHEN json_extract_string(j, '$.primary_key') IS NOT NULL THEN [json_extract_string(j, '$.primary_key')]
+                     ELSE [] END) AS col
+  FROM s
+),
+used AS (
+  SELECT source_table, target_table AS tbl, col FROM pk
+  UNION ALL SELECT source_table, target_table, unnest(child_cols) FROM fk
+  UNION ALL SELECT source_table, parent, unnest(parent_cols) FROM fk
+),
+waived AS (
+  SELECT source_table, target_table, unnest(coalesce(from_json(json_extract(j, '$.waived_checks'), '["VARCHAR"]'), [])) AS name
+  FROM s
+)
+SELECT DISTINCT source_table, problem FROM (
+  SELECT source_table, 'unknown_key:' || k AS problem
+  FROM (SELECT source_table, unnest(json_keys(j)) AS k FROM s)
+  WHERE k NOT IN ('target_table', 'delimiter', 'primary_key', 'waived_checks', 'foreign_keys')
+  UNION ALL
+  SELECT source_table, 'fk_length_mismatch:' || parent FROM fk WHERE len(child_cols) <> len(parent_cols)
+  UNION ALL
+  SELECT source_table, 'parent_not_earlier:' || parent FROM fk
+  WHERE NOT EXISTS (SELECT 1 FROM s s2 WHERE s2.enabled AND upper(s2.target_table) = upper(fk.parent)
+                    AND s2.load_group < fk.load_group)
+  UNION ALL
+  SELECT source_table, 'unknown_column:' || tbl || '.' || col FROM used
+  WHERE NOT EXISTS (SELECT 1 FROM known WHERE known.t = upper(used.tbl) AND known.c = upper(used.col))
+  UNION ALL
+  SELECT source_table, 'unknown_check:' || name FROM waived
+  WHERE NOT EXISTS (SELECT 1 FROM rules WHERE rules.t = upper(waived.target_table) AND rules.n = upper(waived.name))
+)
+"""
+
+
 def load_order(spark: SparkSession, folder: str) -> DataFrame:
     return specs.load_order(parquet_tables(spark, folder)("load_specs"))
 
 
+LOAD_ORDER_SQL = r"""
+WITH RECURSIVE
+s AS (SELECT target_table, CAST(spec_json AS JSON) AS j FROM load_specs WHERE enabled),
+nodes AS (SELECT DISTINCT target_table AS t FROM s),
+edges AS (
+  SELECT DISTINCT p.t AS parent, s.target_table AS child
+  FROM s, (SELECT unnest(range(0, 64)) AS i) f, nodes p
+  WHERE f.i < coalesce(json_array_length(j, '$.foreign_keys'), 0)
+    AND upper(json_extract_string(j, '$.foreign_keys[' || f.i || '].parent_table')) = upper(p.t)
+),
+reach(a, b) AS (
+  SELECT parent, child FROM edges
+  UNION SELECT reach.a, edges.child FROM reach JOIN edges ON edges.parent = reach.b
+),
+tainted AS (
+  SELECT DISTINCT b AS t FROM reach WHERE a IN (SELECT a FROM reach WHERE a = b)
+),
+paths(t, depth) AS (
+  SELECT t, 0 FROM nodes WHERE t NOT IN (SELECT t FROM tainted)
+  UNION SELECT edges.child, paths.depth + 1 FROM paths JOIN edges ON edges.parent = paths.t
+  WHERE edges.child NOT IN (SELECT t FROM tainted)
+)
+SELECT n.t AS target_table, CAST(max(p.depth) AS INTEGER) AS level
+FROM nodes n LEFT JOIN paths p ON p.t = n.t GROUP BY n.t
+"""
+
+
 # ------------------------------------------------------------------ profiling
 
 

@@ -29,3 +29,25 @@ def test_load_order_cycle(spark):
     )
     got = {r[0]: r[1] for r in load_order(specs).collect()}
     assert got == {"A": 0, "B": None, "C": None, "D": 1, "E": 0}
+
+
+def test_load_order_cycle_matches_sql(spark):
+    import duckdb
+    import pandas as pd
+
+    from loadgate.plans.jobs import LOAD_ORDER_SQL
+
+    def spec(target, parents):
+        fks = ", ".join(f'{{"parent_table": "{p}", "child_columns": ["X"], "parent_columns": ["X"]}}' for p in parents)
+        return (f"src_{target.lower()}", target, 1, True, f'{{"target_table": "{target}", "foreign_keys": [{fks}]}}')
+
+    rows = [spec("A", []), spec("B", ["A", "C"]), spec("C", ["B"]), spec("D", ["A"]), spec("F", ["D", "A"]),
+            spec("G", ["C"])]
+    cols = ["source_table", "target_table", "load_group", "enabled", "spec_json"]
+    load_specs = pd.DataFrame(rows, columns=cols)
+    con = duckdb.connect()
+    con.register("load_specs", load_specs)
+    want = {r[0]: r[1] for r in con.sql(LOAD_ORDER_SQL).fetchall()}
+    got = {r[0]: r[1] for r in load_order(spark.createDataFrame(rows, ", ".join(
+        f"{c} {t}" for c, t in zip(cols, ["string", "string", "int", "boolean", "string"])))).collect()}
+    assert got == want == {"A": 0, "B": None, "C": None, "D": 1, "F": 2, "G": None}
