@@ -59,3 +59,44 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict, batch_siz
     if num_partitions is not None:
         props["numPartitions"] = str(num_partitions)
     df.write.jdbc(url, table, mode="append", properties=props)
+
+
+class JdbcTargets:
+    """Target tables in a relational database, with the interface of ``ParquetTargets``.
+
+    Appends use ``jdbc_append`` (one transaction per Spark partition); reads
+    return the stored rows, split on ``partition_columns[table]`` when given, so
+    parents' keys are read back in parallel. Column pruning pushes the selected
+    columns into the database query.
+    """
+
+    LOG = "MIGRATION_LOG"
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict,
+                 partition_columns: dict[str, str] | None = None, num_partitions: int = 8):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties)
+        self.partition_columns = {k.upper(): v for k, v in (partition_columns or {}).items()}
+        self.num_partitions = num_partitions
+
+    def exists(self, table: str) -> bool:
+        try:
+            jdbc_query_scan(self.spark, self.url, f"SELECT * FROM {table.upper()} WHERE 1 = 0", self.properties).schema
+            return True
+        except Exception as err:
+            text = str(err).lower()
+            if "does not exist" in text or "not found" in text or "42x05" in text or "no such table" in text:
+                return False
+            raise
+
+    def append(self, df: DataFrame, table: str) -> None:
+        jdbc_append(df, self.url, table.upper(), self.properties)
+
+    def read(self, table: str, schema=None) -> DataFrame | None:
+        if self.exists(table):
+            col = self.partition_columns.get(table.upper())
+            return jdbc_table_scan(self.spark, self.url, table.upper(), self.properties, col, self.num_partitions)
+        if schema is not None:
+            return self.spark.createDataFrame([], schema)
+        return None
