@@ -1,9 +1,9 @@
 """Load jobs: validate, append accepted rows, log audit counts; one table or a whole schema.
 
-A table load computes its validation plan once (checkpointed to the shared
-folder), appends the accepted rows in one write and the audit rows in another.
-The audit rows come from one aggregate of the checkpointed rows: one count per
-outcome, never a count per rule over the source.
+A table load computes its validation plan once (written to the shared folder,
+partitioned by outcome), appends the accepted rows in one write and the audit
+rows in another. The audit rows come from one aggregate over the outcome
+partitions: one count per outcome, never a count per rule over the source.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from loadgate.contract import ForeignKey
 from loadgate.operators.audit import AUDIT_SCHEMA, audit_rows, rejection_funnel
 from loadgate.operators.keys import key_set, sized_for_join
 from loadgate.plans.schema import Schema
-from loadgate.session import materialize
+from loadgate.session import materialize, work_folder
 from loadgate.sources.tables import ParquetTargets
 
 
@@ -44,7 +44,8 @@ def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
     have landed, as JDBC commits per partition) and the error is raised.
     """
     contract = schema.contract(table)
-    tagged = materialize(schema.validated(table, carry=carry, parent_keys=parent_keys))
+    tagged = stage_by_outcome(schema.validated(table, carry=carry, parent_keys=parent_keys),
+                              work_folder(schema.spark, f"tagged-{contract.table.lower()}"))
     counts = {r["outcome"]: int(r["n_rows"]) for r in rejection_funnel(tagged).collect()}
     accepted = tagged.filter(F.col("outcome") == "accepted").select(*contract.names)
     try:
@@ -58,6 +59,18 @@ def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
     return LoadResult(contract.table, audit, tagged)
 
 
+def stage_by_outcome(tagged: DataFrame, folder: str) -> DataFrame:
+    """Write tagged rows once, partitioned by outcome, and read them back.
+
+    The written table cuts the validation lineage like a checkpoint, but stays
+    columnar: the funnel is counted from the partition column alone and the
+    append reads only the 'accepted' partition.
+    """
+    tagged.write.partitionBy("outcome").parquet(folder)
+    spark = tagged.sparkSession
+    return spark.read.schema(tagged.schema).parquet(folder).select(*tagged.columns)
+
+
 def target_keys(schema: Schema, targets: ParquetTargets) -> Callable[[ForeignKey], DataFrame]:
     """Parent keys read back from the targets: the rows really loaded so far."""
     cache: dict = {}
