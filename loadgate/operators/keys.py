@@ -106,16 +106,20 @@ def fk_orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str],
 
 
 def attach_fk_marker(child: DataFrame, keys: DataFrame, columns: Sequence[str], marker: str,
-                     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+                     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS, distinct: bool = False) -> DataFrame:
     """Add ``marker`` = TRUE where the child key exists in ``keys`` (parent values).
 
-    The key set is made distinct first, so the left join never multiplies child rows. A key set whose
+    The key set is made distinct first (unless the caller says it already is), so
+    the left join never multiplies child rows. A key set whose
     row count is proven small is broadcast; otherwise both sides shuffle on the key.
     """
     names = [f"{marker}_k{i}" for i in range(len(columns))]
     # Repeated parent values must not multiply child rows; the aggregate shares the
     # join's partitioning on the key, so it adds no shuffle of its own.
-    renamed = keys.toDF(*names).dropDuplicates().withColumn(marker, F.lit(True))
+    renamed = keys.toDF(*names)
+    if not distinct:
+        renamed = renamed.dropDuplicates()
+    renamed = renamed.withColumn(marker, F.lit(True))
     renamed = _maybe_broadcast(renamed, broadcast_max_rows)
     joined = child.join(renamed, _match_condition(child, columns, names), "left")
     return joined.drop(*names)

@@ -37,14 +37,15 @@ class LoadResult:
 
 def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
                parent_keys: Callable[[ForeignKey], DataFrame] | None = None,
-               carry: Sequence[str] = ()) -> LoadResult:
+               carry: Sequence[str] = (), distinct_keys: bool | None = None) -> LoadResult:
     """Validate one table, append its accepted rows to the target and log the audit rows.
 
     On a failed append the audit rows end in 'failed' (the rows sent; some may
     have landed, as JDBC commits per partition) and the error is raised.
     """
     contract = schema.contract(table)
-    tagged = stage_by_outcome(schema.validated(table, carry=carry, parent_keys=parent_keys),
+    tagged = stage_by_outcome(schema.validated(table, carry=carry, parent_keys=parent_keys,
+                                                distinct_keys=distinct_keys),
                               work_folder(schema.spark, f"tagged-{contract.table.lower()}"))
     counts = {r["outcome"]: int(r["n_rows"]) for r in rejection_funnel(tagged).collect()}
     accepted = tagged.filter(F.col("outcome") == "accepted").select(*contract.names)
@@ -132,7 +133,7 @@ def load_related_tables(schema: Schema, targets: ParquetTargets, run_no: int,
 
         def run(spec):
             return load_table(schema, spec.target_table, targets, run_no, parents,
-                              (carry or {}).get(spec.target_table, ()))
+                              (carry or {}).get(spec.target_table, ()), distinct_keys=True)
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
             for res in pool.map(run, todo):

@@ -88,13 +88,21 @@ class Schema:
 
     # ----------------------------------------------------------------- validation
     def validated(self, table: str, carry: Sequence[str] = (),
-                  parent_keys: Callable[[ForeignKey], DataFrame] | None = None) -> DataFrame:
-        """Every source row of ``table`` tagged with its outcome (lazy)."""
+                  parent_keys: Callable[[ForeignKey], DataFrame] | None = None,
+                  distinct_keys: bool | None = None) -> DataFrame:
+        """Every source row of ``table`` tagged with its outcome (lazy).
+
+        The schema's own key sets are distinct; caller-supplied ``parent_keys``
+        are de-duplicated unless ``distinct_keys`` says otherwise.
+        """
+        if distinct_keys is None:
+            distinct_keys = parent_keys is None
         if parent_keys is None:
             self.prefetch(table)
         return validate(
             self.staged(table), self.contract(table), parent_keys or self.accepted_keys,
             nulls=self.nulls, unknown=self.unknown, unit=self.unit, carry=carry,
+            distinct_keys=distinct_keys,
         )
 
     def empty_keys(self, table: str, columns: Sequence[str]) -> DataFrame:

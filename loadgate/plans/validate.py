@@ -80,7 +80,7 @@ def mark_duplicate_keys(prepared: DataFrame, key: Sequence[str]) -> DataFrame:
 def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys | None = None, *,
              nulls: str = "reject", unknown: str = "reject", unit: str = "chars",
              carry: Sequence[str] = (), broadcast_max_rows: int | None = None,
-             foreign_keys: bool = True, duplicates: bool = True) -> DataFrame:
+             foreign_keys: bool = True, duplicates: bool = True, distinct_keys: bool = False) -> DataFrame:
     """Tag every source row with its outcome under ``contract``.
 
     ``parent_keys(fk)`` returns the distinct accepted values of the parent's
@@ -90,7 +90,8 @@ def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys
     text in UTF-8 bytes. Columns named in ``carry`` travel raw as ``src_<name>``.
     The result holds the target columns, converted, the carried columns and ``outcome``.
     With ``duplicates=False`` keys are not compared across rows (for callers that
-    keep key counts themselves, such as a stream).
+    keep key counts themselves, such as a stream). ``distinct_keys=True`` says the
+    parent key sets hold each value once, which saves their de-duplication.
     """
     prepared = prepare(source, contract, unit, carry)
     if duplicates:
@@ -104,7 +105,7 @@ def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys
         if parent_keys is None:
             raise ValueError(f"{contract.table}: no parent keys given for {fk.name}")
         cols = [contract.column(c).name for c in fk.columns]
-        tagged = attach_fk_marker(tagged, parent_keys(fk), cols, f"_fk{i}", broadcast_max_rows)
+        tagged = attach_fk_marker(tagged, parent_keys(fk), cols, f"_fk{i}", broadcast_max_rows, distinct_keys)
 
     outcome = F.when(F.col("_row_outcome").isNotNull(), F.col("_row_outcome"))
     outcome = outcome.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_key"))
