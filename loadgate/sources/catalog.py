@@ -104,6 +104,26 @@ class Catalog:
         self._checks: dict[str, list] | None = None
         self._lock = threading.Lock()
 
+    @staticmethod
+    def from_jdbc(spark, url: str, properties: dict, owner: str,
+                  columns_view: str = "ALL_TAB_COLUMNS", constraints_view: str = "ALL_CONSTRAINTS") -> "Catalog":
+        """The dictionary read from a database's catalog views, the owner filter running in the database."""
+        from loadgate.sources.jdbc import jdbc_query_scan
+
+        quoted = owner.replace("'", "''")
+        cols = jdbc_query_scan(spark, url, (
+            'SELECT OWNER AS "owner", TABLE_NAME AS "table_name", COLUMN_NAME AS "column_name", '
+            'COLUMN_ID AS "column_id", DATA_TYPE AS "data_type", DATA_LENGTH AS "data_length", '
+            'DATA_PRECISION AS "data_precision", DATA_SCALE AS "data_scale", NULLABLE AS "nullable", '
+            f'DATA_DEFAULT AS "data_default" FROM {columns_view} WHERE OWNER = \'{quoted}\''
+        ), properties)
+        rules = jdbc_query_scan(spark, url, (
+            'SELECT OWNER AS "owner", TABLE_NAME AS "table_name", CONSTRAINT_NAME AS "constraint_name", '
+            'CONSTRAINT_TYPE AS "constraint_type", SEARCH_CONDITION AS "search_condition", STATUS AS "status" '
+            f'FROM {constraints_view} WHERE OWNER = \'{quoted}\''
+        ), properties)
+        return Catalog(cols, rules, owner)
+
     def _load(self) -> None:
         with self._lock:
             if self._columns is not None:

@@ -8,6 +8,8 @@ in its own transaction with batched inserts.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -79,6 +81,8 @@ class JdbcTargets:
         self.properties = dict(properties)
         self.partition_columns = {k.upper(): v for k, v in (partition_columns or {}).items()}
         self.num_partitions = num_partitions
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def exists(self, table: str) -> bool:
         try:
@@ -91,7 +95,12 @@ class JdbcTargets:
             raise
 
     def append(self, df: DataFrame, table: str) -> None:
-        jdbc_append(df, self.url, table.upper(), self.properties)
+        """Append rows; appends to one table from this process run one at a time, so two
+        loads of a group never both create a missing table (the migration log)."""
+        with self._guard:
+            lock = self._locks.setdefault(table.upper(), threading.Lock())
+        with lock:
+            jdbc_append(df, self.url, table.upper(), self.properties)
 
     def read(self, table: str, schema=None) -> DataFrame | None:
         if self.exists(table):

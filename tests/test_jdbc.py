@@ -41,3 +41,22 @@ def test_schema_load_into_jdbc_targets_matches_parquet(spark, data_dir):
     assert key(log.select("table_name", "stage", "rule", "parent_table", "n_rows")) == key(a)
     loaded = {r["table_name"]: r["n_rows"] for r in a.filter(F.col("stage") == "loaded").collect()}
     assert {t: db.read(t).count() for t in loaded} == loaded
+
+
+def test_catalog_read_from_database_views(spark, data_dir):
+    from loadgate.sources.catalog import Catalog
+
+    folder = str(data_dir / "sf0.001")
+    url = _url()
+    cols = spark.read.parquet(f"{folder}/dict_columns.parquet")
+    rules = spark.read.parquet(f"{folder}/dict_constraints.parquet")
+    # Dictionary views as a database would expose them: upper-case column names.
+    text = "OWNER VARCHAR(30), TABLE_NAME VARCHAR(30)"
+    jdbc.jdbc_append(cols.toDF(*[c.upper() for c in cols.columns]), url, "ALL_TAB_COLUMNS",
+                     dict(DERBY, createTableColumnTypes=text + ", COLUMN_NAME VARCHAR(30), DATA_TYPE VARCHAR(30)"))
+    jdbc.jdbc_append(rules.toDF(*[c.upper() for c in rules.columns]), url, "ALL_CONSTRAINTS",
+                     dict(DERBY, createTableColumnTypes=text + ", CONSTRAINT_NAME VARCHAR(30), CONSTRAINT_TYPE VARCHAR(1), STATUS VARCHAR(10)"))
+    from_db = Catalog.from_jdbc(spark, url, DERBY, "HEALTHREG")
+    from_files = Schema.from_folder(spark, folder).catalog
+    for spec in Schema.from_folder(spark, folder).specs:
+        assert from_db.contract(spec) == from_files.contract(spec)
