@@ -36,9 +36,9 @@ from loadgate.session import stored
 ORDER_BITS = 21  # the order counts n-grams in 2^21 hashed counters: 8 MB, whatever the corpus
 SLICES = 16
 RANGES = 16
-SIGNATURES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()),
+SIGNATURES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()),
                         ("prefix", pa.list_(pa.int64())), ("ranges", pa.list_(pa.int32()))])
-SIGNATURES_DDL = "doc_id bigint, set_id bigint, n bigint, prefix array<bigint>, ranges array<int>"
+SIGNATURES_DDL = "doc_id bigint, text_hash bigint, set_id bigint, n bigint, prefix array<bigint>, ranges array<int>"
 
 
 class Shingles:
@@ -72,11 +72,12 @@ class Shingles:
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``, one row per row of ``docs``.
+    """``(doc_id, n_shingles, component_id, text_hash, group)``, one row per row of ``docs``.
 
     Two documents link when 100 * shared >= ``percent`` * all their distinct
     n-grams of ``words`` words; ``component_id`` is the smallest id reachable by
-    links, the document's own included. Null or empty texts have no n-grams and
+    links, the document's own included, and ``group`` names the component whatever its
+    ids (null without n-grams). ``text_hash`` is Spark's xxhash64 of the text. Null or empty texts have no n-grams and
     link with nothing, repeated rows link with each other, a null id never names a
     component others could have named, and an empty table gives an empty result.
     Other columns are ignored.
@@ -89,17 +90,38 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5,
     )
     links = _links(texts, sets, percent, words)
     components = connected_components(links).withColumnRenamed("node", "set_id")
-    members = signatures.select("doc_id", "set_id", "n")
+    members = signatures.select("doc_id", "text_hash", "set_id", "n")
     sizes = members.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = sizes.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = named.join(names, "component").select("set_id", "component_id")
+    by_set = named.join(names, "component").select("set_id", "component_id", "component")
     return members.join(by_set, "set_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_hash", F.col("component").alias("group"),
     )
 
 
+def one_of_each(docs: DataFrame, percent: int = 80, words: int = 5,
+                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of every group of similar documents: the one with the smallest id.
+
+    Documents without n-grams all stay, but for repeated rows with the same id and text.
+    """
+    found = similar_documents(docs, percent, words, id_column, text_column)
+    keys = stored(found.groupBy("group", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies")), "group-members")
+    first = keys.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    chosen = F.col("group").isNull() | (F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_hash") == F.col("text_hash")))
+    marked = stored(
+        keys.join(first, "group", "left").select("doc_id", "text_hash", "copies", chosen.alias("chosen"))
+        .where("copies > 1 or not chosen"), "repeats"
+    ).toDF("__id", "__hash", "copies", "chosen")
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(text_column) == F.col("__hash"))
+    once = docs.join(marked.where("chosen"), same, "left_semi").withColumn("__hash", F.xxhash64(text_column))
+    return docs.join(marked, same, "left_anti").unionByName(once.dropDuplicates([id_column, "__hash"]).drop("__hash"))
+
+
 def _signatures(texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Per document: the id of its set, its size, its rarest n-grams and its counts per range of hashes."""
     shared = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, words))
@@ -108,19 +130,19 @@ def _signatures(texts: DataFrame, percent: int, words: int) -> DataFrame:
         shingles, counts = Shingles(words), shared.value
 
         def signed(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, text, text_hash in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 grams = shingles(text.as_py())
                 n = len(grams)
                 order = np.lexsort((grams, counts[grams >> np.uint64(64 - ORDER_BITS)]))
                 first = grams[order[:n + (-percent * n // 100) + 1 if n else 0]]
                 per_range = np.bincount((grams & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
                 set_id = xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
-                yield doc, set_id, n, first.view(np.int64), per_range
+                yield doc, text_hash, set_id, n, first.view(np.int64), per_range
 
         for batch in rows:
             yield from batches(signed(batch), SIGNATURES)
 
-    return texts.mapInArrow(sign, SIGNATURES_DDL)
+    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, SIGNATURES_DDL)
 
 
 def _frequencies(texts: DataFrame, words: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm import bpe, jaccard, packing, token_files
+from loadgate.llm import bpe, jaccard, line_quality, near_vectors, packing, personal, token_files, toxicity
 from loadgate.llm.words import tokenizer_file
 from loadgate.session import work_folder
 
@@ -59,4 +59,55 @@ def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     doc_id, n_shingles and component_id, the smallest doc_id reachable by links of
     Jaccard similarity 0.8 or more.
     """
-    return jaccard.similar_documents(_table(spark, folder, "documents"), percent=80, words=5)
+    found = jaccard.similar_documents(_table(spark, folder, "documents"), percent=80, words=5)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its word, symbol and repetition counts and whether it is kept.
+
+    Rejected are documents that fail the base rules and those that hold little but
+    lines which many documents of their source share.
+    """
+    docs = _table(spark, folder, "documents")
+    return line_quality.judge_lines(docs, line_quality.boilerplate_lines(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "removed_words",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a classifier that has not seen the labels of one document in five.
+
+    doc_id, held_out (its label was not used), score from 0 to 1 and predicted (score of 0.5 or more).
+    """
+    docs = _table(spark, folder, "documents")
+    known = toxicity.labelled_texts(docs, _table(spark, folder, "labels"), fold=0)
+    return toxicity.score(docs, toxicity.fit(known)).select(
+        "doc_id", F.coalesce(toxicity.fold_of("doc_id") == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the number of others within a cosine of 0.9 and the group they form.
+
+    vec_id, n_links, component_id (smallest vec_id reachable by links) and kept (the vector that names its group).
+    """
+    return near_vectors.link_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document.
+
+    doc_id, n_email, n_ip, n_card and n_phone found by the rules, base_sha256 of
+    those spans (kind:start:end, comma-joined) and spans, all spans written alike.
+    """
+    docs = _table(spark, folder, "documents")
+    tagger = personal.train(personal.rule_examples(docs))
+    found = personal.find_personal_data(docs, tagger)
+    written = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+               for c in ("base", "spans")}
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written["base"], 256).alias("base_sha256"), written["spans"].alias("spans"))
