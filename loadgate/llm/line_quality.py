@@ -28,17 +28,21 @@ def words_in(text: Column) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    A column alone does not promise that: a filter pushed below a projection takes
+    its expressions along, and would compute them anew for every element.
+    """
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that occurs twice or more in the text."""
-    windows = F.slice(
-        F.transform(words, lambda w, i: F.struct(
-            F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at"))),
-        1, F.greatest(F.size(words) - 2, F.lit(0)),
-    )
+    windows = _let(words, lambda all_words: F.slice(
+        F.transform(all_words, lambda w, i: F.struct(
+            F.xxhash64(w, F.get(all_words, i + 1), F.get(all_words, i + 2)).alias("window"), i.alias("at"))),
+        1, F.greatest(F.size(all_words) - 2, F.lit(0)),
+    ))
     again = _let(F.sort_array(windows), lambda s: F.filter(s, lambda x, j: (
         (x["window"] == F.get(s, j + 1)["window"]) | (x["window"] == F.get(s, j - 1)["window"]))))
     places = F.flatten(F.transform(again, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))
