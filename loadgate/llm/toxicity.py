@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadgate.llm.words import batches
+from loadgate.session import stored
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}'’-]*\p{L}")
 PATTERNS = {
@@ -59,19 +60,13 @@ def voters_of(text: str, voters: set[str]) -> list[str]:
     return [*(voters & units(text)), *(name for name, pattern in PATTERNS.items() if name in voters and pattern.search(text))]
 
 
-def fit(labelled: DataFrame, max_texts: int = 20_000, max_words: int = 400,
-        text_column: str = "text", label_column: str = "toxic") -> Toxicity:
-    """Learn from texts labelled 0 or 1.
+def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
+    """Learn from ``(text, toxic)`` with labels 0 or 1; see ``labelled_texts`` for a bounded sample.
 
-    At most ``max_texts`` of them are used, picked by a hash of the text, and at
-    most ``max_words`` words become voters. Rows without a label are left out. With
-    no toxic text, or no word that tells them, every text gets the same score.
+    At most ``max_words`` words become voters. Rows without a label are left out.
+    With no toxic text, or no word that tells them, every text gets the same score.
     """
-    sample = (
-        labelled.where(F.col(label_column).isin(0, 1)).select(F.col(text_column).alias("text"), F.col(label_column).alias("toxic"))
-        .orderBy(F.xxhash64("text"), "toxic").limit(max_texts)
-    )
-    sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    sample = stored(labelled.where("toxic in (0, 1)").select("text", "toxic"), "labelled")
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -105,7 +100,7 @@ def fit(labelled: DataFrame, max_texts: int = 20_000, max_words: int = 400,
         return Toxicity({}, math.log(share / (1 - share)) if share < 0.5 else 0.0)
     votes, toxic = np.zeros((total["n"], len(names)), bool), np.zeros(total["n"], bool)
     cast = sample.select("text", F.col("toxic").cast("int")).mapInArrow(vote, "votes array<int>, toxic int")
-    for i, row in enumerate(cast.collect()):  # max_texts short lists
+    for i, row in enumerate(cast.collect()):  # one short list per labelled text
         votes[i, row["votes"]], toxic[i] = True, row["toxic"]
     rates = np.stack([votes[toxic].mean(0), votes[~toxic].mean(0) if n_clean else np.zeros(len(names))], 1)
     posterior = label_model(votes, n_toxic / total["n"], rates)
@@ -185,12 +180,18 @@ def score(docs: DataFrame, model: Toxicity, id_column: str = "doc_id", text_colu
     return docs.select(id_column, text_column).mapInArrow(rate, "doc_id bigint, score double")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, fold: int | None = None, folds: int = 5) -> DataFrame:
-    """Texts with their label ``toxic``, without the documents of ``fold`` (see ``fold_of``)."""
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, fold: int | None = None, folds: int = 5,
+                   max_labels: int = 20_000) -> DataFrame:
+    """``(text, toxic)`` of at most ``max_labels`` labelled documents, picked by a hash of their id.
+
+    Documents of ``fold`` (see ``fold_of``) are left out. The labels are few enough
+    to be sent to every task, so the documents are not shuffled.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null")
     if fold is not None:
         known = known.where(fold_of("doc_id", folds) != fold)
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
 
 
 def fold_of(id_column: str, folds: int = 5) -> Column:
