@@ -49,7 +49,7 @@ class Shingles:
     words; one without words has none.
     """
 
-    def __init__(self, size: int, remember: int = 1_000_000) -> None:
+    def __init__(self, size: int, remember: int = 200_000) -> None:
         self._size, self._remember = size, remember
         self._known: dict[bytes, int] = {}
 

@@ -73,8 +73,10 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
         for batch in rows:
             for text, label in zip(*batch.columns):
                 seen[label.as_py()].update(units(text.as_py() or ""))
-        yield from batches(((word, n, seen[0][word]) for word, n in seen[1].items()), UNITS, 50_000)
-        yield from batches(((word, 0, n) for word, n in seen[0].items() if word not in seen[1]), UNITS, 50_000)
+                if len(seen[0]) + len(seen[1]) > 300_000:
+                    yield from batches(_counted(*seen), UNITS, 50_000)
+                    seen = (Counter(), Counter())
+        yield from batches(_counted(*seen), UNITS, 50_000)
 
     counts = sample.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word string, t bigint, c bigint")
     total = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -108,6 +110,11 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
     return Toxicity({name: float(w) for name, w in zip(names, weights)}, bias)
 
 
+def _counted(clean: Counter, toxic: Counter) -> Iterator[tuple]:
+    yield from ((word, n, clean[word]) for word, n in toxic.items())
+    yield from ((word, 0, n) for word, n in clean.items() if word not in toxic)
+
+
 def _without_repeats(lexicon: list[Row]) -> list[Row]:
     """The lexicon without words and stems that a stem or word before them covers."""
     chosen: list[Row] = []

@@ -64,7 +64,7 @@ class TextEncoder:
 
     _made: dict[int, TextEncoder] = {}
 
-    def __init__(self, vocabulary: str, remember: int = 600_000) -> None:
+    def __init__(self, vocabulary: str, remember: int = 150_000) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
