@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm import jaccard, line_quality, packing, personal, toxicity
-from loadgate.llm.words import tokenizer_file
+from loadgate.llm.words import read_ranks, tokenizer_file
 from loadgate.session import stored
 
 
@@ -41,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of 2048 tokens: one row per piece of a document, with its ids."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json").read_text())
+    return packing.pack_documents(docs, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -14,12 +14,10 @@ one per word of the corpus. A very frequent word costs one entry per block.
 
 from __future__ import annotations
 
-import base64
 import heapq
 import uuid
 import zlib
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +36,6 @@ BLOCKS_DDL = "block string, word_group int, numbers binary, payload binary"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
 
-def read_ranks(path: str | Path) -> dict[bytes, int]:
-    """Token bytes and ranks of a ``.tiktoken`` file."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: neighbouring parts merge, lowest rank first and leftmost among equals.
 

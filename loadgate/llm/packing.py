@@ -78,7 +78,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[tuple[int, in
     return spots
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = 2048,
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int = 1, capacity: int = 2048,
                    lot_tokens: int = 8_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise ``docs``, end each with ``end_id`` and pack them into sequences of ``capacity`` tokens.
 
@@ -90,11 +90,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity:
     itself; a null id is kept; an empty table gives no pieces. Other columns are
     ignored. A task holds at most ``lot_tokens`` tokens and one document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     width = ID_TYPE.itemsize
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of(shared.value)
+        encode = TextEncoder(shared.value)
         end = end_id.to_bytes(width, "little")
         next_sequence = TaskContext.get().partitionId() << 40
         lot: list[tuple] = []
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity:
 
         for batch in rows:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+                ids = encode(text.as_py()).tobytes() + end
                 total = len(ids) // width
                 for start in range(0, total, capacity):
                     part = ids[start * width:(start + capacity) * width]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.llm import bpe, jaccard, line_quality, near_vectors, packing, personal, token_files, toxicity
-from loadgate.llm.words import tokenizer_file
+from loadgate.llm.words import read_ranks, tokenizer_file
 from loadgate.session import work_folder
 
 
@@ -20,7 +20,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit
     integers) and decoded_sha256 (of the decoded bytes, equal to the text's).
     """
-    ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
     return decoded.select(
         "doc_id", F.floor(F.length("ids") / 4).cast("bigint").alias("n_tokens"),
@@ -35,8 +35,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     ids_crc32 of the ids as little-endian unsigned 32-bit integers.
     """
     target = work_folder(spark, "tokens")
-    vocabulary = tokenizer_file("byte_bpe_50k.json").read_text()
-    token_files.write_corpus(_table(spark, folder, "documents"), target, vocabulary, end_id=0)
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    token_files.write_corpus(_table(spark, folder, "documents"), target, ranks, end_id=0)
     return token_files.read_corpus(spark, target).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -47,8 +47,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
     doc_id, start, length, ids_crc32 of the piece's ids, doc_tokens, sequence_id and offset.
     """
-    vocabulary = tokenizer_file("byte_bpe_50k.json").read_text()
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), vocabulary, end_id=1)
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), ranks, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

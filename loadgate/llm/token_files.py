@@ -101,7 +101,7 @@ class Sequences:
         return ids[row * width:(row + 1) * width], mask[row * width:(row + 1) * width]
 
 
-def write_corpus(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0, length: int = 2048,
+def write_corpus(docs: DataFrame, folder: str, ranks: dict[bytes, int], end_id: int = 0, length: int = 2048,
                  rows_per_batch: int = 512, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenise ``docs`` and write them to ``folder`` in ascending id order; returns the shard table.
 
@@ -111,26 +111,23 @@ def write_corpus(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
     repeated ids stand side by side; an empty table gives a corpus without shards.
     Documents are spread by ranges of ids, so a shard is one range.
     """
-    from tokenizers import Tokenizer
-
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    size = max(end_id + 1, Tokenizer.from_str(vocabulary).get_vocab_size())
+    shared = spark.sparkContext.broadcast(ranks)
+    size = max(end_id, *ranks.values()) + 1
     id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{base}/data", recursive=True)
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        encoder = TextEncoder.of(shared.value)
+        encode = TextEncoder(shared.value)
         shard = TaskContext.get().partitionId()
         name = f"data/{shard:06d}-{uuid.uuid4().hex[:8]}"
         writer = None
         for batch in rows:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 writer = writer or ShardWriter(store, f"{base}/{name}", id_type, length, rows_per_batch)
-                ids = np.frombuffer(encoder.encode(text.as_py()), ID_TYPE)
-                writer.add(doc, np.append(ids, ID_TYPE.type(end_id)))
+                writer.add(doc, np.append(encode(text.as_py()), ID_TYPE.type(end_id)))
         if writer:
             writer.close()
             yield from batches([(shard, f"{folder}/{name}", writer.n_docs, writer.n_tokens)], SHARDS)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 import zstandard
 
 # The split pattern of byte-level BPE vocabularies; every match is encoded separately.
@@ -53,44 +54,18 @@ def unpack_strings(packed: bytes) -> list[bytes]:
     return [raw[a:b] for a, b in zip([4 * (n + 1), *ends], ends)]
 
 
+def read_ranks(path: str | Path) -> dict[bytes, int]:
+    """Token bytes and ranks of a ``.tiktoken`` file."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class TextEncoder:
-    """Texts to token ids with a vocabulary of the tokenizers library.
-
-    A text is split by the vocabulary's own pattern and every word is encoded by
-    the library once, then remembered; the ids equal those of encoding the whole
-    text, at a fraction of the cost. Strings of special tokens in a text are
-    ordinary text. At most ``remember`` words are held.
-    """
-
-    _made: dict[int, TextEncoder] = {}
-
-    def __init__(self, vocabulary: str, remember: int = 150_000) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._split = regex.compile(SPLIT).findall
-        self._known: dict[str, bytes] = {}
-        self._remember = remember
-
-    @classmethod
-    def of(cls, vocabulary: str) -> TextEncoder:
-        """The encoder of this process for ``vocabulary``, kept between tasks."""
-        key = hash(vocabulary)
-        if key not in cls._made:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            cls._made[key] = cls(vocabulary)
-        return cls._made[key]
-
-    def encode(self, text: str | None) -> bytes:
-        """Token ids of ``text`` as little-endian unsigned 32-bit integers; null counts as empty."""
-        words = self._split(text or "")
-        known = self._known
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) > self._remember:
-                known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, ID_TYPE).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(known.__getitem__, words))
+    """Texts to the ids of a byte-level vocabulary; strings of special tokens are ordinary text."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """Token ids of ``text`` as unsigned 32-bit integers; null counts as empty."""
+        return np.asarray(self._encoding.encode_to_numpy(text or "", disallowed_special=()), ID_TYPE)
