@@ -75,7 +75,7 @@ def _compare(unique: DataFrame, cosine: float, max_pivots: int, part_rows: int)
     wanted = max(1, min(max_pivots, n // (4 * part_rows)))
     pivots = [row["v"] for row in unique.orderBy(F.xxhash64("key")).limit(wanted).select("v").collect()]
     dims = max(map(len, pivots), default=0)
-    centres = np.array([_unit(np.array(p + [0.0] * (dims - len(p)))) for p in pivots])
+    centres = np.array([_unit(np.array(p + [0.0] * (dims - len(p)))) for p in pivots]).reshape(len(pivots), dims)
     parts = spark.sparkContext.broadcast((centres, math.ceil(n / part_rows / wanted) if n else 1))
     radius = math.sqrt(2 - 2 * cosine) + 1e-6
 

@@ -63,7 +63,10 @@ def rule_spans(text: str) -> tuple[list[Span], list[Span]]:
         if kind == "email" and "@" not in text:
             continue
         for m in RULES[kind].finditer(text):
-            (accepted if _valid(kind, m[0]) else refused).append((kind, *m.span()))
+            if _valid(kind, m[0]):
+                accepted.append((kind, *m.span()))
+            elif kind != "card" or sum(c.isdigit() for c in m[0]) >= 16:  # shorter numbers never were cards
+                refused.append((kind, *m.span()))
     return accepted, refused
 
 
