@@ -3,7 +3,7 @@
 Everything is a hash aggregate or an equi-join, so Spark partitions the work by
 key. Skewed keys (one key carrying a large share of rows, or many NULL keys)
 are handled by partial aggregation before the shuffle and by AQE's skew-join
-splitting; no key list is ever collected to the driver.
+splitting. Spark itself decides by size whether to broadcast a key set.
 """
 
 from __future__ import annotations
@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.session import bounded_rows
-
-# Parent key sets with at most this many rows are broadcast to the child's tasks.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _all_not_null(cols: Sequence[str]) -> Column:
     acc = F.lit(True)
@@ -55,25 +50,6 @@ def key_set(parent: DataFrame, columns: Sequence[str], names: Sequence[str] | No
     )
 
 
-def sized_for_join(keys: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a materialised key set for broadcast when its row count is proven small.
-
-    Call once per key set; joins that reuse it inherit the decision.
-    """
-    return _maybe_broadcast(keys, max_rows)
-
-
-def _maybe_broadcast(keys: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast a key set only when its row count is proven to be at most ``max_rows``.
-
-    With ``max_rows=None`` the choice is left to AQE, which converts the join to a
-    broadcast only after measuring the shuffled key set at run time.
-    """
-    if max_rows is None:
-        return keys
-    return F.broadcast(keys) if bounded_rows(keys, max_rows) else keys
-
-
 def _match_condition(child: DataFrame, columns: Sequence[str], parent_names: Sequence[str]) -> Column:
     cond = None
     for c, p in zip(columns, parent_names):
@@ -83,35 +59,33 @@ def _match_condition(child: DataFrame, columns: Sequence[str], parent_names: Seq
 
 
 def fk_match(child: DataFrame, parent: DataFrame, columns: Sequence[str],
-             parent_columns: Sequence[str] | None = None,
-             broadcast_max_rows: int | None = None) -> DataFrame:
+             parent_columns: Sequence[str] | None = None) -> DataFrame:
     """Child rows whose key exists in the parent; each child row once (a semi join)."""
     parent_columns = list(parent_columns or columns)
     names = [f"_pk{i}" for i in range(len(columns))]
-    keys = _maybe_broadcast(key_set(parent, parent_columns, names), broadcast_max_rows)
+    keys = key_set(parent, parent_columns, names)
     return child.join(keys, _match_condition(child, columns, names), "left_semi")
 
 
 def fk_orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str],
-               parent_columns: Sequence[str] | None = None,
-               broadcast_max_rows: int | None = None) -> DataFrame:
+               parent_columns: Sequence[str] | None = None) -> DataFrame:
     """Child rows whose key is NULL or absent from the parent; exact complement of fk_match.
 
     A plain anti join, not ``NOT IN``: NULLs in the parent change nothing.
     """
     parent_columns = list(parent_columns or columns)
     names = [f"_pk{i}" for i in range(len(columns))]
-    keys = _maybe_broadcast(key_set(parent, parent_columns, names), broadcast_max_rows)
+    keys = key_set(parent, parent_columns, names)
     return child.join(keys, _match_condition(child, columns, names), "left_anti")
 
 
 def attach_fk_marker(child: DataFrame, keys: DataFrame, columns: Sequence[str], marker: str,
-                     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS, distinct: bool = False) -> DataFrame:
+                     distinct: bool = False) -> DataFrame:
     """Add ``marker`` = TRUE where the child key exists in ``keys`` (parent values).
 
     The key set is made distinct first (unless the caller says it already is), so
-    the left join never multiplies child rows. A key set whose
-    row count is proven small is broadcast; otherwise both sides shuffle on the key.
+    the left join never multiplies child rows. Spark
+    chooses the join from the size of the key set.
     """
     names = [f"{marker}_k{i}" for i in range(len(columns))]
     # Repeated parent values must not multiply child rows; the aggregate shares the
@@ -120,13 +94,12 @@ def attach_fk_marker(child: DataFrame, keys: DataFrame, columns: Sequence[str],
     if not distinct:
         renamed = renamed.dropDuplicates()
     renamed = renamed.withColumn(marker, F.lit(True))
-    renamed = _maybe_broadcast(renamed, broadcast_max_rows)
     joined = child.join(renamed, _match_condition(child, columns, names), "left")
     return joined.drop(*names)
 
 
 def fk_chain(child: DataFrame, fks: Sequence[tuple[str, Sequence[str], DataFrame]],
-             nulls: str = "reject", broadcast_max_rows: int | None = None) -> DataFrame:
+             nulls: str = "reject") -> DataFrame:
     """Charge each child row to the first foreign key it fails, in the given order.
 
     ``fks`` holds (rule name, child columns, distinct parent key set). Returns one
@@ -134,7 +107,7 @@ def fk_chain(child: DataFrame, fks: Sequence[tuple[str, Sequence[str], DataFrame
     """
     tagged = child
     for i, (_, cols, keys) in enumerate(fks):
-        tagged = attach_fk_marker(tagged, keys, cols, f"_fk{i}", broadcast_max_rows)
+        tagged = attach_fk_marker(tagged, keys, cols, f"_fk{i}")
     rule = None
     for i, (name, cols, _) in enumerate(fks):
         failed = F.col(f"_fk{i}").isNull()

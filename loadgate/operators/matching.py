@@ -2,10 +2,8 @@
 
 Records are normalised (case, accents, punctuation, document formatting) and
 given blocking keys; records sharing a key are linked, and linked records are
-grouped into clusters by connected components (iterative smallest-label
-propagation). No pairs are enumerated: each round is two hash aggregates and two
-joins over (record, key) edges, so a key shared by a huge number of records
-costs one partially-aggregated group, not a quadratic blow-up.
+grouped into clusters by connected components. No pairs are enumerated: a key
+shared by many records links each of them to one, not to each other.
 """
 
 from __future__ import annotations
@@ -14,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.dates import legacy_date
-from loadgate.session import materialize
+from loadgate.operators.components import connected_components
+from loadgate.session import stored
 
 # Accented Latin letters and the plain letters they fold to, position by position.
 ACCENTED = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑÝáàâãäåéèêëíìîïóòôõöúùûüçñý"
@@ -56,23 +55,14 @@ def blocking_keys(people: DataFrame, code: str, name: str, document: str, birth:
     return edges.filter(F.col("code").isNotNull() & F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(code, cluster) where cluster is the smallest code reachable through shared keys."""
-    edges = materialize(edges)
-    labels = edges.select("code").distinct().withColumn("label", F.col("code"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "code").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("code").agg(F.min("kl").alias("nl"))
-        updated = labels.join(proposed, "code", "left").select(
-            "code", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("code", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "cluster")
+def shared_key_clusters(edges: DataFrame) -> DataFrame:
+    """(code, cluster) where cluster is the smallest code reachable through shared keys.
+
+    Every key links its codes to the smallest of them: one link per record and key.
+    """
+    edges = stored(edges, "blocking-keys")
+    smallest = edges.groupBy("key").agg(F.min("code").alias("first"))
+    return connected_components(edges.join(smallest, "key").select("code", "first")).toDF("code", "cluster")
 
 
 def person_clusters(people: DataFrame, code: str = "cd_pessoa", name: str = "nm_pessoa",
@@ -84,7 +74,7 @@ def person_clusters(people: DataFrame, code: str = "cd_pessoa", name: str = "nm_
     cluster id (its smallest code) and the number of codes in the cluster.
     """
     edges = blocking_keys(people, code, name, document, birth, mother)
-    comps = connected_components(edges)
+    comps = shared_key_clusters(edges)
     sizes = comps.groupBy("cluster").agg(F.count(F.lit(1)).cast("bigint").alias("n_codes"))
     return (
         comps.join(sizes.filter(F.col("n_codes") >= 2), "cluster")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,20 +62,20 @@ def merge_batch(current: DataFrame | None, batch_rows: DataFrame, key: Sequence[
 
 def upsert_batches(spark: SparkSession, source: DataFrame, folder: str, key: Sequence[str],
                    changed_at: str, exported_at: str, batch: str) -> DataFrame:
-    """Merge export batches in ascending order into a keyed table kept under ``folder``.
+    """Merge export batches in ascending order into the keyed table kept under ``folder``.
 
-    Each merged state is written as its own version (``v<batch>``), so a stop
-    between batches resumes from the last written version and re-running a
-    batch rewrites the same version. The batch numbers (a handful of weekly
-    extracts) are the only values collected.
+    The table is the last version written there; every merged batch writes the
+    next one. Later calls go on from it, and merging a batch again changes nothing.
+    The batch numbers (a handful of weekly extracts) are the only values collected.
     """
     base = folder.rstrip("/")
     numbers = [r[0] for r in source.select(batch).distinct().orderBy(batch).collect()]
-    current = None
-    for n in numbers:
+    last = _last_version(spark, base)
+    current = spark.read.parquet(f"{base}/v{last:06d}") if last else None
+    for last, n in enumerate(numbers, last + 1):
         merged = merge_batch(current, source.filter(F.col(batch) == F.lit(n)), key, changed_at,
                              exported_at, batch)
-        path = f"{base}/v{n}"
+        path = f"{base}/v{last:06d}"
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)
     if current is None:
@@ -82,6 +83,15 @@ def upsert_batches(spark: SparkSession, source: DataFrame, folder: str, key: Seq
     return current
 
 
+def _last_version(spark: SparkSession, base: str) -> int:
+    """The highest version under ``base`` whose write was committed; 0 when there is none."""
+    try:
+        done = spark.read.format("binaryFile").load(f"{base}/v*/part-*").select("path")
+    except AnalysisException:
+        return 0
+    return done.agg(F.max(F.regexp_extract("path", r"/v(\d+)/part-[^/]*$", 1).cast("int"))).first()[0] or 0
+
+
 def late_rows(df: DataFrame, changed_at: str, exported_at: str, batch: str, lag_days: int = 7) -> DataFrame:
     """Per batch: rows, unreadable last-change times, rows changed more than ``lag_days``
     before export, and rows changed after export."""

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from loadgate.contract import ForeignKey
 from loadgate.operators.audit import AUDIT_SCHEMA, audit_rows, rejection_funnel
-from loadgate.operators.keys import key_set, sized_for_join
+from loadgate.operators.keys import key_set
 from loadgate.plans.schema import Schema
-from loadgate.session import materialize, work_folder
+from loadgate.session import stored, work_folder
 from loadgate.sources.tables import ParquetTargets
 
 
@@ -90,7 +90,7 @@ def target_keys(schema: Schema, targets: ParquetTargets) -> Callable[[ForeignKey
             else:
                 names = {c.upper(): c for c in rows.columns}
                 cols = [names[c.upper()] for c in fk.parent_columns]
-                cache[k] = sized_for_join(materialize(key_set(rows, cols)))
+                cache[k] = stored(key_set(rows, cols), "parent-keys")
         return cache[k]
 
     return keys

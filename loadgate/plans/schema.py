@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.contract import ForeignKey, LoadSpec, TableContract
-from loadgate.operators.keys import key_set, sized_for_join
+from loadgate.operators.keys import key_set
 from loadgate.plans.validate import validate
-from loadgate.session import materialize, spread
+from loadgate.session import stored
 from loadgate.sources.catalog import Catalog, read_specs
 from loadgate.sources.tables import parquet_tables
 
@@ -75,10 +75,6 @@ class Schema:
     def source(self, table: str) -> DataFrame:
         return self.tables(self.spec(table).source_table)
 
-    def staged(self, table: str) -> DataFrame:
-        """The source export, spread over the cluster's cores when it arrives in few splits."""
-        return spread(self.source(table))
-
     def groups(self) -> list[list[LoadSpec]]:
         """Enabled specs by ascending load group; tables of one group are independent."""
         out: dict[int, list[LoadSpec]] = {}
@@ -100,7 +96,7 @@ class Schema:
         if parent_keys is None:
             self.prefetch(table)
         return validate(
-            self.staged(table), self.contract(table), parent_keys or self.accepted_keys,
+            self.source(table), self.contract(table), parent_keys or self.accepted_keys,
             nulls=self.nulls, unknown=self.unknown, unit=self.unit, carry=carry,
             distinct_keys=distinct_keys,
         )
@@ -147,7 +143,7 @@ class Schema:
     def accepted_keys(self, fk: ForeignKey) -> DataFrame:
         """Distinct values of the parent columns among the rows the parent's validation accepts.
 
-        Computed once per (parent, columns) and checkpointed, which cuts the
+        Written once per (parent, columns) to the work folder, which cuts the
         lineage of the parent's own validation.
         """
         key = self._key(fk)
@@ -158,13 +154,13 @@ class Schema:
             contract = self.contract(fk.parent)
             cols = [contract.column(c).name for c in fk.parent_columns]
             accepted = self.validated(fk.parent).filter(F.col("outcome") == "accepted")
-            keys = sized_for_join(materialize(key_set(accepted, cols)))
+            keys = stored(key_set(accepted, cols), "parent-keys")
         else:
             rows = self.existing(fk.parent) if self.existing else None
             if rows is None:
                 keys = self.empty_keys(fk.parent, fk.parent_columns)
             else:
-                keys = sized_for_join(materialize(key_set(rows, list(fk.parent_columns))))
+                keys = stored(key_set(rows, list(fk.parent_columns)), "parent-keys")
         with self._lock:
             self._keys.setdefault(key, keys)
             return self._keys[key]

@@ -79,13 +79,12 @@ def mark_duplicate_keys(prepared: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys | None = None, *,
              nulls: str = "reject", unknown: str = "reject", unit: str = "chars",
-             carry: Sequence[str] = (), broadcast_max_rows: int | None = None,
+             carry: Sequence[str] = (),
              foreign_keys: bool = True, duplicates: bool = True, distinct_keys: bool = False) -> DataFrame:
     """Tag every source row with its outcome under ``contract``.
 
     ``parent_keys(fk)`` returns the distinct accepted values of the parent's
-    columns for a foreign key (already marked for broadcast when proven small,
-    see ``sized_for_join``; or pass ``broadcast_max_rows`` to prove it here). ``nulls="accept"`` lets a NULL foreign key pass;
+    columns for a foreign key. ``nulls="accept"`` lets a NULL foreign key pass;
     ``unknown="accept"`` lets an UNKNOWN CHECK pass; ``unit="bytes"`` measures
     text in UTF-8 bytes. Columns named in ``carry`` travel raw as ``src_<name>``.
     The result holds the target columns, converted, the carried columns and ``outcome``.
@@ -105,7 +104,7 @@ def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys
         if parent_keys is None:
             raise ValueError(f"{contract.table}: no parent keys given for {fk.name}")
         cols = [contract.column(c).name for c in fk.columns]
-        tagged = attach_fk_marker(tagged, parent_keys(fk), cols, f"_fk{i}", broadcast_max_rows, distinct_keys)
+        tagged = attach_fk_marker(tagged, parent_keys(fk), cols, f"_fk{i}", distinct_keys)
 
     outcome = F.when(F.col("_row_outcome").isNotNull(), F.col("_row_outcome"))
     outcome = outcome.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_key"))

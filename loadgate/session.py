@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, materialisation and size proofs."""
+"""Session-level helpers: the shared work folder, and materialisation."""
 
 from __future__ import annotations
 
@@ -49,35 +49,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
-
-    Without a checkpoint folder the DataFrame is returned as it is (still lazy).
-    """
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder, which must be set on a cluster."""
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the proof stops early on large inputs.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan that arrives in fewer partitions than the cluster has cores a round-robin
-    repartition, so row-level work (parsing, rules) runs on every core.
-
-    Large sources already arrive in many splits and are returned unchanged, so no
-    shuffle is added where the scan is parallel.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
