@@ -175,7 +175,7 @@ def test_personal_data_rules_and_tagger(spark):
     found = personal._search([t for t, _ in examples[120:]], tagger)
     assert np.mean([spans == labels for (_, spans), (_, labels) in zip(found, examples[120:])]) > 0.8
     rows = spark.createDataFrame([(1, None), (None, ""), (2, text)], "doc_id bigint, text string")
-    assert [len(r["base"]) for r in personal.find_personal_data(rows, tagger).orderBy("text").collect()] == [0, 0, 4]
+    assert sorted(len(r["base"]) for r in personal.find_personal_data(rows, tagger).collect()) == [0, 0, 4]
 
 
 def test_tagger_gradient():
