@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadgate.llm.words import ID_TYPE, SPLIT, batches, pack_strings, unpack_strings
+from loadgate.llm.words import ID_TYPE, SPLIT, batches, map_batches, pack_strings, unpack_strings
 from loadgate.session import work_folder
 
 POSITIONS = -1
@@ -107,11 +107,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 24_000_0
                 yield from batches([(row["block"], row["word_group"], row["numbers"], packed)], BLOCKS)
 
     staged = work_folder(spark, "words")
-    docs.select(id_column, text_column).mapInArrow(split, BLOCKS_DDL).write.parquet(staged)
+    docs.select(id_column, text_column).transform(map_batches, split, BLOCKS_DDL).write.parquet(staged)
     blocks = spark.read.parquet(staged)
     ids = (
         blocks.where(F.col("word_group") != POSITIONS).repartition(groups, "word_group")
-        .mapInArrow(encode_words, BLOCKS_DDL)
+        .transform(map_batches, encode_words, BLOCKS_DDL)
     )
     whole = blocks.where(F.col("word_group") == POSITIONS).unionByName(ids)
     return whole.groupBy("block").applyInArrow(_reassemble, "doc_id bigint, ids binary")
@@ -136,7 +136,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(look_up, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
+    return encoded.transform(map_batches, look_up, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
 
 
 class _Block:

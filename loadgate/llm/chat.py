@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
@@ -127,7 +127,7 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, tr
         turns.select(F.col(id_column).alias("conv_id"), "turn", *body).repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
     )
-    return ordered.select("conv_id", "role", "text").mapInArrow(write, FORMATTED_DDL)
+    return ordered.select("conv_id", "role", "text").transform(map_batches, write, FORMATTED_DDL)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
             )
             yield from batches(found, schema, 500)
 
-    return formatted.select("conv_id", "text", "loss_spans").mapInArrow(read, ddl)
+    return formatted.select("conv_id", "text", "loss_spans").transform(map_batches, read, ddl)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 from loadgate.operators.components import connected_components
 from loadgate.session import stored
 
@@ -142,7 +142,7 @@ def _signatures(texts: DataFrame, percent: int, words: int) -> DataFrame:
         for batch in rows:
             yield from batches(signed(batch), SIGNATURES)
 
-    return texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(sign, SIGNATURES_DDL)
+    return texts.withColumn("text_hash", F.xxhash64("text")).transform(map_batches, sign, SIGNATURES_DDL)
 
 
 def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
@@ -173,7 +173,7 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
                                          ["slice", "counts"])
 
     ddl = "slice int, counts binary"
-    summed = texts.select("text").mapInArrow(count, ddl).groupBy("slice").applyInArrow(add, ddl)
+    summed = texts.select("text").transform(map_batches, count, ddl).groupBy("slice").applyInArrow(add, ddl)
     total = np.zeros(1 << ORDER_BITS, np.uint32)
     for row in summed.collect():  # SLICES rows of a fixed size
         total[row["slice"] * width:(row["slice"] + 1) * width] = np.frombuffer(row["counts"], np.uint32)
@@ -248,7 +248,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int,
             found = (shingles(text.as_py()) for text in batch.column(0))
             yield from batches(((xxhash.xxh3_64_intdigest(g.tobytes()) - (1 << 63), g.view(np.int64)) for g in found), schema, 500)
 
-    grams = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text").mapInArrow(
+    grams = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text").transform(map_batches,
         shingle, "set_id bigint, grams array<bigint>")
     whole = left.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
     return whole.where(enough(F.size(F.array_intersect("grams_a", "grams_b")))).select("a", "b").distinct()

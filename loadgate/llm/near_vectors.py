@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 from loadgate.operators.components import connected_components
 from loadgate.session import stored
 
@@ -104,8 +104,8 @@ def _compare(unique: DataFrame, cosine: float, max_pivots: int, part_rows: int)
         for _, pieces in itertools.groupby(_runs(rows), key=lambda run: run[0]):
             yield from batches(_join_cell(pieces, cosine), LINKS, 50_000)
 
-    dealt = unique.select("key", "copies", "v").mapInArrow(deal, "cell bigint, probe int, key bigint, copies bigint, v array<double>")
-    return dealt.repartition("cell").sortWithinPartitions("cell", "probe").mapInArrow(join, "a bigint, b bigint, linked bigint")
+    dealt = unique.select("key", "copies", "v").transform(map_batches, deal, "cell bigint, probe int, key bigint, copies bigint, v array<double>")
+    return dealt.repartition("cell").sortWithinPartitions("cell", "probe").transform(map_batches, join, "a bigint, b bigint, linked bigint")
 
 
 def _unit(v: np.ndarray) -> np.ndarray:

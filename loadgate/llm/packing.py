@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from loadgate.llm.words import ID_TYPE, TextEncoder, batches
+from loadgate.llm.words import ID_TYPE, TextEncoder, batches, map_batches
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -120,4 +120,4 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int = 1, ca
                     lot, held = [], 0
         yield from batches(placed(lot), PIECES)
 
-    return docs.select(id_column, text_column).mapInArrow(pack, PIECES_DDL)
+    return docs.select(id_column, text_column).transform(map_batches, pack, PIECES_DDL)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.llm.span_tagger import Tagger, classes_of
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 
 Span = tuple[str, int, int]
 
@@ -145,7 +145,7 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
                         yield _window(text, start), _tags(start, known)
         yield from batches(windows(), schema)
 
-    made = examples.select("text", "spans").mapInArrow(cut, "window array<bigint>, tags array<bigint>").distinct()
+    made = examples.select("text", "spans").transform(map_batches, cut, "window array<bigint>, tags array<bigint>").distinct()
     rows = made.orderBy(F.xxhash64("window"), "tags").limit(max_windows).collect()
     tagger = Tagger.new(2 * len(KINDS) + 1)
     if not rows:
@@ -164,7 +164,7 @@ def rule_examples(docs: DataFrame, text_column: str = "text") -> DataFrame:
             texts = (text.as_py() for text in batch.column(0))
             yield from batches(((text, _as_rows(rule_spans(text)[0])) for text in texts), schema, 200)
 
-    return docs.where(F.col(text_column).rlike("[0-9@]")).select(text_column).mapInArrow(label, f"text string, spans {SPANS_DDL}")
+    return docs.where(F.col(text_column).rlike("[0-9@]")).select(text_column).transform(map_batches, label, f"text string, spans {SPANS_DDL}")
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -185,7 +185,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id
                 yield from batches(((doc, _as_rows(base), _as_rows(spans)) for doc, (base, spans)
                                     in zip(part.column(0).to_pylist(), found)), FOUND)
 
-    return docs.select(id_column, text_column).mapInArrow(search, f"doc_id bigint, base {SPANS_DDL}, spans {SPANS_DDL}")
+    return docs.select(id_column, text_column).transform(map_batches, search, f"doc_id bigint, base {SPANS_DDL}, spans {SPANS_DDL}")
 
 
 def _search(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
@@ -244,4 +244,4 @@ def without_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "t
             masked = [t if t is None else mask(t, spans) for t, (_, spans) in zip(texts, found)]
             yield batch.set_column(place, batch.schema.field(place), pa.array(masked, batch.schema.field(place).type))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.transform(map_batches, clean, docs.schema)

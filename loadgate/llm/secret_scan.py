@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 
 CANDIDATE = regex.compile(r"(?<![\p{L}\p{N}_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+(?![\p{L}\p{N}])")
 CLUES = ("token", "secret", "password", "passwd", "key", "auth", "credential", "bearer")
@@ -47,7 +47,7 @@ def candidates(docs: DataFrame, path_column: str | None = None, id_column: str =
         yield from batches(found(), FOUND)
 
     path = F.col(path_column).cast("string") if path_column else F.lit("")
-    return docs.select(id_column, path.alias("path"), text_column).mapInArrow(find, FOUND_DDL)
+    return docs.select(id_column, path.alias("path"), text_column).transform(map_batches, find, FOUND_DDL)
 
 
 def features(value: str, before: str, after: str, path: str, common: frozenset[str]) -> list[float]:
@@ -142,5 +142,5 @@ def scan(docs: DataFrame, forest: Forest, least: float = 0.5, path_column: str |
             scored = ((*row[:4], shared.value.score(*row[3:])) for row in zip(*(c.to_pylist() for c in batch.columns)))
             yield from batches((row for row in scored if row[4] >= least), schema)
 
-    return candidates(docs, path_column, id_column, text_column).mapInArrow(
+    return candidates(docs, path_column, id_column, text_column).transform(map_batches,
         judge, "doc_id bigint, start bigint, end bigint, value string, score double")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import ID_TYPE, TextEncoder, batches
+from loadgate.llm.words import ID_TYPE, TextEncoder, batches, map_batches
 
 SHARDS_DDL = "shard bigint, path string, n_docs bigint, n_tokens bigint"
 SHARDS = pa.schema([("shard", pa.int64()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())])
@@ -133,7 +133,7 @@ def write_corpus(docs: DataFrame, folder: str, ranks: dict[bytes, int], end_id:
             yield from batches([(shard, f"{folder}/{name}", writer.n_docs, writer.n_tokens)], SHARDS)
 
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
-    ordered.mapInArrow(write, SHARDS_DDL).write.parquet(f"{folder}/shards")
+    ordered.transform(map_batches, write, SHARDS_DDL).write.parquet(f"{folder}/shards")
     return spark.read.parquet(f"{folder}/shards")
 
 
@@ -153,7 +153,7 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
                 yield from batches(_documents(shard, path), TOKENS, 1_000)
 
     parts = max(1, shards.count())
-    tokens = shards.select("shard", "path").repartitionByRange(parts, "shard").mapInArrow(read, TOKENS_DDL)
+    tokens = shards.select("shard", "path").repartitionByRange(parts, "shard").transform(map_batches, read, TOKENS_DDL)
     return tokens.join(F.broadcast(starts), "shard").select(  # as many rows as files
         "doc_id", (F.col("shard_start") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids"
     )

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadgate.llm.words import batches
+from loadgate.llm.words import batches, map_batches
 from loadgate.session import stored
 
 WORDS = regex.compile(r"\p{L}[\p{L}\p{M}'’-]*\p{L}")
@@ -78,7 +78,7 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
                     seen = (Counter(), Counter())
         yield from batches(_counted(*seen), UNITS, 50_000)
 
-    counts = sample.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word string, t bigint, c bigint")
+    counts = sample.select("text", F.col("toxic").cast("int")).transform(map_batches, count, "word string, t bigint, c bigint")
     total = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n_toxic, n_clean = total["toxic"], total["n"] - total["toxic"]
     ratio = ((F.col("t") + 0.1) / (n_toxic + 1)) / ((F.col("c") + 0.1) / (n_clean + 1))
@@ -101,7 +101,7 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
         share = (n_toxic + 0.5) / (total["n"] + 1)
         return Toxicity({}, math.log(share / (1 - share)) if share < 0.5 else 0.0)
     votes, toxic = np.zeros((total["n"], len(names)), bool), np.zeros(total["n"], bool)
-    cast = sample.select("text", F.col("toxic").cast("int")).mapInArrow(vote, "votes array<int>, toxic int")
+    cast = sample.select("text", F.col("toxic").cast("int")).transform(map_batches, vote, "votes array<int>, toxic int")
     for i, row in enumerate(cast.collect()):  # one short list per labelled text
         votes[i, row["votes"]], toxic[i] = True, row["toxic"]
     rates = np.stack([votes[toxic].mean(0), votes[~toxic].mean(0) if n_clean else np.zeros(len(names))], 1)
@@ -184,7 +184,7 @@ def score(docs: DataFrame, model: Toxicity, id_column: str = "doc_id", text_colu
             found = (shared.value.score(text.as_py()) for text in batch.column(1))
             yield from batches(zip(batch.column(0).to_pylist(), found), SCORES, 10_000)
 
-    return docs.select(id_column, text_column).mapInArrow(rate, "doc_id bigint, score double")
+    return docs.select(id_column, text_column).transform(map_batches, rate, "doc_id bigint, score double")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, fold: int | None = None, folds: int = 5,
@@ -215,4 +215,4 @@ def without_toxic(docs: DataFrame, model: Toxicity, least: float = 0.5, text_col
         for batch in rows:
             yield batch.filter(pa.array([shared.value.score(t.as_py()) < least for t in batch.column(place)], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.transform(map_batches, keep, docs.schema)

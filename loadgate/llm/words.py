@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # The split pattern of byte-level BPE vocabularies; every match is encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -34,6 +37,19 @@ def batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 2_000) -> Iter
         yield _batch(held, schema)
 
 
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow(task, schema)`` with record batches of about 4 MB.
+
+    Spark's default of 64 MB is held several times over by each task, in the
+    executor and in its Python worker. A limit that the session names is kept.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, "4m")
+    return df.mapInArrow(task, schema)
+
+
 def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema
