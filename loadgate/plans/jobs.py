@@ -9,6 +9,7 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from loadgate.plans import reports, specs
 from loadgate.plans.schema import TARGET_OWNER, Schema
 from loadgate.session import materialize, work_folder
 from loadgate.sources import catalog, rejects
+from loadgate.sources.files import delimited_tables
 from loadgate.sources.tables import ParquetTargets, parquet_tables
 
 RUN_NO = 10
@@ -560,6 +562,20 @@ def load_related_tables(spark: SparkSession, folder: str, run_no: int = RUN_NO)
     return _schema_load(spark, folder, run_no)[2].audit
 
 
+def load_related_tables_bytes(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
+    """The schema load for a target that limits text in UTF-8 bytes, where accented text may no longer fit."""
+    schema = Schema.from_folder(spark, folder, TARGET_OWNER, unit="bytes")
+    targets = ParquetTargets(spark, work_folder(spark, "schema-load-bytes"))
+    return loads.load_related_tables(schema, targets, run_no).audit
+
+
+def load_delimited_exports(spark: SparkSession, exports: str, schema: Schema, run_no: int = RUN_NO) -> DataFrame:
+    """The schema load from the delimited text files in ``exports``; ``schema`` gives dictionary and specs."""
+    read = replace(schema, tables=delimited_tables(spark, exports, schema.specs), _contracts={}, _keys={})
+    targets = ParquetTargets(spark, work_folder(spark, "delimited-load"))
+    return loads.load_related_tables(read, targets, run_no).audit
+
+
 def rejection_cascade(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
     schema, _, run = _schema_load(spark, folder, run_no)
     return reports.rejection_cascade(schema, run)

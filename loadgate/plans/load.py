@@ -37,11 +37,12 @@ class LoadResult:
 
 def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
                parent_keys: Callable[[ForeignKey], DataFrame] | None = None,
-               carry: Sequence[str] = (), distinct_keys: bool | None = None) -> LoadResult:
+               carry: Sequence[str] = (), distinct_keys: bool | None = None, resume: bool = False) -> LoadResult:
     """Validate one table, append its accepted rows to the target and log the audit rows.
 
     On a failed append the audit rows end in 'failed' (the rows sent; some may
-    have landed, as JDBC commits per partition) and the error is raised.
+    have landed, as JDBC commits per partition) and the error is raised. With
+    ``resume``, rows that the same run has already appended are only logged.
     """
     contract = schema.contract(table)
     tagged = stage_by_outcome(schema.validated(table, carry=carry, parent_keys=parent_keys,
@@ -50,7 +51,8 @@ def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
     counts = {r["outcome"]: int(r["n_rows"]) for r in rejection_funnel(tagged).collect()}
     accepted = tagged.filter(F.col("outcome") == "accepted").select(*contract.names)
     try:
-        targets.append(accepted, contract.table)
+        if not (resume and targets.has_run(contract.table, run_no)):
+            targets.append(accepted, contract.table, run_no)
     except Exception:
         failed = audit_rows(schema.spark, contract, counts, run_no, "failed", dt.datetime.now())
         targets.append(failed, ParquetTargets.LOG)
@@ -113,13 +115,13 @@ def _union(frames: list[DataFrame], schema: Schema) -> DataFrame:
 def load_related_tables(schema: Schema, targets: ParquetTargets, run_no: int,
                         last_group: int | None = None, skip: Sequence[str] = (),
                         carry: dict[str, Sequence[str]] | None = None,
-                        parallel: int = 4) -> SchemaLoad:
+                        parallel: int = 4, resume: bool = False) -> SchemaLoad:
     """Load every enabled spec, parents before children, by ascending load group.
 
     Foreign keys are checked against the parent rows really loaded (read back
     from the targets), so a rejected parent row takes its descendants along.
     Tables of one group run as concurrent Spark jobs. ``last_group`` stops after
-    that group; tables in ``skip`` are not loaded again.
+    that group; tables in ``skip`` are not loaded again; ``resume`` is that of ``load_table``.
     """
     skipped = {s.upper() for s in skip}
     results: dict[str, LoadResult] = {}
@@ -133,7 +135,7 @@ def load_related_tables(schema: Schema, targets: ParquetTargets, run_no: int,
 
         def run(spec):
             return load_table(schema, spec.target_table, targets, run_no, parents,
-                              (carry or {}).get(spec.target_table, ()), distinct_keys=True)
+                              (carry or {}).get(spec.target_table, ()), distinct_keys=True, resume=resume)
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
             for res in pool.map(run, todo):
@@ -157,10 +159,11 @@ def logged_tables(targets: ParquetTargets, run_no: int) -> list[str]:
 def resume_related_tables(schema: Schema, targets: ParquetTargets, run_no: int) -> DataFrame:
     """Finish a schema load that stopped part-way, loading only tables not yet logged.
 
+    A table whose rows were appended but not logged is logged, not appended again.
     Parents come from the rows already in the targets. Returns the whole
     migration log of the run after the restart.
     """
     done = logged_tables(targets, run_no)
-    load_related_tables(schema, targets, run_no, skip=done)
+    load_related_tables(schema, targets, run_no, skip=done, resume=True)
     log = targets.read(ParquetTargets.LOG, AUDIT_SCHEMA)
     return log.filter(F.col("run_no") == F.lit(run_no))

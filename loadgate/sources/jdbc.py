@@ -94,7 +94,7 @@ class JdbcTargets:
                 return False
             raise
 
-    def append(self, df: DataFrame, table: str) -> None:
+    def append(self, df: DataFrame, table: str, run_no: int | None = None) -> None:
         """Append rows; appends to one table from this process run one at a time, so two
         loads of a group never both create a missing table (the migration log)."""
         with self._guard:
@@ -102,6 +102,11 @@ class JdbcTargets:
         with lock:
             jdbc_append(df, self.url, table.upper(), self.properties)
 
+    def has_run(self, table: str, run_no: int) -> bool:
+        """Always false: stored rows do not name their run. Before resuming a load that stopped
+        between a table's rows and its log entry, delete that table's rows of the run."""
+        return False
+
     def read(self, table: str, schema=None) -> DataFrame | None:
         if self.exists(table):
             col = self.partition_columns.get(table.upper())

@@ -19,6 +19,17 @@ def parquet_tables(spark: SparkSession, folder: str) -> Callable[[str], DataFram
     return read
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Does ``path`` (a folder or pattern) hold Parquet rows that a write has committed?"""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
+            return False
+        raise
+
+
 class ParquetTargets:
     """Target tables as Parquet folders under one root; each append adds a folder.
 
@@ -43,16 +54,16 @@ class ParquetTargets:
         return f"{self.path(table)}/*"
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.files(table)).schema
-            return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return False
-            raise
-
-    def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path(table)}/append-{uuid.uuid4().hex}")
+        return is_written(self.spark, self.files(table))
+
+    def append(self, df: DataFrame, table: str, run_no: int | None = None) -> None:
+        """Append rows; with ``run_no`` a restart of that run can tell that they are there."""
+        name = "append" if run_no is None else f"run-{run_no}"
+        df.write.mode("errorifexists").parquet(f"{self.path(table)}/{name}-{uuid.uuid4().hex}")
+
+    def has_run(self, table: str, run_no: int) -> bool:
+        """Did run ``run_no`` append its rows to ``table``?"""
+        return is_written(self.spark, f"{self.path(table)}/run-{run_no}-*")
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored rows, an empty DataFrame of ``schema`` when nothing is stored, else None."""
