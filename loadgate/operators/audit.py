@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadgate.contract import TableContract
+from loadgate.session import materialize
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -71,7 +72,7 @@ def audit_rows(spark: SparkSession, contract: TableContract, counts: dict[str, i
 def audit_from_outcomes(tagged: DataFrame, contract: TableContract, run_no: int) -> DataFrame:
     """Audit rows computed in Spark from tagged rows: the stage list left-joined to the funnel.
 
-    Nothing is written; logged_at is the time the rows are computed.
+    Only the counts are checkpointed, not the rows; logged_at is the time the audit rows are computed.
     """
     spark = tagged.sparkSession
     stages = audit_stages(contract)
@@ -80,7 +81,7 @@ def audit_from_outcomes(tagged: DataFrame, contract: TableContract, run_no: int)
         + [("loaded", "loaded", None, ACCEPTED)],
         "stage string, rule string, parent_table string, label string",
     )
-    funnel = rejection_funnel(tagged)
+    funnel = materialize(rejection_funnel(tagged))
     with_total = funnel.unionByName(
         funnel.agg(F.lit("_input").alias("outcome"), F.sum("n_rows").alias("n_rows"))
     )

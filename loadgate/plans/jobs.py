@@ -20,7 +20,7 @@ from loadgate.operators import audit, conform, keys, matching, profiling, rules,
 from loadgate.plans import load as loads
 from loadgate.plans import reports, specs
 from loadgate.plans.schema import TARGET_OWNER, Schema
-from loadgate.session import materialize, work_folder
+from loadgate.session import work_folder
 from loadgate.sources import catalog, rejects
 from loadgate.sources.files import delimited_tables
 from loadgate.sources.tables import ParquetTargets, parquet_tables
@@ -489,8 +489,7 @@ def audit_log(spark: SparkSession, folder: str, table: str = "src_members", run_
     """Audit rows of a table's validation, written once to a migration log (no target rows)."""
     schema = _schema(spark, folder)
     contract = schema.contract(table)
-    tagged = materialize(schema.validated(table))
-    rows = audit.audit_from_outcomes(tagged, contract, run_no)
+    rows = audit.audit_from_outcomes(schema.validated(table), contract, run_no)
     log = ParquetTargets(spark, work_folder(spark, "audit"))
     log.append(rows, ParquetTargets.LOG)
     return log.read(ParquetTargets.LOG)
@@ -499,12 +498,20 @@ def audit_log(spark: SparkSession, folder: str, table: str = "src_members", run_
 def reject_export(spark: SparkSession, folder: str, table: str = "src_members", run_no: int = RUN_NO) -> DataFrame:
     schema = _schema(spark, folder)
     contract = schema.contract(table)
-    tagged = materialize(schema.validated(table))
-    messages = rejects.reject_messages(tagged, contract.table, run_no, contract.names)
+    messages = rejects.reject_messages(schema.validated(table), contract.table, run_no, contract.names)
     out = work_folder(spark, "rejects")
     rejects.write_reject_messages(messages, out)
-    return spark.read.schema("row_json string, run_no bigint, table_name string, outcome string").json(out) \
-        .select("table_name", "run_no", "outcome", "row_json")
+    return rejects.read_reject_messages(spark, out)
+
+
+def reject_export_folder(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
+    """Every row that a schema load refuses, as messages in one folder partitioned by table and outcome."""
+    schema, _, run = _schema_load(spark, folder, run_no)
+    out = work_folder(spark, "rejects")
+    for table, result in run.results.items():
+        rejects.write_reject_messages(
+            rejects.reject_messages(result.tagged, table, run_no, schema.contract(table).names), out)
+    return rejects.read_reject_messages(spark, out)
 
 
 def reject_samples(spark: SparkSession, folder: str, table: str = "src_members") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,12 @@ def write_reject_messages(messages: DataFrame, folder: str) -> None:
     messages.write.mode("append").partitionBy("table_name", "outcome").json(folder)
 
 
+def read_reject_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a reject folder: table_name, run_no, outcome and row_json."""
+    messages = spark.read.schema("row_json string, run_no bigint, table_name string, outcome string").json(folder)
+    return messages.select("table_name", "run_no", "outcome", "row_json")
+
+
 def reject_samples(tagged: DataFrame, columns: Sequence[str], per_outcome: int = 20) -> DataFrame:
     """Up to ``per_outcome`` example rows for each rejected outcome.
 

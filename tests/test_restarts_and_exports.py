@@ -78,3 +78,18 @@ def test_byte_limits_refuse_no_fewer_rows(spark, data_dir):
             assert n == by_chars[key]
         if key[1] == "length":
             assert n >= by_chars[key]
+
+
+def test_reject_folder_matches_audit_counts(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    messages = jobs.reject_export_folder(spark, folder).groupBy("table_name", "outcome").count()
+    found = {(r["table_name"], r["outcome"]): r["count"] for r in messages.collect()}
+    audit = counts(jobs.load_related_tables(spark, folder))
+    refused = {table: -n for (table, stage, _), n in audit.items() if stage == "loaded"}
+    for (table, stage, _), n in audit.items():
+        refused[table] += n if stage == "input" else 0
+    assert {table: sum(n for (t, _), n in found.items() if t == table) for table in refused} == refused
+    only = jobs.reject_export(spark, folder).groupBy("outcome").count().collect()
+    assert {r["outcome"]: r["count"] for r in only} == {o: n for (t, o), n in found.items() if t == "MEMBERS"}
+    log = {r["rule"]: r["n_rows"] for r in jobs.audit_log(spark, folder).collect()}
+    assert log["input"] == spark.read.parquet(f"{folder}/src_members.parquet").count()
