@@ -46,12 +46,25 @@ def unpivot_columns(table: str, df: DataFrame, fields: Sequence[T.StructField] |
     return df.select(F.lit(table).alias("table_name"), F.inline(cells))
 
 
+def _every_column(cells: DataFrame, columns: Sequence[tuple]) -> DataFrame:
+    """``cells`` plus one row per column with ``n_cells`` 0 and no value, so that columns without rows are reported.
+
+    ``columns`` holds the leading values of ``cells`` per column; cells of the data have ``n_cells`` 1.
+    """
+    names = cells.columns
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.schema.fields[:len(columns[0])])
+    extra = cells.sparkSession.createDataFrame(list(columns), kinds)
+    extra = extra.withColumn("value", F.lit(None).cast("string")).select(*names, F.lit(0).alias("n_cells"))
+    return cells.withColumn("n_cells", F.lit(1)).unionByName(extra)
+
+
 def column_profile(tables: Tables) -> DataFrame:
     """Per source column: rows, NULLs, blanks, exact distinct non-NULL values, longest text."""
-    cells = _union([unpivot_columns(name, df) for name, df in tables.items()])
-    per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(
-        F.count(F.lit(1)).alias("n")
+    cells = _every_column(
+        _union([unpivot_columns(name, df) for name, df in tables.items()]),
+        [(name, f.name, isinstance(f.dataType, T.StringType)) for name, df in tables.items() for f in df.schema.fields],
     )
+    per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(F.sum("n_cells").alias("n"))
     return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_null"),
@@ -65,7 +78,7 @@ def column_profile(tables: Tables) -> DataFrame:
 def key_candidates(tables: Tables) -> DataFrame:
     """Columns with no NULL and no value on two rows (text compared exactly)."""
     prof = column_profile(tables)
-    return prof.filter((F.col("n_null") == 0) & (F.col("n_distinct") == F.col("n_rows"))).select(
+    return prof.filter((F.col("n_rows") > 0) & (F.col("n_null") == 0) & (F.col("n_distinct") == F.col("n_rows"))).select(
         "table_name", "column_name"
     )
 
@@ -99,15 +112,14 @@ def approx_distinct_keys(tables: Tables, rsd: float = 0.01) -> DataFrame:
 
 def approx_text_length_quantiles(tables: Tables, accuracy: int = 10000) -> DataFrame:
     """Per text column: non-NULL values and approximate 50th, 95th and 99th length percentiles."""
-    parts = []
-    for name, df in tables.items():
-        text = [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        if text:
-            parts.append(unpivot_columns(name, df, text))
-    cells = _union(parts).filter(F.col("value").isNotNull()).withColumn("len", F.length("value"))
+    text = {name: [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)] for name, df in tables.items()}
+    cells = _every_column(
+        _union([unpivot_columns(name, tables[name], fields) for name, fields in text.items() if fields]),
+        [(name, f.name, True) for name, fields in text.items() for f in fields],
+    ).withColumn("len", F.length("value"))
     q = F.percentile_approx("len", [0.5, 0.95, 0.99], accuracy)
     return cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_values"), q.alias("q")
+        F.count("value").cast("bigint").alias("n_values"), q.alias("q")
     ).select(
         "table_name", "column_name", "n_values",
         F.col("q")[0].cast("int").alias("p50"),
@@ -173,11 +185,12 @@ def date_quality(sources: Mapping[str, tuple[DataFrame, TableContract]]) -> Data
             continue
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
                                    F.col(matched[c.name]).cast("string").alias("value")) for c in cols])
-        long = df.select(F.lit(table).alias("table_name"), F.inline(cells))
+        long = _every_column(df.select(F.lit(table).alias("table_name"), F.inline(cells)),
+                             [(table, c.name) for c in cols])
         missing = F.col("value").isNull() | is_blank(F.col("value"))
         parsed = ~missing & legacy_date(F.col("value")).isNotNull()
         parts.append(long.groupBy("table_name", "column_name").agg(
-            F.count_if(missing).cast("bigint").alias("n_missing"),
+            F.count_if(missing & (F.col("n_cells") > 0)).cast("bigint").alias("n_missing"),
             F.count_if(parsed).cast("bigint").alias("n_parsed"),
             F.count_if(~missing & ~parsed).cast("bigint").alias("n_unparsed"),
         ))
@@ -201,7 +214,8 @@ def width_report(sources: Mapping[str, tuple[DataFrame, TableContract]]) -> Data
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
                                    F.lit(c.length).cast("bigint").alias("data_length"),
                                    text(c.name).alias("value")) for c in cols])
-        long = filled.select(F.lit(table).alias("table_name"), F.inline(cells))
+        long = _every_column(filled.select(F.lit(table).alias("table_name"), F.inline(cells)),
+                             [(table, c.name, c.length) for c in cols])
         parts.append(long.groupBy("table_name", "column_name", "data_length").agg(
             F.max(F.length("value")).cast("int").alias("max_length"),
             F.count_if(F.length("value") > F.col("data_length")).cast("bigint").alias("n_over"),

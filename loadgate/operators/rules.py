@@ -7,12 +7,11 @@ pass and the rows that fail are complements by construction.
 from __future__ import annotations
 
 import re
-import threading
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,24 +89,33 @@ def domain_check(c: Column | str, values: Iterable) -> Column:
     return col.isNull() | F.coalesce(col.isin(*list(values)), F.lit(False))
 
 
-_PARSE_LOCK = threading.RLock()
+# A text literal, or a name in double quotes.
+_QUOTED = re.compile(r"""('(?:[^']|'')*')|"([^"]+)\"""")
+_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_COMPARISON = r"(?:<=|>=|<>|!=|=|<|>)"
+_NAME = r"(?:`[^`]+`|\b[A-Za-z_]\w*\b)"
+# A text literal, a name compared with a number, or a number compared with a name.
+_WITH_NUMBER = re.compile(
+    rf"('(?:[^']|'')*')"
+    rf"|({_NAME})(?=\s*{_COMPARISON}\s*{_NUMBER}|\s+(?:NOT\s+)?(?:BETWEEN\s+{_NUMBER}|IN\s*\(\s*{_NUMBER}))"
+    rf"|((?<![\w`.]){_NUMBER}\s*{_COMPARISON}\s*)({_NAME})(?!\s*\()", re.IGNORECASE
+)
 
 
-@contextmanager
-def quoted_identifiers(spark: SparkSession):
-    """Parse double-quoted names as identifiers, as the dictionary writes them.
+def spark_condition(condition: str, text_columns: Iterable[str] = ()) -> str:
+    """A dictionary's CHECK condition as Spark reads it, whatever the session's ANSI settings.
 
-    The setting is session-wide, so the switch is held under a lock: loads that
-    run in parallel threads never see it restored while they still parse.
+    Names in double quotes become column names. A text column compared with a
+    number is read as a number, and text that is none gives an unknown result.
     """
-    key = "spark.sql.ansi.doubleQuotedIdentifiers"
-    with _PARSE_LOCK:
-        old = spark.conf.get(key, "false")
-        spark.conf.set(key, "true")
-        try:
-            yield
-        finally:
-            spark.conf.set(key, old)
+    texts = {c.upper() for c in text_columns}
+
+    def as_number(name: str) -> str:
+        return f"try_cast({name} AS DECIMAL(38,10))" if name.strip("`").upper() in texts else name
+
+    quoted = _QUOTED.sub(lambda m: m[1] or f"`{m[2]}`", condition)
+    return _WITH_NUMBER.sub(
+        lambda m: m[1] or (as_number(m[2]) if m[2] else m[3] + as_number(m[4])), quoted)
 
 
 @dataclass(frozen=True)
@@ -124,15 +132,14 @@ def attach_checks(df: DataFrame, checks: Sequence[Check], unknown: str = "reject
     where a NULL column passes; ``unknown="accept"`` gives the SQL rule. A
     condition Spark cannot resolve raises with the rule's name.
     """
-    spark = df.sparkSession
     compiled: list[CompiledCheck] = []
     if not checks:
         return df, compiled
-    with quoted_identifiers(spark):
-        exprs: dict[str, Column] = {}
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    exprs: dict[str, Column] = {}
+    try:
         for i, ck in enumerate(checks):
-            col_name = f"{prefix}{i}"
-            cond = F.expr(ck.condition)
+            cond = F.expr(spark_condition(ck.condition, texts))
             listed = value_list_column(ck.condition)
             if unknown == "accept":
                 passed = F.coalesce(cond, F.lit(True))
@@ -140,17 +147,16 @@ def attach_checks(df: DataFrame, checks: Sequence[Check], unknown: str = "reject
                 passed = F.coalesce(cond, F.col(listed).isNull())
             else:
                 passed = F.coalesce(cond, F.lit(False))
-            exprs[col_name] = passed
-            compiled.append(CompiledCheck(ck.name, col_name))
-        try:
-            out = df.withColumns(exprs)
-        except Exception as err:
-            for ck in checks:
-                try:
-                    df.select(F.expr(ck.condition))
-                except Exception:
-                    raise ValueError(f"CHECK {ck.name} cannot be applied: {ck.condition}") from err
-            raise
+            exprs[f"{prefix}{i}"] = passed
+            compiled.append(CompiledCheck(ck.name, f"{prefix}{i}"))
+        out = df.withColumns(exprs)
+    except AnalysisException as err:
+        for ck in checks:
+            try:
+                df.select(F.expr(spark_condition(ck.condition, texts)))
+            except AnalysisException:
+                raise ValueError(f"CHECK {ck.name} cannot be applied: {ck.condition}") from err
+        raise
     return out, compiled
 
 

@@ -41,7 +41,7 @@ def rejection_cascade(schema: Schema, run: SchemaLoad) -> DataFrame:
 
     A rejection cascades when the failing child value exists in the parent's
     source rows (so the parent row was itself rejected); it is an orphan when the
-    value is NULL or never exported.
+    value is NULL or never exported, as for a parent that no enabled spec loads.
     """
     parts = []
     spark = schema.spark
@@ -55,6 +55,8 @@ def rejection_cascade(schema: Schema, run: SchemaLoad) -> DataFrame:
         rejected = res.tagged.filter(F.col("outcome").startswith("fk:"))
         flags = []
         for i, fk in enumerate(fks):
+            if not schema.loads(fk.parent):  # no export that could hold the value
+                continue
             parent_src = schema.source(fk.parent)
             names = {c.upper(): c for c in parent_src.columns}
             pcols = [names[c.upper()] for c in fk.parent_columns]

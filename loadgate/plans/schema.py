@@ -69,9 +69,22 @@ class Schema:
         spec = self.spec(table)
         with self._lock:
             if spec.target_table not in self._contracts:
+                self._refuse_cycles(spec)
                 self._contracts[spec.target_table] = self.catalog.contract(spec)
             return self._contracts[spec.target_table]
 
+    def _refuse_cycles(self, spec: LoadSpec) -> None:
+        """Raise when a foreign key leads back to its own table: no load order puts its parents first."""
+        for key in spec.foreign_keys:
+            ahead, seen = [key.parent.upper()], set()
+            while ahead:
+                parent = ahead.pop()
+                if parent == spec.target_table.upper():
+                    raise ValueError(f"{spec.target_table}: foreign key {key.name} leads back to the table itself")
+                if parent not in seen and self.loads(parent):
+                    seen.add(parent)
+                    ahead += [fk.parent.upper() for fk in self.spec(parent).foreign_keys]
+
     def source(self, table: str) -> DataFrame:
         return self.tables(self.spec(table).source_table)
 

@@ -105,6 +105,49 @@ def test_person_clusters_match_brute_force(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3)}
 
 
+def test_people_match_despite_misspelt_names_but_not_by_document_alone(spark):
+    # made-up people for the test
+    rows = [
+        (1, "Marcos Pereira", None, "01/02/1980", "Lúcia Pereira"), (2, "Markos Pereira", None, "1/2/1980", "LUCIA PEREIRA"),
+        (3, "Tereza Souza", "12345678901", None, None), (4, "Teresa Sousa", "123.456.789-01", None, None),
+        (5, "Paulo Andrade", "12345678901", "03/04/1990", None),  # somebody else with the same document
+        (6, "Beatriz Ramos", "98765432100", None, None), (7, "Beatris Raimos", "98765432100", None, None),
+        (8, "Mario Dias", None, "05/06/2001", "Rosa Dias"), (9, "Maria Dias", None, "05/06/2001", "Rosa Dias"),  # twins
+        (10, "Jorge Nunes", "11122233344", None, None), (11, "Jarge Nunes", "11122233344", None, None),
+        (None, "Jorge Nunes", "11122233344", None, None),
+    ]
+    df = spark.createDataFrame(rows, "cd_pessoa bigint, nm_pessoa string, nr_cpf_cnpj string, dt_nascimento string, nm_mae string")
+    got = {r["cd_pessoa"]: r["cluster_id"] for r in matching.person_clusters(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 3, 6: 6, 7: 6, 10: 10, 11: 10}
+
+
+def test_a_document_shared_by_many_people_joins_only_equal_names(spark):
+    people = spark.range(3000).select(
+        F.col("id").alias("cd_pessoa"), F.when(F.col("id") % 3 == 0, "Ana Lima").otherwise(
+            F.translate(F.concat(F.lit("P"), F.col("id").cast("string"), F.lit(" "), F.reverse(F.col("id").cast("string"))),
+                        "0123456789", "BCDFGJLMNR")).alias("nm_pessoa"),
+        F.lit("12345678901").alias("nr_cpf_cnpj"), F.lit("").alias("dt_nascimento"), F.lit(None).cast("string").alias("nm_mae"))
+    found = matching.person_clusters(people).where("cd_pessoa % 3 = 0").agg(F.count("*"), F.max("cluster_id")).first()
+    assert tuple(found) == (1000, 0)
+
+
+def test_profiles_report_empty_exports_and_columns_without_values(spark):
+    from loadgate.contract import DATE, TEXT, ColumnSpec, TableContract
+    from loadgate.operators import profiling
+
+    rows = spark.createDataFrame([(None, "1/2/2020"), (None, "x")], "a string, d string")
+    tables = {"empty": rows.limit(0), "full": rows}
+    profile = {tuple(r)[:2]: tuple(r)[2:] for r in profiling.column_profile(tables).collect()}
+    assert profile == {("empty", "a"): (0, 0, 0, 0, None), ("empty", "d"): (0, 0, 0, 0, None),
+                       ("full", "a"): (2, 2, 0, 0, None), ("full", "d"): (2, 0, 0, 2, 8)}
+    lengths = {tuple(r)[:2]: tuple(r)[2:4] for r in profiling.approx_text_length_quantiles(tables).collect()}
+    assert lengths == {("empty", "a"): (0, None), ("empty", "d"): (0, None), ("full", "a"): (0, None), ("full", "d"): (2, 1)}
+    contract = TableContract("T", (ColumnSpec("A", TEXT, 1, length=2), ColumnSpec("D", DATE, 2)))
+    sources = {name: (df, contract) for name, df in tables.items()}
+    assert sorted(map(tuple, profiling.date_quality(sources).collect())) == [("empty", "D", 0, 0, 0), ("full", "D", 0, 1, 1)]
+    assert sorted(map(tuple, profiling.width_report(sources).collect())) == [("empty", "A", 2, None, 0), ("full", "A", 2, None, 0)]
+
+
 def test_width_report_counts_blanks_as_missing(spark):
     from loadgate.contract import TEXT, ColumnSpec, TableContract
     from loadgate.operators.profiling import width_report

@@ -69,3 +69,16 @@ def test_quoted_names_are_columns(spark):
     assert [r[0] for r in kept] == ["x"]
     assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers") in ("false", None)
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_checks_do_not_depend_on_ansi_mode(spark):
+    checks = [Check("CK_A", '"NM" IS NOT NULL'), Check("CK_B", "TX > 0 AND 100 >= tx"), Check("CK_C", "NM <> 'say \"TX\" > 1'")]
+    rows = [("x", "5"), (None, "5"), ("x", "abc"), ("x", "1.5"), ('say "TX" > 1', "5"), ("x", "-1"), ("x", "200"), ("x", None)]
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            df = spark.createDataFrame(rows, "NM string, TX string")
+            assert sorted(map(tuple, check_accept(df, checks).collect())) == [("x", "1.5"), ("x", "5")]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
