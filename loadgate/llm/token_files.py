@@ -2,8 +2,8 @@
 
 A shard is two files. ``*.tokens.arrow`` holds the ids of its documents one after
 the other, cut into sequences of a fixed length: record batches of a fixed number
-of rows with two fixed-size lists, ``ids`` and ``mask`` (1 for a token, 0 for the
-padding after the shard's last token). Sequence *i* therefore lies at a known
+of rows with two fixed-size lists, ``ids`` and ``mask`` (one bit each: true for a
+token, false for the padding after the shard's last token). Sequence *i* therefore lies at a known
 place and maps into numpy without a copy. ``*.docs.arrow`` lists the documents in
 order with their number of tokens. The table ``shards`` names the files that
 belong to the corpus; files of tasks that failed or ran twice are not in it.
@@ -36,7 +36,7 @@ class ShardWriter:
 
     def __init__(self, store: fs.FileSystem, path: str, id_type: np.dtype, length: int, rows: int) -> None:
         kind = pa.from_numpy_dtype(id_type)
-        self._schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self._schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self._id_type, self._length, self._rows = id_type, length, rows
         self._files = [store.open_output_stream(f"{path}.{x}.arrow") for x in ("tokens", "docs")]
         self._tokens = ipc.new_stream(self._files[0], self._schema)
@@ -66,7 +66,7 @@ class ShardWriter:
         while len(ids) >= lot or last and len(ids):
             part, ids = ids[:lot], ids[lot:]
             padding = -len(part) % self._length
-            mask = np.concatenate([np.ones(len(part), np.uint8), np.zeros(padding, np.uint8)])
+            mask = np.arange(len(part) + padding) < len(part)
             part = np.concatenate([part, np.zeros(padding, self._id_type)])
             self._tokens.write_batch(pa.RecordBatch.from_arrays(
                 [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (part, mask)],
@@ -81,8 +81,9 @@ class ShardWriter:
 class Sequences:
     """Random access to the sequences of a ``*.tokens.arrow`` file.
 
-    ``sequences[i]`` is ``(ids, mask)`` as numpy arrays that point into the file's
-    memory map (or, for a store that cannot be mapped, into the bytes read).
+    ``sequences[i]`` is ``(ids, mask)``, a numpy array and an Arrow array of booleans
+    that both point into the file's memory map (or, for a store that cannot be
+    mapped, into the bytes read).
     """
 
     def __init__(self, uri: str) -> None:
@@ -94,11 +95,11 @@ class Sequences:
     def __len__(self) -> int:
         return sum(map(len, self._batches))
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         batch, row = self._batches[i // self._rows], i % self._rows
         width = batch.schema.types[0].list_size
-        ids, mask = (c.flatten().to_numpy(zero_copy_only=True) for c in batch.columns)
-        return ids[row * width:(row + 1) * width], mask[row * width:(row + 1) * width]
+        ids, mask = (c.flatten().slice(row * width, width) for c in batch.columns)
+        return ids.to_numpy(zero_copy_only=True), mask
 
 
 def write_corpus(docs: DataFrame, folder: str, ranks: dict[bytes, int], end_id: int = 0, length: int = 2048,
@@ -170,8 +171,8 @@ def _documents(shard: int, path: str) -> Iterator[tuple]:
             for doc, n in zip(*(c.to_pylist() for c in batch.columns)):
                 parts, have = [held], len(held)
                 while have < n:
-                    ids, mask = (c.flatten().to_numpy() for c in next(stream).columns)
-                    parts.append(ids[mask == 1].astype(ID_TYPE))
+                    ids, mask = (c.flatten() for c in next(stream).columns)
+                    parts.append(ids.filter(mask).to_numpy().astype(ID_TYPE))
                     have += len(parts[-1])
                 held = np.concatenate(parts) if len(parts) > 1 else held
                 yield shard, place, doc, start, n, held[:n].tobytes()

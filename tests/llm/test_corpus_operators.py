@@ -73,6 +73,8 @@ def test_token_files_read_back_in_order(spark, docs, ranks, tmp_path):
     sequences = token_files.Sequences(f"{shard['path']}.tokens.arrow")
     ids, mask = sequences[len(sequences) - 1]
     assert len(ids) == len(mask) == 32 and not ids.flags.owndata
+    tokens = sum(m.true_count for _, m in (sequences[i] for i in range(len(sequences))))
+    assert tokens == shard["n_tokens"]
 
 
 def shingles(text: str | None) -> set:
