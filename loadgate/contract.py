@@ -79,11 +79,12 @@ class Check:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Child columns that must exist among a parent's accepted rows."""
+    """Child columns that must exist among a parent's accepted rows, optionally under a name of its own."""
 
     parent: str
     columns: tuple[str, ...]
     parent_columns: tuple[str, ...]
+    label: str = ""
 
     def __post_init__(self):
         if len(self.columns) != len(self.parent_columns) or not self.columns:
@@ -94,7 +95,7 @@ class ForeignKey:
 
     @property
     def name(self) -> str:
-        return f"{self.parent}.{','.join(self.columns)}"
+        return self.label or f"{self.parent}.{','.join(self.columns)}"
 
 
 @dataclass(frozen=True)

@@ -118,7 +118,7 @@ def convert_to_target(df: DataFrame, contract: TableContract, unit: str = "chars
 
     Adds ``_type_fail`` (number text that is not a number) and ``_length_fail``
     (text longer than its width, or a number with too many integer digits).
-    Failed conversions are NULL. Other columns pass through.
+    Failed conversions are NULL, and so is NaN. Other columns pass through.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     targets = {c.name: c for c in contract.columns}
@@ -146,7 +146,8 @@ def convert_to_target(df: DataFrame, contract: TableContract, unit: str = "chars
                 length_fails.append(status == F.lit(TOO_LONG))
             elif isinstance(dtype, NUMERIC_TYPES):
                 v = src.try_cast(target)
-                length_fails.append(src.isNotNull() & v.isNull())
+                no_number = F.isnan(src) if isinstance(dtype, (T.FloatType, T.DoubleType)) else F.lit(False)
+                length_fails.append(src.isNotNull() & v.isNull() & ~no_number)
             else:
                 v = src.try_cast(target)
                 type_fails.append(src.isNotNull() & v.isNull())

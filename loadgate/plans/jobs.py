@@ -10,16 +10,18 @@ session's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.contract import TableContract
+from loadgate.contract import DATE, NUMBER, TEXT, Check, ColumnSpec, ForeignKey, LoadSpec, TableContract
 from loadgate.operators import audit, conform, keys, matching, profiling, rules, versions
 from loadgate.plans import load as loads
 from loadgate.plans import reports, specs
 from loadgate.plans.schema import TARGET_OWNER, Schema
+from loadgate.plans.validate import validate
 from loadgate.session import work_folder
 from loadgate.sources import catalog, rejects
 from loadgate.sources.files import delimited_tables
@@ -558,6 +560,47 @@ def load_members(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "MEMBERS")
 
 
+# Issued member cards: key and parent key span two columns, and the dictionary does not hold the table.
+MEMBER_CARDS = TableContract(
+    "MEMBER_CARDS",
+    (ColumnSpec("CD_BENEFICIARIO", NUMBER, 1, precision=12, scale=0), ColumnSpec("CD_CARTEIRA", TEXT, 2, length=17),
+     ColumnSpec("NR_VIA", NUMBER, 3, precision=2, scale=0), ColumnSpec("DT_EMISSAO", DATE, 4),
+     ColumnSpec("DT_VALIDADE", DATE, 5)),
+    primary_key=("CD_CARTEIRA", "NR_VIA"),
+    foreign_keys=(ForeignKey("MEMBERS", ("CD_BENEFICIARIO", "CD_CARTEIRA"), ("CD_BENEFICIARIO", "CD_CARTEIRA")),),
+)
+
+
+def load_member_cards(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
+    """Load issued cards whose member and card number stand together on one member that would load."""
+    schema = _schema(spark, folder)
+    spec = LoadSpec("src_card_issues", MEMBER_CARDS.table, primary_key=MEMBER_CARDS.primary_key,
+                    foreign_keys=MEMBER_CARDS.foreign_keys)
+    others = [s for s in schema.specs if s.target_table != spec.target_table]
+    schema = replace(schema, specs=[*others, spec], _contracts={spec.target_table: MEMBER_CARDS}, _keys={})
+    targets = ParquetTargets(spark, work_folder(spark, "load"))
+    return loads.load_table(schema, spec.target_table, targets, run_no).audit
+
+
+# Orders under a contract written by hand, with rules and keys named as their owners name them.
+ORDERS = TableContract(
+    "ORDERS",
+    (ColumnSpec("order_id", NUMBER, 1, precision=19, scale=0), ColumnSpec("cust_id", NUMBER, 2, precision=19, scale=0),
+     ColumnSpec("status", TEXT, 3, length=1), ColumnSpec("priority", TEXT, 4, length=15, default_sql="'3-MEDIUM'"),
+     ColumnSpec("total", NUMBER, 5, precision=15, scale=2), ColumnSpec("order_date", DATE, 6)),
+    primary_key=("order_id",),
+    checks=(Check("ck_date", "order_date IS NOT NULL"), Check("ck_status", "status IN ('F', 'O', 'P')"),
+            Check("ck_total", "total > 0")),
+    foreign_keys=(ForeignKey("CUSTOMER", ("cust_id",), ("c_custkey",), "fk_customer"),),
+)
+
+
+def orders_funnel(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exported orders counted by the first rule of ``ORDERS`` they break, or accepted."""
+    known = keys.key_set(customers, ["c_custkey"])
+    return audit.rejection_funnel(validate(orders, ORDERS, lambda _: known, distinct_keys=True))
+
+
 def _schema_load(spark: SparkSession, folder: str, run_no: int = RUN_NO,
                  carry: dict | None = None) -> tuple[Schema, ParquetTargets, loads.SchemaLoad]:
     schema = _schema(spark, folder)
@@ -576,6 +619,18 @@ def load_related_tables_bytes(spark: SparkSession, folder: str, run_no: int = RU
     return loads.load_related_tables(schema, targets, run_no).audit
 
 
+def silent_change_report(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
+    """Per target column of a schema load, how many loaded rows got or lost a value on the way."""
+    schema = _schema(spark, folder)
+    carry = {}
+    for spec in schema.specs:
+        wanted = {name.upper() for name in schema.contract(spec.target_table).names}
+        carry[spec.target_table] = [c for c in schema.source(spec.target_table).columns if c.upper() in wanted]
+    schema, _, run = _schema_load(spark, folder, run_no, carry=carry)
+    parts = [reports.silent_changes(result.tagged, schema.contract(table)) for table, result in run.results.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_delimited_exports(spark: SparkSession, exports: str, schema: Schema, run_no: int = RUN_NO) -> DataFrame:
     """The schema load from the delimited text files in ``exports``; ``schema`` gives dictionary and specs."""
     read = replace(schema, tables=delimited_tables(spark, exports, schema.specs), _contracts={}, _keys={})

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadgate.contract import TableContract
+from loadgate.functions.text import is_blank
+from loadgate.operators.conform import carried_name
 from loadgate.operators.keys import key_set
 from loadgate.plans.load import SchemaLoad
 from loadgate.plans.schema import Schema
@@ -110,3 +113,29 @@ def accepted_by_group(tagged: DataFrame, group: str) -> DataFrame:
         F.count_if(acc).cast("bigint").alias("n_accepted"),
         F.count_if(~acc).cast("bigint").alias("n_rejected"),
     )
+
+
+def silent_changes(tagged: DataFrame, contract: TableContract) -> DataFrame:
+    """Per target column of the accepted rows: values filled in and values lost on the way.
+
+    ``tagged`` carries the source columns as exported. A value is filled when the
+    export held none (NULL, blank, or no such column) and the target got one; it is
+    lost when the export held one and the target got NULL. All columns are counted
+    in one pass, and each has a row even when no row was accepted.
+    """
+    carried = {c.upper(): c for c in tagged.columns}
+
+    def missing(name: str) -> Column:
+        value = F.col(name).cast("string")
+        return value.isNull() | is_blank(value)
+
+    counts = [F.count(F.lit(1)).alias("n_loaded")]
+    for i, column in enumerate(contract.names):
+        source = carried.get(carried_name(column).upper())
+        absent = missing(source) if source else F.lit(True)
+        counts += [F.count_if(absent & ~missing(column)).alias(f"filled_{i}"),
+                   F.count_if(~absent & F.col(column).isNull()).alias(f"lost_{i}")]
+    rows = [F.struct(F.lit(column).alias("column_name"), F.col("n_loaded"), F.col(f"filled_{i}").alias("n_filled"),
+                     F.col(f"lost_{i}").alias("n_lost")) for i, column in enumerate(contract.names)]
+    totals = tagged.where("outcome = 'accepted'").agg(*counts)
+    return totals.select(F.lit(contract.table).alias("table_name"), F.inline(F.array(*rows)))
