@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +46,39 @@ class Toxicity:
 
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is toxic; null counts as empty."""
-        total = self.bias + sum(map(self.weights.__getitem__, voters_of(text or "", self.weights.keys())))
+        total = self.bias + sum(map(self.weights.__getitem__, self._voters(text or "")))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
+    @cached_property
+    def _voters(self) -> Voters:
+        return Voters(self.weights)
+
+
+def forms(word: str) -> set[str]:
+    """A word and its stems: first letters, followed by a hyphen."""
+    return {word, *(word[:k] + "-" for k in STEMS if len(word) > k)}
+
 
 def units(text: str) -> set[str]:
-    """Distinct lower-case words of a text, and their stems: first letters, followed by a hyphen."""
-    words = set(WORDS.findall(text.lower()))
-    return words.union(*({w[:k] + "-" for w in words if len(w) > k} for k in STEMS))
+    """Distinct lower-case words of a text, and their stems."""
+    return set().union(*map(forms, set(WORDS.findall(text.lower()))))
+
+
+class Voters:
+    """Called with a text, lists the voters that say "toxic" to it; remembers what recent words matched."""
 
+    def __init__(self, names: Iterable[str], remember: int = 200_000) -> None:
+        self._names, self._remember = set(names), remember
+        self._matched: dict[str, tuple[str, ...]] = {}
 
-def voters_of(text: str, voters: set[str]) -> list[str]:
-    """The voters that say "toxic" to ``text``."""
-    return [*(voters & units(text)), *(name for name, pattern in PATTERNS.items() if name in voters and pattern.search(text))]
+    def __call__(self, text: str) -> list[str]:
+        words = set(WORDS.findall(text.lower()))
+        if len(self._matched) > self._remember:
+            self._matched.clear()
+        for word in words.difference(self._matched):
+            self._matched[word] = tuple(self._names & forms(word))
+        found = {name for word in words for name in self._matched[word]}
+        return [*found, *(name for name, pattern in PATTERNS.items() if name in self._names and pattern.search(text))]
 
 
 def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
@@ -92,8 +113,9 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
     number = {name: i for i, name in enumerate(names)}
 
     def vote(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voters = Voters(number)
         for batch in rows:
-            votes = (([number[v] for v in voters_of(text.as_py() or "", number.keys())], label.as_py())
+            votes = (([number[v] for v in voters(text.as_py() or "")], label.as_py())
                      for text, label in zip(*batch.columns))
             yield from batches(votes, pa.schema([("votes", pa.list_(pa.int32())), ("toxic", pa.int32())]))
 
