@@ -2,9 +2,10 @@
 
 A line that many different documents of one host share (menus, notices, headers)
 is boilerplate. Lines are normalised and hashed, the distinct texts that hold a
-line are counted per host, and lines above the limit are removed. A document that
-loses most of its words is depleted and rejected. Exact copies of a text count once,
-so a text is not boilerplate because it was copied.
+line are counted per host, and lines above the limit are removed. The limit is a
+number of texts, the same for small and large hosts. A document that loses most of
+its words is depleted and rejected. Exact copies of a text count once, so a text is
+not boilerplate because it was copied.
 
 Everything here is a DataFrame expression.
 """
@@ -74,17 +75,12 @@ def normalised_line(line: Column) -> Column:
     return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), "[0-9]", "0")
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", min_texts: int = 20,
-                      percent: float = 5.0) -> DataFrame:
-    """``(host, line)`` hashes of the lines that more than ``min_texts`` texts and ``percent`` of a host's texts share."""
-    placed = docs.select(_host(host), F.xxhash64(text).alias("body"), _line_hashes(text).alias("lines"))
-    texts = placed.groupBy("host").agg(F.count_distinct("body").alias("n_texts"))
-    counts = (
-        placed.select("host", "body", F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("host", "line").agg(F.count_distinct("body").alias("n")).where(F.col("n") > min_texts)
-    )
-    found = counts.join(texts, "host").where(100 * F.col("n") > percent * F.col("n_texts")).select("host", "line")
-    return stored(found, "boilerplate")
+def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", min_texts: int = 20) -> DataFrame:
+    """``(host, line)`` hashes of the lines that more than ``min_texts`` distinct texts of a host share."""
+    placed = docs.select(_host(host), F.xxhash64(text).alias("body"), F.array_distinct(_line_hashes(text)).alias("lines"))
+    counts = placed.select("host", "body", F.explode("lines").alias("line")).groupBy("host", "line").agg(
+        F.count_distinct("body").alias("n"))
+    return stored(counts.where(F.col("n") > min_texts).select("host", "line"), "boilerplate")
 
 
 def judge_lines(docs: DataFrame, found: DataFrame, host: str = "source", text: str = "text",
@@ -117,9 +113,10 @@ def judge_lines(docs: DataFrame, found: DataFrame, host: str = "source", text: s
 
 def without_boilerplate(docs: DataFrame, found: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with the lines of ``found`` (see ``boilerplate_lines``) cut out of their texts; null texts stay null."""
-    per_host = found.groupBy("host").agg(F.collect_set("line").alias("__cut"))  # few: each is in many of the host's texts
-    joined = docs.withColumn("__host", _host(host)).join(
-        stored(per_host, "cut-lines").withColumnRenamed("host", "__host"), "__host", "left")
+    lines = docs.select(_host(host), F.xxhash64(text).alias("body"), F.explode(_line_hashes(text)).alias("line"))
+    per_text = lines.join(found, ["host", "line"]).groupBy("host", "body").agg(F.collect_set("line").alias("cut"))
+    joined = docs.withColumns({"__host": _host(host), "__body": F.xxhash64(text)}).join(
+        stored(per_text, "cut-lines").toDF("__host", "__body", "__cut"), ["__host", "__body"], "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(
         "__cut", F.xxhash64(normalised_line(line)))), "\n")
     cleaned = F.when(F.col("__cut").isNull(), F.col(text)).otherwise(left)

@@ -150,6 +150,18 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     assert notice not in line_quality.without_boilerplate(docs.where("doc_id = 1"), found).first()["text"]
 
 
+def test_boilerplate_limit_is_the_same_in_a_large_host(spark):
+    notice = prose(77, 60)
+    shared = [(i, f"{notice}\n{prose(i + 100, 10 if i < 25 else 100)}", "host") for i in range(50)]
+    clean = [(i, f"Good morning.\n{prose(i + 100, 60)}", "host") for i in range(50, 4_000)]
+    docs = spark.createDataFrame(shared + clean, "doc_id bigint, text string, source string")
+    found = line_quality.boilerplate_lines(docs)
+    rejected = line_quality.judge_lines(docs, found).where("not kept").collect()
+    assert sorted(r["doc_id"] for r in rejected) == list(range(25))
+    left = {r["doc_id"]: r["text"] for r in line_quality.without_boilerplate(docs, found).collect()}
+    assert left == {i: text.split("\n")[1] for i, text, _ in shared + clean}
+
+
 def test_toxicity_finds_held_out_texts(spark):
     # Made up: harmless words stand for the insults of a language.
     rng = np.random.default_rng(2)
