@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from loadgate.llm.words import batches, map_batches
 
-CANDIDATE = regex.compile(r"(?<![\p{L}\p{N}_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+(?![\p{L}\p{N}])")
+# An equals sign belongs to a candidate only as padding at its end: in NAME=value it ends the name.
+CANDIDATE = regex.compile(r"(?<![\p{L}\p{N}_+/-])(?=[A-Za-z_+/-]*+[0-9])"
+                          r"(?:[A-Za-z0-9_+/-]|=(?![A-Za-z0-9_+/-])){16,}+(?![\p{L}\p{N}])")
 CLUES = ("token", "secret", "password", "passwd", "key", "auth", "credential", "bearer")
 HARMLESS = ("sha", "commit", "hash", "md5", "checksum", "uuid", "id", "example", "license", "isbn")
 PATH_HINTS = ("test", "example", "sample", "doc", "mock", "fixture", "env", "config", "conf", "secret")

@@ -219,6 +219,20 @@ def test_secrets_are_told_from_false_alarms(spark):
     assert {r["doc_id"] for r in found.collect()} == {i for i in range(80, 120) if i % 2}
 
 
+def test_secrets_assigned_without_quotes(spark):
+    # Made up: random strings that open nothing.
+    rng = np.random.default_rng(6)
+    forms = ("API_TOKEN={}\n", "https://shop.example/cart?token={}&page=2", "export DB2_PASSWORD={}==\n", "commit {} ", "build/{} ")
+    values = ["".join(rng.choice(list("0123456789abcdef"), 40)) for _ in range(200)]
+    rows = [(i, f"{prose(i, 5)} {forms[i % 5].format(value)}{prose(i, 3)}") for i, value in enumerate(values)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labelled = secret_scan.candidates(docs.where("doc_id < 120")).selectExpr(
+        "*", "before rlike '(?i)(token|password)=$' as is_secret")
+    found = secret_scan.scan(docs.where("doc_id >= 120"), secret_scan.fit(labelled)).collect()
+    expected = {(i, values[i] + ("==" if i % 5 == 2 else "")) for i in range(120, 200) if i % 5 < 3}
+    assert {(r["doc_id"], r["value"]) for r in found} == expected
+
+
 def test_empty_tables(docs, ranks, spark):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
