@@ -4,7 +4,8 @@ The template is a black box: a function from turns to a string. Successive prefi
 of a conversation are rendered and each output is compared with the one before.
 What was added is the new turn's span; if the earlier output changed, the template
 rewrites history and the conversation is marked. To find a turn's text inside its
-span, the prefix is rendered once more with a probe in place of the text.
+span, the prefix is rendered once more with a probe in place of the text; after a
+rewrite, the texts are located anew in the whole conversation.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ CONTROL = ("<|turn|>", "<|text|>", "<|end|>", "<s>", "</s>", "[INST]", "[/INST]"
            "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 _BREAKS = regex.compile(r"(?=\\)|" + "|".join(f"(?<={regex.escape(c[0])})(?={regex.escape(c[1:])})" for c in CONTROL))
 _TURN = regex.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", regex.DOTALL)
-PROBE = "\ue000"
+FIRST_PROBE = 0xE000  # characters for private use start here
 
 FORMATTED = pa.schema([
     ("conv_id", pa.int64()), ("text", pa.string()), ("turn_ends", pa.list_(pa.int64())),
@@ -70,28 +71,41 @@ class Rendered:
 def render(turns: list[Turn], template: Template, trained_role: str = "assistant") -> Rendered:
     """Render growing prefixes of ``turns`` and locate every turn and every text of ``trained_role``.
 
-    When a turn changes what stood before it, spans beyond the first change are
-    dropped: they no longer point at what they named.
+    When a turn changes what stood before it, turn ends beyond the first change are
+    dropped: they no longer point at what they named. Trained texts are then located
+    in the final output; those that the template left out of it have no span.
     """
     out = Rendered()
-    for k, (role, text) in enumerate(turns):
+    spans: dict[int, tuple[int, int]] = {}
+    for k, (role, _) in enumerate(turns):
         now = template(turns[:k + 1])
         if not now.startswith(out.text):
             same = _common(out.text, now)
             out.rewritten.append(k)
             out.turn_ends = [end for end in out.turn_ends if end <= same]
-            out.loss_spans = [span for span in out.loss_spans if span[1] <= same]
-        elif role == trained_role:
-            probed = template([*turns[:k], (role, PROBE)])
-            start = probed.find(PROBE, len(out.text))
-            end = len(now) - (len(probed) - start - len(PROBE))
-            if start >= 0 and now[:start] == probed[:start] and now[end:] == probed[start + len(PROBE):]:
-                out.loss_spans.append((start, end))
+            spans = {at: span for at, span in spans.items() if span[1] <= same}
+        elif role == trained_role and (span := _locate(turns[:k + 1], k, template, now)):
+            spans[k] = span
         out.text = now
         out.turn_ends.append(len(now))
+    if out.rewritten:
+        for k, (role, _) in enumerate(turns):
+            if role == trained_role and (span := _locate(turns, k, template, out.text)):
+                spans[k] = span
+    out.loss_spans = [spans[k] for k in sorted(spans)]
     return out
 
 
+def _locate(turns: list[Turn], k: int, template: Template, rendered: str) -> tuple[int, int] | None:
+    """Where the text of turn ``k`` lies in ``rendered``, the output for ``turns``; None if it is not there."""
+    probe = next(c for c in map(chr, itertools.count(FIRST_PROBE)) if c not in rendered)
+    probed = template([*turns[:k], (turns[k][0], probe), *turns[k + 1:]])
+    start = probed.find(probe)
+    end = len(rendered) - (len(probed) - start - len(probe))
+    same = 0 <= start <= end and rendered[:start] == probed[:start] and rendered[end:] == probed[start + len(probe):]
+    return (start, end) if same else None
+
+
 def _common(a: str, b: str) -> int:
     """Length of the common beginning of two strings."""
     low, high = 0, min(len(a), len(b))

@@ -121,6 +121,17 @@ def test_a_template_that_rewrites_history_is_noticed():
     assert chat.render([("user", "one"), ("assistant", "two"), ("user", "three")], forgetful).rewritten == [1, 2]
 
 
+def test_trained_texts_are_found_after_a_rewrite():
+    # Made up: a template with one end mark for the whole conversation, so that every turn moves it.
+    def closed_once(turns):
+        return "".join(f"[{role}]{text}" for role, text in turns) + "<end>"
+    turns = [("user", "one \ue000"), ("assistant", "two"), ("user", "two"), ("assistant", ""), ("assistant", "four")]
+    found = chat.render(turns, closed_once)
+    assert found.rewritten == [1, 2, 3, 4]
+    assert [found.text[a:b] for a, b in found.loss_spans] == ["two", "", "four"]
+    assert found.text[:found.loss_spans[0][0]] == "[user]one \ue000[assistant]"
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8))
