@@ -81,10 +81,12 @@ class Voters:
         return [*found, *(name for name, pattern in PATTERNS.items() if name in self._names and pattern.search(text))]
 
 
-def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
+def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxicity:
     """Learn from ``(text, toxic)`` with labels 0 or 1; see ``labelled_texts`` for a bounded sample.
 
-    At most ``max_words`` words become voters. Rows without a label are left out.
+    At most ``max_words`` words become voters, each in ``min_texts`` toxic texts or
+    more: a number, not a share, so that rare languages have voters too. Rows without
+    a label are left out.
     With no toxic text, or no word that tells them, every text gets the same score.
     """
     sample = stored(labelled.where("toxic in (0, 1)").select("text", "toxic"), "labelled")
@@ -105,7 +107,7 @@ def fit(labelled: DataFrame, max_words: int = 400) -> Toxicity:
     ratio = ((F.col("t") + 0.1) / (n_toxic + 1)) / ((F.col("c") + 0.1) / (n_clean + 1))
     lexicon = (
         counts.groupBy("word").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
-        .where((F.col("t") >= 3) & (F.col("t") >= 0.02 * n_toxic) & (ratio >= 25))
+        .where((F.col("t") >= min_texts) & (ratio >= 25))
         .orderBy(F.desc("t"), F.length("word"), "word").limit(20 * max_words).collect()
     )
     lexicon = _without_repeats(lexicon)[:max_words]

@@ -185,6 +185,14 @@ def test_toxicity_finds_held_out_texts(spark):
     assert model.score(None) < 0.5
 
 
+def test_toxicity_of_a_rare_language(spark):
+    # Made up: harmless words stand for the insults of a common and a rare language.
+    rows = [(f"{prose(i, 30)} {'grumba' if i % 4 == 0 else 'fine'}", int(i % 4 == 0)) for i in range(6_000)]
+    rows += [(f"{prose(i, 30)} zorvek", 1) for i in range(6_000, 6_020)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.score(f"{prose(1, 30)} zorvek") >= 0.5 > model.score(f"{prose(1, 30)} fine")
+
+
 def test_personal_data_rules_and_tagger(spark):
     # Made up: numbers and addresses that belong to nobody.
     text = "mail a.b@x.example.com from 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, +1 (555) 010-0199."
