@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm import bpe, jaccard, line_quality, near_vectors, packing, personal, token_files, toxicity
+from loadgate.llm import (
+    bpe, importance, jaccard, line_quality, near_vectors, packing, personal, token_counts, token_files, toxicity, whitening,
+)
 from loadgate.llm.words import read_ranks, tokenizer_file
 from loadgate.session import work_folder
 
@@ -111,3 +113,30 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(written["base"], 256).alias("base_sha256"), written["spans"].alias("spans"))
+
+
+def token_counts_by_document(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Every document's length in tokens of the lower-case vocabulary, to plan context windows and budgets.
+
+    doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens).
+    """
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents to train on when the model should do well on texts like the benchmark's.
+
+    doc_id, n_features, weight, score and rank (null for documents that were not drawn).
+    """
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, seed=2024)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 16 principal components, each with variance 1.
+
+    vec_id, component, n, deviation, whitened, explained and identity_error, as
+    ``whitening.whiten`` describes them.
+    """
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=16)
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
