@@ -21,16 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadgate.llm.words import ID_TYPE, SPLIT, batches, map_batches, pack_strings, unpack_strings
+from loadgate.llm.words import (
+    ID_TYPE, WordFinder, batches, map_batches, pack_numbers, pack_strings, unpack_numbers, unpack_strings,
+)
 from loadgate.session import work_folder
 
 POSITIONS = -1
+KNOWN_WORDS = 500_000
 BLOCKS = pa.schema([("block", pa.string()), ("word_group", pa.int32()), ("numbers", pa.binary()), ("payload", pa.binary())])
 BLOCKS_DDL = "block string, word_group int, numbers binary, payload binary"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
@@ -71,7 +72,7 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 24_000_000,
+def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 8_000_000,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, ids)`` of every document; ids are little-endian unsigned 32-bit integers.
 
@@ -82,9 +83,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 24_000_0
     spark = docs.sparkSession
     groups = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shared = spark.sparkContext.broadcast(ranks)
+    finder = spark.sparkContext.broadcast(WordFinder())
 
     def split(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = regex.compile(SPLIT).findall
+        words_of = finder.value
         block = _Block(groups)
         for batch in rows:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -105,6 +107,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 24_000_0
                         known[word] = np.array(encode_word(word, shared.value), ID_TYPE).tobytes()
                 packed = pack_strings([known[w] for w in words])
                 yield from batches([(row["block"], row["word_group"], row["numbers"], packed)], BLOCKS)
+                if len(known) > KNOWN_WORDS:  # bounds the task's memory; a word seen later is encoded again
+                    known.clear()
 
     staged = work_folder(spark, "words")
     docs.select(id_column, text_column).transform(map_batches, split, BLOCKS_DDL).write.parquet(staged)
@@ -162,9 +166,11 @@ class _Block:
         if not self._docs:
             return
         name = uuid.uuid4().hex
-        lengths = np.array([len(p) for p in self._positions], "<u4")
+        positions = np.concatenate(self._positions)
+        place = np.zeros(len(self._number), np.int64)  # words numbered anew by frequency: small numbers pack best
+        place[np.argsort(-np.bincount(positions, minlength=len(place)), kind="stable")] = np.arange(len(place))
         yield name, POSITIONS, pack_strings([str(d).encode() for d in self._docs]), pack_strings(
-            [lengths.tobytes(), np.concatenate(self._positions).tobytes()])
+            [pack_numbers([len(p) for p in self._positions]), pack_numbers(place[positions])])
         grouped: dict[int, list[bytes]] = {}
         numbers: dict[int, list[int]] = {}
         for word, number in self._number.items():
@@ -173,20 +179,20 @@ class _Block:
             grouped.setdefault(group, []).append(raw)
             numbers.setdefault(group, []).append(number)
         for group, words in grouped.items():
-            yield name, group, zstandard.compress(np.array(numbers[group], "<u4").tobytes(), 1), pack_strings(words)
+            yield name, group, pack_numbers(place[numbers[group]]), pack_strings(words)
 
 
 def _reassemble(block: pa.Table) -> pa.Table:
     """The ids of a block's documents, in order of position."""
     ids: dict[int, bytes] = {}
     docs: list[int | None] = []
-    lengths = positions = np.zeros(0, "<u4")
+    lengths = positions = np.zeros(0, np.int64)
     for row in block.to_pylist():
         if row["word_group"] == POSITIONS:
             docs = [None if d == b"None" else int(d) for d in unpack_strings(row["numbers"])]
-            lengths, positions = (np.frombuffer(x, "<u4") for x in unpack_strings(row["payload"]))
+            lengths, positions = map(unpack_numbers, unpack_strings(row["payload"]))
         else:
-            ids.update(zip(np.frombuffer(zstandard.decompress(row["numbers"]), "<u4").tolist(), unpack_strings(row["payload"])))
+            ids.update(zip(unpack_numbers(row["numbers"]).tolist(), unpack_strings(row["payload"])))
     ends = np.cumsum(lengths, dtype=np.int64).tolist()
     texts = [b"".join(map(ids.__getitem__, positions[a:b].tolist())) for a, b in zip([0, *ends], ends)]
     return pa.table([pa.array(docs, pa.int64()), pa.array(texts, pa.binary())], schema=ENCODED)

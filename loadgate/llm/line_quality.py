@@ -94,14 +94,7 @@ def judge_lines(docs: DataFrame, found: DataFrame, host: str = "source", text: s
     columns of ``docs`` are returned except those with the names of the measures,
     which are replaced.
     """
-    lines = docs.select(
-        _host(host), F.xxhash64(text).alias("body"),
-        F.posexplode(F.arrays_zip(_line_hashes(text).alias("line"), _line_sizes(text).alias("words"))).alias("at", "x"),
-    ).select("host", "body", "at", F.col("x.line").alias("line"), F.col("x.words").alias("words"))
-    removed = (
-        lines.join(found, ["host", "line"]).dropDuplicates(["host", "body", "at"])
-        .groupBy("host", "body").agg(F.sum("words").cast("bigint").alias("removed_words"))
-    )
+    removed = shared_parts(docs, found, host, text).select("host", "body", "removed_words")
     own = [c for c in docs.columns if c not in ("removed_words", "kept")]
     measured = base_measures(docs.select(own), text).withColumns({"__host": _host(host), "__body": F.xxhash64(text)})
     judged = measured.join(
@@ -111,16 +104,46 @@ def judge_lines(docs: DataFrame, found: DataFrame, host: str = "source", text: s
     return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("__host", "__body")
 
 
-def without_boilerplate(docs: DataFrame, found: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with the lines of ``found`` (see ``boilerplate_lines``) cut out of their texts; null texts stay null."""
-    lines = docs.select(_host(host), F.xxhash64(text).alias("body"), F.explode(_line_hashes(text)).alias("line"))
-    per_text = lines.join(found, ["host", "line"]).groupBy("host", "body").agg(F.collect_set("line").alias("cut"))
-    joined = docs.withColumns({"__host": _host(host), "__body": F.xxhash64(text)}).join(
-        stored(per_text, "cut-lines").toDF("__host", "__body", "__cut"), ["__host", "__body"], "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(
-        "__cut", F.xxhash64(normalised_line(line)))), "\n")
-    cleaned = F.when(F.col("__cut").isNull(), F.col(text)).otherwise(left)
-    return joined.withColumn(text, cleaned).select(docs.columns)
+def shared_parts(docs: DataFrame, found: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """The lines of ``found`` in every text that holds some, one row per host and distinct text.
+
+    host, body (xxhash64 of the text), removed_words (words in those lines),
+    text_words (all its words) and cut (hashes of those lines).
+    """
+    sizes = _line_sizes(text)
+    lines = docs.select(
+        _host(host), F.xxhash64(text).alias("body"), F.aggregate(sizes, F.lit(0), lambda s, n: s + n).alias("text_words"),
+        F.posexplode(F.arrays_zip(_line_hashes(text).alias("line"), sizes.alias("words"))).alias("at", "x"),
+    ).select("host", "body", "text_words", "at", F.col("x.line").alias("line"), F.col("x.words").alias("words"))
+    return lines.join(found, ["host", "line"]).dropDuplicates(["host", "body", "at"]).groupBy("host", "body").agg(
+        F.sum("words").cast("bigint").alias("removed_words"), F.first("text_words").alias("text_words"),
+        F.collect_set("line").alias("cut"))
+
+
+def without_boilerplate(docs: DataFrame, parts: DataFrame, host: str = "source", text: str = "text",
+                        max_removed_percent: float = 50.0, judge: bool = True) -> DataFrame:
+    """``docs`` with the lines of ``parts`` (see ``shared_parts``) cut out of their texts.
+
+    With ``judge``, documents that fail the base rules or are depleted are left out,
+    as ``judge_lines`` finds them. Texts are joined once. Null texts stay null; all
+    columns come out as they were, whatever their names.
+    """
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"),
+                        _host(host), F.xxhash64(text).alias("body"))
+    if judge:
+        whole = base_measures(whole).where("not base_failed").select("row", "text", "host", "body")
+    joined = whole.join(parts, ["host", "body"], "left")
+    if judge:
+        joined = joined.where(F.coalesce(~is_depleted(max_removed_percent), F.lit(True)))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
+        "cut", F.xxhash64(normalised_line(line)))), "\n")
+    cleaned = F.when(F.col("cut").isNull(), F.col("text")).otherwise(left)
+    return joined.select(F.col("row").withField(text, cleaned).alias("row")).select("row.*")
+
+
+def is_depleted(max_removed_percent: float = 50.0) -> Column:
+    """True for rows of ``shared_parts`` whose text loses more than that share of its words."""
+    return 100 * F.col("removed_words") > max_removed_percent * F.col("text_words")
 
 
 def _host(column: str) -> Column:

@@ -17,19 +17,17 @@ import functools
 import itertools
 import uuid
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadgate.llm.words import batches, map_batches, pack_strings, unpack_strings
+from loadgate.llm.words import batches, map_batches, pack_numbers, pack_strings, unpack_numbers, unpack_strings
 from loadgate.session import work_folder
 
 FREQUENCIES = -1
@@ -39,7 +37,7 @@ COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens"
 KNOWN_WORDS = 500_000
 
 
-def count_tokens(docs: DataFrame, tokenizer: str | Path, block_chars: int = 4_000_000,
+def count_tokens(docs: DataFrame, tokenizer: str | Path, block_chars: int = 8_000_000,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` of every document: its UTF-8 length and its number of tokens.
 
@@ -57,16 +55,14 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, block_chars: int = 4_00
     shared = spark.sparkContext.broadcast(definition)
 
     def split(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = WordSplitter(shared.value)
-        block = _Block(groups)
+        splitter = WordSplitter(shared.value)
+        block = _Block(groups, splitter)
         for batch in rows:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                block.add(doc, len(text.encode()), *words_of(text))
-                block.chars += len(text)
+                block.add(doc, text.as_py() or "")
                 if block.chars >= block_chars:
                     yield from batches(block.rows(), BLOCKS, 16)
-                    block = _Block(groups)
+                    block = _Block(groups, splitter)
         yield from batches(block.rows(), BLOCKS, 16)
 
     def count_pieces(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +74,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, block_chars: int = 4_00
                 for word in words:
                     if word not in known:
                         known[word] = len(cut(word.decode()))
-                pieces = _pack_numbers([known[w] for w in words])
+                pieces = pack_numbers([known[w] for w in words])
                 yield from batches([(row["block"], row["word_group"], None, pieces)], BLOCKS)
                 if len(known) > KNOWN_WORDS:  # bounds the task's memory; a word seen later is counted again
                     known.clear()
@@ -100,7 +96,7 @@ def _load(definition: str) -> Tokenizer:
 
 
 class WordSplitter:
-    """Texts to the words that a tokenizer cuts into pieces separately, and the number of its special tokens."""
+    """Texts to parts that a tokenizer treats separately, and such parts to the words that it cuts into pieces."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = _load(definition)
@@ -112,29 +108,57 @@ class WordSplitter:
         self._special = regex.compile("|".join(map(regex.escape, names))) if names else None
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._drops_blanks = not self.words(" \n ")
 
-    def __call__(self, text: str) -> tuple[int, Counter[str]]:
-        parts = self._special.split(text) if self._special else [text]
-        words = (word for part in parts for word, _ in self._split(self._normalise(part)))
-        return len(parts) - 1, Counter(words)
+    def parts(self, text: str) -> tuple[int, list[str]]:
+        """The number of special tokens in ``text``, and the parts between them.
+
+        A tokenizer that drops white space never joins what stands on both sides of it,
+        so parts end at blanks and line ends too: most of them then occur many times.
+        """
+        between = self._special.split(text) if self._special else [text]
+        if not self._drops_blanks:
+            return len(between) - 1, between
+        return len(between) - 1, " ".join(between).replace("\n", " ").split(" ")
+
+    def words(self, part: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalise(part))]
+
+
+class _WordNumbers(dict):
+    """The numbers of a part's words; each part is split once, and each word numbered when it first occurs."""
+
+    def __init__(self, splitter: WordSplitter) -> None:
+        super().__init__()
+        self._words_of = splitter.words
+        self.number: dict[str, int] = {}
+
+    def __missing__(self, part: str) -> list[int]:
+        number = self.number
+        found = self[part] = [number.setdefault(word, len(number)) for word in self._words_of(part)]
+        return found
 
 
 class _Block:
     """Documents of one block: how often each holds which word, and the distinct words."""
 
-    def __init__(self, groups: int) -> None:
+    def __init__(self, groups: int, splitter: WordSplitter) -> None:
         self._groups = groups
-        self._number: dict[str, int] = {}
+        self._parts_of = splitter.parts
+        self._numbers_of = _WordNumbers(splitter)
         self._docs: list[tuple[int | None, int, int, int]] = []
         self._numbers: list[np.ndarray] = []
         self._counts: list[np.ndarray] = []
         self.chars = 0
 
-    def add(self, doc: int | None, n_bytes: int, n_special: int, words: Counter[str]) -> None:
-        number = self._number
-        self._docs.append((doc, n_bytes, n_special, len(words)))
-        self._numbers.append(np.fromiter((number.setdefault(w, len(number)) for w in words), "<u4", len(words)))
-        self._counts.append(np.fromiter(words.values(), "<u4", len(words)))
+    def add(self, doc: int | None, text: str) -> None:
+        n_special, parts = self._parts_of(text)
+        words = list(itertools.chain.from_iterable(map(self._numbers_of.__getitem__, parts)))
+        numbers, counts = np.unique(np.array(words, "<u4"), return_counts=True)
+        self._docs.append((doc, len(text.encode()), n_special, len(numbers)))
+        self._numbers.append(numbers)
+        self._counts.append(counts)
+        self.chars += len(text)
 
     def rows(self) -> Iterator[tuple]:
         """One row with the frequencies, one for each group of words.
@@ -145,13 +169,13 @@ class _Block:
         if not self._docs:
             return
         name = uuid.uuid4().hex
-        words = sorted((zlib.crc32(raw) % self._groups, raw, n) for raw, n in ((w.encode(), n) for w, n in self._number.items()))
+        words = sorted((zlib.crc32(raw) % self._groups, raw, n) for raw, n in ((w.encode(), n) for w, n in self._numbers_of.number.items()))
         place = np.zeros(len(words), "<u4")
         place[[n for _, _, n in words]] = np.arange(len(words))
         docs, *measures = zip(*self._docs)
         yield name, FREQUENCIES, docs, pack_strings([
-            *map(_pack_numbers, measures), _pack_numbers(place[np.concatenate(self._numbers)]),
-            _pack_numbers(np.concatenate(self._counts)),
+            *map(pack_numbers, measures), pack_numbers(place[np.concatenate(self._numbers)]),
+            pack_numbers(np.concatenate(self._counts)),
         ])
         for group, members in itertools.groupby(words, lambda w: w[0]):
             yield name, group, None, pack_strings([raw for _, raw, _ in members])
@@ -161,20 +185,9 @@ def _sum_up(block: pa.Table) -> pa.Table:
     """Bytes and tokens of a block's documents."""
     rows = sorted(block.to_pylist(), key=lambda row: row["word_group"])
     head, groups = rows[0], rows[1:]
-    n_bytes, n_special, n_words, numbers, counts = map(_unpack_numbers, unpack_strings(head["payload"]))
-    pieces = np.concatenate([np.zeros(0, np.int64), *(_unpack_numbers(g["payload"]) for g in groups)])
+    n_bytes, n_special, n_words, numbers, counts = map(unpack_numbers, unpack_strings(head["payload"]))
+    pieces = np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(g["payload"]) for g in groups)])
     before = np.concatenate([[0], np.cumsum(pieces[numbers] * counts)])
     ends = np.cumsum(n_words)
     n_tokens = before[ends] - before[ends - n_words] + n_special
     return pa.table([pa.array(head["docs"], pa.int64()), pa.array(n_bytes), pa.array(n_tokens)], schema=COUNTS)
-
-
-def _pack_numbers(values: np.ndarray | list[int] | tuple[int, ...]) -> bytes:
-    """Numbers below 2^32, compressed byte by byte of equal weight."""
-    raw = np.asarray(values, "<u4").view("u1").reshape(-1, 4)
-    return zstandard.compress(np.ascontiguousarray(raw.T).tobytes(), 1)
-
-
-def _unpack_numbers(packed: bytes) -> np.ndarray:
-    raw = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
-    return np.ascontiguousarray(raw.T).view("<u4").ravel().astype(np.int64)

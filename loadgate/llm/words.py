@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
@@ -70,12 +71,60 @@ def unpack_strings(packed: bytes) -> list[bytes]:
     return [raw[a:b] for a, b in zip([4 * (n + 1), *ends], ends)]
 
 
+def pack_numbers(values: np.ndarray | Sequence[int]) -> bytes:
+    """Numbers below 2^32, compressed byte by byte of equal weight."""
+    raw = np.asarray(values, "<u4").view("u1").reshape(-1, 4)
+    return zstandard.compress(np.ascontiguousarray(raw.T).tobytes(), 1)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack_numbers`` packed, as signed 64-bit integers."""
+    raw = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
+    return np.ascontiguousarray(raw.T).view("<u4").ravel().astype(np.int64)
+
+
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Token bytes and ranks of a ``.tiktoken`` file."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class WordFinder:
+    """All matches of ``SPLIT`` in a text, with letters and digits as the encoding library knows them.
+
+    Python's ``regex`` knows letters of later Unicode versions. Texts that hold a
+    character on which the two differ are matched with the library's characters
+    spelt out. Make it once and send it to the tasks: it asks the library about
+    every character.
+    """
+
+    def __init__(self) -> None:
+        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+        exact, differing = SPLIT, set()
+        for kind in (r"\p{L}", r"\p{N}"):
+            own = tiktoken.Encoding("characters", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+            known = bytes(own.encode_ordinary(every)).decode()
+            exact = exact.replace(f" ?{kind}+", f" ?[{_ranges(known)}]+").replace(kind, _ranges(known))
+            differing |= set(known) ^ set(regex.findall(kind, every))
+        self._plain, self._exact = regex.compile(SPLIT), regex.compile(exact)
+        self._differs = regex.compile(f"[{_ranges(sorted(differing))}]") if differing else None
+
+    def __call__(self, text: str) -> list[str]:
+        exact = self._differs is not None and self._differs.search(text)
+        return (self._exact if exact else self._plain).findall(text)
+
+
+def _ranges(characters: Iterable[str]) -> str:
+    """Ascending characters as ranges of a regular expression's set, without its brackets."""
+    runs: list[list[int]] = []
+    for code in map(ord, characters):
+        if runs and runs[-1][1] == code - 1:
+            runs[-1][1] = code
+        else:
+            runs.append([code, code])
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in runs)
+
+
 class TextEncoder:
     """Texts to the ids of a byte-level vocabulary; strings of special tokens are ordinary text."""
 

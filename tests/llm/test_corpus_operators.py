@@ -45,6 +45,16 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs, ranks):
     assert sorted((r["decoded"].decode(), np.frombuffer(r["ids"], "<u4").tolist()) for r in rows) == expected
 
 
+def test_letters_new_in_unicode_are_encoded_as_the_library_does(spark, ranks):
+    """Made up: letters and digits of recent Unicode versions between plain ones."""
+    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    new = [chr(c) for c in (*range(0x1C80, 0x1C90), *range(0xA7C0, 0xA7E0), *range(0x16D40, 0x16D80), *range(0x105C0, 0x105F4))]
+    texts = ["".join(row) for row in np.random.default_rng(3).choice([*new, "a", " ", "1", "!"], (300, 8))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in bpe.encode(table, ranks).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(texts[row["doc_id"]])
+
+
 def test_packing_places_every_token_once(docs, ranks):
     pieces = packing.pack_documents(docs, ranks, capacity=64, lot_tokens=500).collect()
     by_sequence = itertools.groupby(sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])), lambda p: p["sequence_id"])
@@ -158,7 +168,9 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     verdict = {r["doc_id"]: r for r in line_quality.judge_lines(docs, found).collect()}
     assert [i for i, r in verdict.items() if not r["kept"] and not r["base_failed"]] == [0]
     assert verdict[50]["base_failed"] and verdict[51]["n_words"] == 0
-    assert notice not in line_quality.without_boilerplate(docs.where("doc_id = 1"), found).first()["text"]
+    parts = line_quality.shared_parts(docs, found)
+    assert notice not in line_quality.without_boilerplate(docs.where("doc_id = 1"), parts).first()["text"]
+    assert {r["doc_id"] for r in line_quality.without_boilerplate(docs, parts).collect()} == {i for i, r in verdict.items() if r["kept"]}
 
 
 def test_boilerplate_limit_is_the_same_in_a_large_host(spark):
@@ -169,7 +181,8 @@ def test_boilerplate_limit_is_the_same_in_a_large_host(spark):
     found = line_quality.boilerplate_lines(docs)
     rejected = line_quality.judge_lines(docs, found).where("not kept").collect()
     assert sorted(r["doc_id"] for r in rejected) == list(range(25))
-    left = {r["doc_id"]: r["text"] for r in line_quality.without_boilerplate(docs, found).collect()}
+    parts = line_quality.shared_parts(docs, found)
+    left = {r["doc_id"]: r["text"] for r in line_quality.without_boilerplate(docs, parts, judge=False).collect()}
     assert left == {i: text.split("\n")[1] for i, text, _ in shared + clean}
 
 

@@ -46,6 +46,13 @@ def test_token_counts_equal_the_library(docs):
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_token_counts_of_a_tokenizer_that_keeps_white_space(docs):
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(str(path))
+    rows = token_counts.count_tokens(docs, path).collect()
+    assert sorted(r["n_tokens"] for r in rows) == sorted(len(library.encode(t or "", add_special_tokens=False).ids) for _, t in TEXTS)
+
+
 def test_tokenizers_with_other_added_tokens_are_refused():
     definition = tokenizer_file("word_bpe_49k.json").read_text("utf-8").replace('"lstrip": false', '"lstrip": true', 1)
     definition = definition.replace('"lstrip":false', '"lstrip":true', 1)
