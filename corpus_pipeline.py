@@ -22,10 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, without the lines that many texts of their source share."""
-    found = line_quality.boilerplate_lines(docs)
-    kept = line_quality.judge_lines(docs, found).where("kept").select(docs.columns)
-    return _measured(line_quality.without_boilerplate(kept, found))
+    """Documents that pass the quality rules, without the lines that many texts of their source share.
+
+    Near copies share most lines with each other, so a large group of them looks
+    like boilerplate. Of every group that would vanish whole, one text stays as it is.
+    """
+    parts = stored(line_quality.shared_parts(docs, line_quality.boilerplate_lines(docs)), "shared-parts")
+    body = F.xxhash64("text").alias("body")
+    depleted = docs.select("doc_id", "text", body).join(
+        parts.where(line_quality.is_depleted()).select("body").distinct(), "body", "left_semi")
+    groups = jaccard.similar_documents(stored(depleted, "depleted"), percent=80, words=5).groupBy("group").agg(
+        F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("body"), F.count_distinct("text_hash").alias("texts"))
+    spared = groups.where("group is not null and texts > 1").select("body")
+    return _measured(line_quality.without_boilerplate(docs, parts.join(spared, "body", "left_anti")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,6 +54,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, the length of the text, as it is now."""
     return docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
