@@ -9,7 +9,7 @@ from loadgate.llm import (
     bpe, importance, jaccard, line_quality, near_vectors, packing, personal, token_counts, token_files, toxicity, whitening,
 )
 from loadgate.llm.words import read_ranks, tokenizer_file
-from loadgate.session import work_folder
+from loadgate.session import stored, work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,7 +23,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     integers) and decoded_sha256 (of the decoded bytes, equal to the text's).
     """
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
+    encoded = stored(bpe.encode(_table(spark, folder, "documents"), ranks), "encoded")
+    decoded = bpe.decode(encoded, ranks)
     return decoded.select(
         "doc_id", F.floor(F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -107,11 +108,11 @@ class WordFinder:
             exact = exact.replace(f" ?{kind}+", f" ?[{_ranges(known)}]+").replace(kind, _ranges(known))
             differing |= set(known) ^ set(regex.findall(kind, every))
         self._plain, self._exact = regex.compile(SPLIT), regex.compile(exact)
-        self._differs = regex.compile(f"[{_ranges(sorted(differing))}]") if differing else None
+        common = "".join(c for c in sorted(differing) if ord(c) < 0x10000)
+        self._may_differ = re.compile(f"[{_ranges(common)}\U00010000-\U0010ffff]")  # quick: one table look-up a character
 
     def __call__(self, text: str) -> list[str]:
-        exact = self._differs is not None and self._differs.search(text)
-        return (self._exact if exact else self._plain).findall(text)
+        return (self._exact if self._may_differ.search(text) else self._plain).findall(text)
 
 
 def _ranges(characters: Iterable[str]) -> str:
