@@ -35,8 +35,11 @@ def rejection_funnel(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def audit_stages(contract: TableContract) -> list[tuple[str, str, str | None, str | None]]:
-    """(stage, rule, parent_table, outcome label) for every stage a load logs, in order."""
+def audit_stages(contract: TableContract, stored_keys: bool = False) -> list[tuple[str, str, str | None, str | None]]:
+    """(stage, rule, parent_table, outcome label) for every stage a load logs, in order.
+
+    ``stored_keys`` adds the stage of loads that refuse keys stored before.
+    """
     stages: list[tuple[str, str, str | None, str | None]] = [
         ("input", "input", None, None),
         ("type", "type", None, "type"),
@@ -45,13 +48,15 @@ def audit_stages(contract: TableContract) -> list[tuple[str, str, str | None, st
     if contract.primary_key:
         stages += [("null_key", "null_key", None, "null_key"),
                    ("duplicate_key", "duplicate_key", None, "duplicate_key")]
+        if stored_keys:
+            stages.append(("existing_key", "existing_key", None, "existing_key"))
     stages += [("check", c.name, None, f"check:{c.name}") for c in contract.ordered_checks()]
     stages += [("fk", fk.name, fk.parent, f"fk:{fk.name}") for fk in contract.foreign_keys]
     return stages
 
 
 def audit_rows(spark: SparkSession, contract: TableContract, counts: dict[str, int], run_no: int,
-               final_stage: str = "loaded", logged_at: dt.datetime | None = None) -> DataFrame:
+               final_stage: str = "loaded", logged_at: dt.datetime | None = None, stored_keys: bool = False) -> DataFrame:
     """The audit rows of one table load, zero counts included.
 
     ``counts`` maps outcome labels to row counts (a collected funnel: one entry
@@ -61,7 +66,7 @@ def audit_rows(spark: SparkSession, contract: TableContract, counts: dict[str, i
     when = logged_at or dt.datetime.now()
     total = int(sum(counts.values()))
     rows = []
-    for stage, rule, parent, label in audit_stages(contract):
+    for stage, rule, parent, label in audit_stages(contract, stored_keys):
         n = total if label is None else int(counts.get(label, 0))
         rows.append((contract.table, stage, rule, parent, n, int(run_no), when))
     rows.append((contract.table, final_stage, final_stage, None, int(counts.get(ACCEPTED, 0)),

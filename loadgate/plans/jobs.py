@@ -602,14 +602,14 @@ def orders_funnel(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _schema_load(spark: SparkSession, folder: str, run_no: int = RUN_NO,
-                 carry: dict | None = None) -> tuple[Schema, ParquetTargets, loads.SchemaLoad]:
+                 carry: dict | None = None, keep_rows: bool = True) -> tuple[Schema, ParquetTargets, loads.SchemaLoad]:
     schema = _schema(spark, folder)
     targets = ParquetTargets(spark, work_folder(spark, "schema-load"))
-    return schema, targets, loads.load_related_tables(schema, targets, run_no, carry=carry)
+    return schema, targets, loads.load_related_tables(schema, targets, run_no, carry=carry, keep_rows=keep_rows)
 
 
 def load_related_tables(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
-    return _schema_load(spark, folder, run_no)[2].audit
+    return _schema_load(spark, folder, run_no, keep_rows=False)[2].audit
 
 
 def load_related_tables_bytes(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
@@ -631,9 +631,13 @@ def silent_change_report(spark: SparkSession, folder: str, run_no: int = RUN_NO)
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_delimited_exports(spark: SparkSession, exports: str, schema: Schema, run_no: int = RUN_NO) -> DataFrame:
-    """The schema load from the delimited text files in ``exports``; ``schema`` gives dictionary and specs."""
-    read = replace(schema, tables=delimited_tables(spark, exports, schema.specs), _contracts={}, _keys={})
+def load_delimited_exports(spark: SparkSession, exports: str, schema: Schema, run_no: int = RUN_NO,
+                           multiline: bool = False) -> DataFrame:
+    """The schema load from the delimited text files in ``exports``; ``schema`` gives dictionary and specs.
+
+    ``multiline`` says that quoted fields hold line breaks; each file is then one task.
+    """
+    read = schema.reading(delimited_tables(spark, exports, schema.specs, multiline))
     targets = ParquetTargets(spark, work_folder(spark, "delimited-load"))
     return loads.load_related_tables(read, targets, run_no).audit
 
@@ -673,7 +677,7 @@ FROM f GROUP BY t
 
 
 def reconcile_audit(spark: SparkSession, folder: str, run_no: int = RUN_NO) -> DataFrame:
-    schema, targets, run = _schema_load(spark, folder, run_no)
+    schema, targets, run = _schema_load(spark, folder, run_no, keep_rows=False)
     return reports.reconcile_audit(targets, run_no, list(run.results))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ class Schema:
         catalog = Catalog(tables("dict_columns"), tables("dict_constraints"), owner)
         return Schema(spark, tables, catalog, read_specs(tables("load_specs")), **options)
 
+    def reading(self, tables: Callable[[str], DataFrame]) -> "Schema":
+        """The same dictionary, specs and options over other exports."""
+        return replace(self, tables=tables, _contracts={}, _keys={}, _lock=threading.RLock())
+
     # ----------------------------------------------------------------- lookups
     def spec(self, name: str) -> LoadSpec:
         """The enabled spec whose source or target is ``name`` (ignoring case)."""
@@ -98,7 +102,7 @@ class Schema:
     # ----------------------------------------------------------------- validation
     def validated(self, table: str, carry: Sequence[str] = (),
                   parent_keys: Callable[[ForeignKey], DataFrame] | None = None,
-                  distinct_keys: bool | None = None) -> DataFrame:
+                  distinct_keys: bool | None = None, stored_keys: DataFrame | None = None) -> DataFrame:
         """Every source row of ``table`` tagged with its outcome (lazy).
 
         The schema's own key sets are distinct; caller-supplied ``parent_keys``
@@ -111,7 +115,7 @@ class Schema:
         return validate(
             self.source(table), self.contract(table), parent_keys or self.accepted_keys,
             nulls=self.nulls, unknown=self.unknown, unit=self.unit, carry=carry,
-            distinct_keys=distinct_keys,
+            distinct_keys=distinct_keys, stored_keys=stored_keys,
         )
 
     def empty_keys(self, table: str, columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ Each row gets the first outcome that applies, in this order:
 ``length``        text longer than its width, or a number with too many integer digits
 ``null_key``      a NULL in a primary-key column
 ``duplicate_key`` a key on two or more rows, counted among rows that passed type and length
+``existing_key``  a key that an earlier load stored (only when stored keys are given)
 ``check:NAME``    the first failed CHECK, in name order
 ``fk:PARENT.COL`` the first failed foreign key, in spec order
 ``accepted``      everything else
@@ -13,7 +14,7 @@ Each row gets the first outcome that applies, in this order:
 The plan is one projection over the scan, an aggregate of repeated keys joined
 back (both shuffle on the key; a hot key is pre-aggregated map-side and its
 join partition is split by AQE), and one left join per foreign key to the
-parent's distinct accepted keys (broadcast when the key set is proven small).
+parent's distinct accepted keys; Spark picks the join by the size of the key set.
 No Python runs per row.
 """
 
@@ -80,7 +81,8 @@ def mark_duplicate_keys(prepared: DataFrame, key: Sequence[str]) -> DataFrame:
 def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys | None = None, *,
              nulls: str = "reject", unknown: str = "reject", unit: str = "chars",
              carry: Sequence[str] = (),
-             foreign_keys: bool = True, duplicates: bool = True, distinct_keys: bool = False) -> DataFrame:
+             foreign_keys: bool = True, duplicates: bool = True, distinct_keys: bool = False,
+             stored_keys: DataFrame | None = None) -> DataFrame:
     """Tag every source row with its outcome under ``contract``.
 
     ``parent_keys(fk)`` returns the distinct accepted values of the parent's
@@ -91,36 +93,62 @@ def validate(source: DataFrame, contract: TableContract, parent_keys: ParentKeys
     With ``duplicates=False`` keys are not compared across rows (for callers that
     keep key counts themselves, such as a stream). ``distinct_keys=True`` says the
     parent key sets hold each value once, which saves their de-duplication.
+    ``stored_keys`` holds each key that earlier loads stored once; their rows become 'existing_key'.
     """
     prepared = prepare(source, contract, unit, carry)
     if duplicates:
         tagged = mark_duplicate_keys(prepared, contract.primary_key)
     else:
         tagged = prepared.withColumn("_dup", F.lit(None).cast("boolean"))
+    if stored_keys is not None and contract.primary_key:
+        tagged = tagged.join(stored_keys.withColumn("_stored", F.lit(True)), on=list(contract.primary_key), how="left")
+    else:
+        tagged = tagged.withColumn("_stored", F.lit(False))
     tagged, compiled = attach_checks(tagged, contract.ordered_checks(), unknown)
-
-    fks = list(contract.foreign_keys) if foreign_keys else []
-    for i, fk in enumerate(fks):
-        if parent_keys is None:
-            raise ValueError(f"{contract.table}: no parent keys given for {fk.name}")
-        cols = [contract.column(c).name for c in fk.columns]
-        tagged = attach_fk_marker(tagged, parent_keys(fk), cols, f"_fk{i}", distinct_keys)
+    tagged, orphaned = _attach_foreign_keys(tagged, contract, parent_keys, nulls, distinct_keys) if foreign_keys else (tagged, [])
 
     outcome = F.when(F.col("_row_outcome").isNotNull(), F.col("_row_outcome"))
     outcome = outcome.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_key"))
+    outcome = outcome.when(F.coalesce(F.col("_stored"), F.lit(False)), F.lit("existing_key"))
     for c in compiled:
         outcome = outcome.when(~F.col(c.column), F.lit(f"check:{c.name}"))
-    for i, fk in enumerate(fks):
-        failed = F.col(f"_fk{i}").isNull()
-        if nulls == "accept":
-            failed = failed & _all_not_null([contract.column(c).name for c in fk.columns])
-        outcome = outcome.when(failed, F.lit(f"fk:{fk.name}"))
+    for label, failed in orphaned:
+        outcome = outcome.when(failed, F.lit(label))
     outcome = outcome.otherwise(F.lit("accepted"))
 
     keep = contract.names + [carried_name(c) for c in carry]
     return tagged.select(*keep, outcome.alias("outcome"))
 
 
+def _attach_foreign_keys(rows: DataFrame, contract: TableContract, parent_keys: ParentKeys | None, nulls: str,
+                         distinct_keys: bool) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """``rows`` with a marker per foreign key, and each key's outcome with the condition under which it applies."""
+    orphaned = []
+    for i, fk in enumerate(contract.foreign_keys):
+        if parent_keys is None:
+            raise ValueError(f"{contract.table}: no parent keys given for {fk.name}")
+        cols = [contract.column(c).name for c in fk.columns]
+        rows = attach_fk_marker(rows, parent_keys(fk), cols, f"_fk{i}", distinct_keys)
+        failed = F.col(f"_fk{i}").isNull()
+        if nulls == "accept":
+            failed = failed & _all_not_null(cols)
+        orphaned.append((f"fk:{fk.name}", failed))
+    return rows, orphaned
+
+
+def retest_foreign_keys(refused: DataFrame, contract: TableContract, parent_keys: ParentKeys, nulls: str = "reject",
+                        distinct_keys: bool = False) -> DataFrame:
+    """Rows that failed a foreign key, with the outcome they have under the parents' keys of now.
+
+    Foreign keys are tested last, so these rows have passed every other rule.
+    """
+    tagged, orphaned = _attach_foreign_keys(refused.select(*contract.names), contract, parent_keys, nulls, distinct_keys)
+    outcome = F.lit(None).cast("string")
+    for label, failed in reversed(orphaned):
+        outcome = F.when(failed, F.lit(label)).otherwise(outcome)
+    return tagged.select(*contract.names, F.coalesce(outcome, F.lit("accepted")).alias("outcome"))
+
+
 def row_level_outcome(source: DataFrame, contract: TableContract, unknown: str = "reject",
                       unit: str = "chars", carry: Sequence[str] = ()) -> DataFrame:
     """Outcomes that need no other row: type, length, null_key, the CHECKs, else 'passed'.

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made: set[str] = set()  # work folders of this process
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the session names, if any.
@@ -34,7 +36,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a work folder that nothing reads any more. Only folders that this process made are deleted."""
+    if folder not in _made:
+        raise ValueError(f"{folder} is no work folder of this process")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    _made.remove(folder)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -9,8 +9,15 @@ in its own transaction with batched inserts.
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from loadgate.contract import TableContract
+from loadgate.operators.audit import AUDIT_SCHEMA
 
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple:
@@ -114,3 +121,126 @@ class JdbcTargets:
         if schema is not None:
             return self.spark.createDataFrame([], schema)
         return None
+
+
+class MigrationDatabase(JdbcTargets):
+    """A database that holds typed target tables, the migration log and the run registry.
+
+    Every append stores its rows once, however often a stopped load is repeated.
+    Spark first fills a staging table, over many connections. One transaction in the
+    database then copies it to the target and notes the run, so either both are
+    there or neither.
+    """
+
+    REGISTRY = "RUN_REGISTRY"
+    APPENDS = "APPENDED_RUNS"
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict,
+                 partition_columns: dict[str, str] | None = None, num_partitions: int = 8):
+        super().__init__(spark, url, properties, partition_columns, num_partitions)
+        self._columns: dict[str, list[tuple[str, str]]] = {}
+
+    def create(self, contracts: list[TableContract]) -> None:
+        """Create the target tables with the types of their contracts, and the log, the registry and the list of appends.
+
+        Tables that exist are left as they are.
+        """
+        tables = {c.table.upper(): [(col.name, _sql_type(col.spark_type, col.length)) for col in c.columns] for c in contracts}
+        tables[self.LOG] = [(f.name, _sql_type(f.dataType, 200)) for f in AUDIT_SCHEMA]
+        tables[self.REGISTRY] = [("run_id", "VARCHAR(200)"), ("run_no", "BIGINT"), ("started_at", "TIMESTAMP")]
+        tables[self.APPENDS] = [("table_name", "VARCHAR(128)"), ("run_no", "BIGINT")]
+        for table, columns in tables.items():
+            self._columns[table] = columns
+            if not self.exists(table):
+                key = " NOT NULL PRIMARY KEY" if table == self.REGISTRY else ""
+                declared = ", ".join(f"{_quoted(name)} {kind}{key if name == 'run_id' else ''}" for name, kind in columns)
+                with self.transaction() as execute:
+                    execute(f"CREATE TABLE {table} ({declared})")
+
+    def register_run(self, run_id: str) -> int:
+        """The number of run ``run_id``; a new run gets the highest number plus one.
+
+        Registry rows are read and written in one serialisable transaction, so two
+        schedulers never draw the same number.
+        """
+        with self.transaction(alone=True) as execute:
+            known = execute(f'SELECT MIN("run_no") FROM {self.REGISTRY} WHERE "run_id" = ?', run_id)
+            if known is None:
+                known = execute(f'SELECT COALESCE(MAX("run_no"), 0) + 1 FROM {self.REGISTRY}')
+                execute(f"INSERT INTO {self.REGISTRY} VALUES (?, ?, CURRENT_TIMESTAMP)", run_id, known)
+            return known
+
+    def append(self, df: DataFrame, table: str, run_no: int | None = None) -> None:
+        """Append rows to a table that ``create`` made; with ``run_no``, that run's rows are stored only once."""
+        table = table.upper()
+        staging = f"{table}_STAGING"
+        with self._guard:
+            lock = self._locks.setdefault(table, threading.Lock())
+        with lock:
+            df.write.jdbc(self.url, staging, mode="overwrite", properties=dict(self.properties, batchsize="10000"))
+            names = ", ".join(_quoted(name) for name, _ in self._columns[table])
+            values = ", ".join(f"CAST({_quoted(name)} AS {kind})" for name, kind in self._columns[table])
+            with self.transaction() as execute:
+                if run_no is None or not self._noted(execute, table, run_no):
+                    execute(f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}")
+                    if run_no is not None:
+                        execute(f"INSERT INTO {self.APPENDS} VALUES (?, ?)", table, run_no)
+                execute(f"DROP TABLE {staging}")
+
+    def has_run(self, table: str, run_no: int) -> bool:
+        """Did run ``run_no`` append its rows to ``table``?"""
+        with self.transaction() as execute:
+            return self._noted(execute, table.upper(), run_no)
+
+    def _noted(self, execute, table: str, run_no: int) -> bool:
+        return execute(f'SELECT COUNT(*) FROM {self.APPENDS} WHERE "table_name" = ? AND "run_no" = ?', table, run_no) > 0
+
+    @contextmanager
+    def transaction(self, alone: bool = False) -> Iterator:
+        """A function that runs SQL with parameters and returns a query's first value, all in one transaction.
+
+        ``alone`` keeps other transactions from changing what this one has read.
+        """
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        options = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            options.setProperty(name, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, options)
+        try:
+            connection.setAutoCommit(False)
+            if alone:
+                connection.setTransactionIsolation(jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
+            yield lambda sql, *values: _execute(connection, sql, values)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def _execute(connection: JavaObject, sql: str, values: tuple) -> object:
+    statement = connection.prepareStatement(sql)
+    try:
+        for place, value in enumerate(values, 1):
+            statement.setObject(place, value)
+        if not statement.execute():
+            return None
+        rows = statement.getResultSet()
+        return rows.getObject(1) if rows.next() else None
+    finally:
+        statement.close()
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _sql_type(kind: T.DataType, length: int | None = None) -> str:
+    """The standard SQL type of a column; text without a declared width gets 4,000 characters."""
+    if isinstance(kind, T.DecimalType):
+        return f"DECIMAL({kind.precision}, {kind.scale})"
+    names = {T.DateType: "DATE", T.TimestampType: "TIMESTAMP", T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DoubleType: "DOUBLE PRECISION"}
+    return names.get(type(kind)) or f"VARCHAR({length or 4000})"

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,6 +66,17 @@ class ParquetTargets:
         """Did run ``run_no`` append its rows to ``table``?"""
         return is_written(self.spark, f"{self.path(table)}/run-{run_no}-*")
 
+    def read_run(self, table: str, run_no: int) -> DataFrame | None:
+        """The rows that run ``run_no`` appended to ``table``, or None."""
+        if self.has_run(table, run_no):
+            return self.spark.read.parquet(f"{self.path(table)}/run-{run_no}-*")
+        return None
+
+    def read_others(self, table: str, run_no: int) -> DataFrame | None:
+        """The rows that other runs than ``run_no`` stored, or None if the table holds no rows at all."""
+        rows = self.read(table)
+        return None if rows is None else rows.where(~F.col("_metadata.file_path").contains(f"/run-{run_no}-"))
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored rows, an empty DataFrame of ``schema`` when nothing is stored, else None."""
         if self.exists(table):
