@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 # Leading blanks, then day/month/four-digit year, then the end or a blank and anything.
 _DATE_PREFIX = r"(?s)^\s*(\d{1,2}/\d{1,2}/\d{4})(?:\s.*)?$"
 # Leading blanks, day/month/year, blanks, hour:minute:second, trailing blanks.
-_DATE_TIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})\s*$"
+# Any other text matches the second branch, which leaves all parts empty.
+_DATE_TIME = r"(?s)^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})\s*$|^.*$"
 
 
 def legacy_date(c: Column) -> Column:
@@ -30,6 +31,4 @@ def legacy_timestamp(c: Column) -> Column:
 
     The session's time zone plays no part, so no time is moved by a clock change.
     """
-    day, month, year, hour, minute, second = (
-        F.nullif(F.regexp_extract(c, _DATE_TIME, i), F.lit("")).cast("int") for i in range(1, 7))
-    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)")))
+    return F.regexp_replace(c, _DATE_TIME, "$3-$2-$1 $4:$5:$6").try_cast("timestamp_ntz")

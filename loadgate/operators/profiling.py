@@ -199,7 +199,7 @@ def date_quality(sources: Mapping[str, tuple[DataFrame, TableContract]]) -> Data
 
 def width_report(sources: Mapping[str, tuple[DataFrame, TableContract]]) -> DataFrame:
     """Per target text column with a source column: declared width, longest value after
-    defaults (a blank value without a default counts as NULL), and rows longer than the width."""
+    defaults (blank text without a default counts with its own length), and rows longer than the width."""
     parts = []
     for table, (df, contract) in sources.items():
         matched = _matched(df, contract)
@@ -207,13 +207,9 @@ def width_report(sources: Mapping[str, tuple[DataFrame, TableContract]]) -> Data
         if not cols:
             continue
         filled = fill_defaults(conform_missing_columns(df, contract), contract)
-        def text(name: str) -> Column:
-            v = F.col(name).cast("string")
-            return F.when(~is_blank(v), v)
-
         cells = F.array(*[F.struct(F.lit(c.name).alias("column_name"),
                                    F.lit(c.length).cast("bigint").alias("data_length"),
-                                   text(c.name).alias("value")) for c in cols])
+                                   F.col(c.name).cast("string").alias("value")) for c in cols])
         long = _every_column(filled.select(F.lit(table).alias("table_name"), F.inline(cells)),
                              [(table, c.name, c.length) for c in cols])
         parts.append(long.groupBy("table_name", "column_name", "data_length").agg(

@@ -92,6 +92,32 @@ def _last_version(spark: SparkSession, base: str) -> int:
     return done.agg(F.max(F.regexp_extract("path", r"/v(\d+)/part-[^/]*$", 1).cast("int"))).first()[0] or 0
 
 
+def delivery_diff(old: DataFrame, new: DataFrame, key: str, order: Sequence[Column] = (),
+                  ignored: Sequence[str] = ()) -> DataFrame:
+    """``(key_value, change, changed_columns)`` for every key whose row differs between two deliveries.
+
+    Both deliveries have the same columns. If one repeats a key, the row with the
+    greatest ``order`` counts, then the one with the greatest columns, NULL being the
+    least. ``change`` is 'added', 'removed' or 'changed'; NULLs equal each other,
+    columns in ``ignored`` are not compared, and NULL keys are left out. Both are
+    aggregated together, so every row is shuffled at most once and a key that
+    repeats a million times is reduced before that.
+    """
+    columns = [c for c in old.columns if c not in (key, *ignored)]
+    version = F.struct(F.struct(F.lit(0), *order).alias("order"), F.struct(*columns).alias("row"))
+    kind = old.select(version.alias("version")).schema["version"].dataType
+    nothing = F.lit(None).cast(kind)
+    rows = old.select(key, version.alias("old"), nothing.alias("new")).union(
+        new.select(key, nothing.alias("old"), version.alias("new")))
+    both = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value")).agg(
+        F.max("old").alias("old"), F.max("new").alias("new"))
+    differing = F.filter(F.array(*[
+        F.when(~F.col("old.row")[c].eqNullSafe(F.col("new.row")[c]), F.lit(c)) for c in columns]), lambda name: name.isNotNull())
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "changed")
+    found = both.select("key_value", change.alias("change"), F.when(change == "changed", F.array_join(differing, ",")).alias("changed_columns"))
+    return found.where("change is not null")
+
+
 def late_rows(df: DataFrame, changed_at: str, exported_at: str, batch: str, lag_days: int = 7) -> DataFrame:
     """Per batch: rows, unreadable last-change times, rows changed more than ``lag_days``
     before export, and rows changed after export."""

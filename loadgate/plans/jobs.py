@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.contract import DATE, NUMBER, TEXT, Check, ColumnSpec, ForeignKey, LoadSpec, TableContract
-from loadgate.operators import audit, conform, keys, matching, profiling, rules, versions
+from loadgate.functions.dates import legacy_timestamp
+from loadgate.operators import audit, conform, discovery, keys, matching, profiling, rules, versions
 from loadgate.plans import load as loads
 from loadgate.plans import reports, specs
 from loadgate.plans.schema import TARGET_OWNER, Schema
@@ -939,8 +940,8 @@ TARGET_TEXT_COLUMNS = [
 WIDTH_RECOMMENDATION_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({w} AS BIGINT) AS data_length, "
     f"CAST(max(length(v)) AS INTEGER) AS max_length, CAST(count(*) FILTER (WHERE length(v) > {w}) AS BIGINT) AS n_over "
-    rf"FROM (SELECT CASE WHEN {c} IS NULL OR regexp_matches({c}, '^\s*$') THEN "
-    + ("NULL" if d is None else f"'{d}'") + f" ELSE {c} END AS v FROM {src})"
+    + (f"FROM (SELECT {c} AS v FROM {src})" if d is None else
+       rf"FROM (SELECT CASE WHEN {c} IS NULL OR regexp_matches({c}, '^\s*$') THEN '{d}' ELSE {c} END AS v FROM {src})")
     for t, c, w, d, src in TARGET_TEXT_COLUMNS
 )
 
@@ -1015,9 +1016,53 @@ def fuzzy_person_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.person_clusters(parquet_tables(spark, folder)("src_people"))
 
 
+def _business_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """All exports, issued cards included, without the columns that the export itself added."""
+    read = parquet_tables(spark, folder)
+    return {name: read(name).drop("export_batch", "exported_at") for name in (*SOURCES, "src_card_issues")}
+
+
+def composite_key_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest column sets that identify nine in ten rows of an export, to declare keys in the specs."""
+    return discovery.composite_keys(_business_columns(spark, folder), min_share=0.9)
+
+
+def composite_fk_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Column sets whose values mostly stand together in one row of another export: likely foreign keys."""
+    return discovery.composite_references(_business_columns(spark, folder), min_coverage=0.8, min_rows=100)
+
+
+def functional_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of an export determine another one in 95 of 100 rows: copied data, and rows that contradict it."""
+    return discovery.functional_dependencies(_business_columns(spark, folder), min_share=0.95)
+
+
+def value_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The formats that the values of every text column are written in, and how often."""
+    return discovery.value_formats(_business_columns(spark, folder), min_share=0.001)
+
+
 # ------------------------------------------------------------------ versions
 
 
+def delivery_diff(old: Schema, new: Schema) -> DataFrame:
+    """Keyed rows added, removed or changed between two deliveries of the weekly exports, table by table.
+
+    Members are versions ordered by their last change; of other rows the latest export counts.
+    """
+    parts = []
+    for spec in old.specs:
+        before, after = (schema.source(spec.target_table) for schema in (old, new))
+        if not spec.primary_key or "export_batch" not in before.columns:
+            continue
+        key, = ({c.upper(): c for c in before.columns}[k.upper()] for k in spec.primary_key)
+        changed = [legacy_timestamp(F.col("dt_atualizacao"))] if "dt_atualizacao" in before.columns else []
+        found = versions.delivery_diff(before, after, key, [*changed, F.col("exported_at"), F.col("export_batch")],
+                                       ignored=["export_batch", "exported_at"])
+        parts.append(found.select(F.lit(spec.source_table).alias("table_name"), "*"))
+    return reduce(DataFrame.union, parts)
+
+
 def _member_versions_args() -> dict:
     return {"changed_at": "dt_atualizacao", "exported_at": "exported_at", "batch": "export_batch"}
 

@@ -148,11 +148,11 @@ def test_profiles_report_empty_exports_and_columns_without_values(spark):
     assert sorted(map(tuple, profiling.width_report(sources).collect())) == [("empty", "A", 2, None, 0), ("full", "A", 2, None, 0)]
 
 
-def test_width_report_counts_blanks_as_missing(spark):
+def test_width_report_counts_blanks_with_their_length(spark):
     from loadgate.contract import TEXT, ColumnSpec, TableContract
     from loadgate.operators.profiling import width_report
 
     contract = TableContract("T", (ColumnSpec("A", TEXT, 1, length=2), ColumnSpec("B", TEXT, 2, length=2, default_sql="'Z'")))
     df = spark.createDataFrame([("    ", "   "), ("abc", None), (None, "xyz")], "a string, b string")
     got = {r["column_name"]: (r["max_length"], r["n_over"]) for r in width_report({"T": (df, contract)}).collect()}
-    assert got == {"A": (3, 1), "B": (3, 1)}
+    assert got == {"A": (4, 2), "B": (3, 1)}
