@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from loadgate.contract import DATE, NUMBER, TEXT, Check, ColumnSpec, ForeignKey, LoadSpec, TableContract
 from loadgate.functions.dates import legacy_timestamp
-from loadgate.operators import audit, conform, discovery, keys, matching, profiling, rules, versions
+from loadgate.operators import audit, conform, discovery, keys, matching, people, profiling, rules, versions
 from loadgate.plans import load as loads
 from loadgate.plans import reports, specs
 from loadgate.plans.schema import TARGET_OWNER, Schema
 from loadgate.plans.validate import validate
-from loadgate.session import work_folder
+from loadgate.session import stored, work_folder
 from loadgate.sources import catalog, rejects
 from loadgate.sources.files import delimited_tables
 from loadgate.sources.tables import ParquetTargets, parquet_tables
@@ -1016,6 +1016,53 @@ def fuzzy_person_matching(spark: SparkSession, folder: str) -> DataFrame:
     return matching.person_clusters(parquet_tables(spark, folder)("src_people"))
 
 
+def merge_duplicate_people(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Give people registered under several codes one code, in all tables that name people.
+
+    Writes people, addresses, providers and members anew to ``output`` (a new work
+    folder unless given), where the job finds nothing left to replace, and returns the
+    replaced codes with the number of rows that held them.
+    """
+    read, output = parquet_tables(spark, folder), output or work_folder(spark, "merged-people")
+    replaced = stored(people.replaced_codes(read("src_people")), "replaced-codes")
+    read("src_people").join(replaced, "cd_pessoa", "left_anti").write.parquet(f"{output}/src_people.parquet")
+    holders = {"n_addresses": "src_addresses", "n_providers": "src_providers", "n_members": "src_members"}
+    for name in holders.values():
+        people.with_kept_codes(read(name), replaced).write.parquet(f"{output}/{name}.parquet")
+    return people.rows_per_replaced_code(replaced, {column: read(name) for column, name in holders.items()})
+
+
+MERGE_DUPLICATE_PEOPLE_SQL = r"""
+WITH RECURSIVE held AS (
+  SELECT DISTINCT regexp_replace(nr_cpf_cnpj, '[^0-9]', '', 'g') AS document, cd_pessoa AS code
+  FROM src_people WHERE cd_pessoa IS NOT NULL AND regexp_matches(nr_cpf_cnpj, '[0-9]')),
+links AS (SELECT DISTINCT a.code AS a, b.code AS b FROM held a JOIN held b USING (document) WHERE a.code <> b.code),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+kept AS (SELECT a AS cd_pessoa, min(b) AS cd_pessoa_kept FROM reached GROUP BY a HAVING min(b) < a)
+SELECT cd_pessoa, cd_pessoa_kept,
+  (SELECT count(*) FROM src_addresses t WHERE t.cd_pessoa = k.cd_pessoa) AS n_addresses,
+  (SELECT count(*) FROM src_providers t WHERE t.cd_pessoa = k.cd_pessoa) AS n_providers,
+  (SELECT count(*) FROM src_members t WHERE t.cd_pessoa = k.cd_pessoa) AS n_members
+FROM kept k
+"""
+
+
+def masked_test_copy(spark: SparkSession, folder: str, secret: str = "trial load", output: str | None = None) -> DataFrame:
+    """Copy all exports that name people for a trial load, with the people made unrecognisable.
+
+    Keys, links and lengths stay, so a load accepts and refuses the same rows. Whoever
+    knows ``secret`` can undo the masks of numbers: give your own one and keep it.
+    Writes to ``output`` (a new work folder unless given) and returns the people.
+    """
+    read, output = parquet_tables(spark, folder), output or work_folder(spark, "masked-exports")
+    for name in ("src_people", "src_addresses", "src_providers", "src_contracts", "src_members", "src_card_issues"):
+        copy = people.masked(
+            read(name), secret, numbers=["nr_cpf_cnpj", "cd_carteira", "nr_crm", "nr_cep"],
+            texts=["nm_pessoa", "nm_mae", "ds_email", "ds_logradouro", "nm_contratante"], birthdays=["dt_nascimento"])
+        copy.write.parquet(f"{output}/{name}.parquet")
+    return parquet_tables(spark, output)("src_people")
+
+
 def _business_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All exports, issued cards included, without the columns that the export itself added."""
     read = parquet_tables(spark, folder)
