@@ -1,15 +1,23 @@
 """Masks that keep the shape of a value: digits become digits, letters become letters.
 
-The same secret gives the same mask. All of it runs on Spark's built-in functions.
+The same secret gives the same mask. Each character depends on the whole value, which
+takes Spark's own functions several times as long as these vectorised Python ones.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from hashlib import shake_256
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-_BLOCK = 32  # two-digit hexadecimal numbers in a SHA-256
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "áàâãäéèêëíìîïóòôõöúùûüçñ", "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ")
+_PLACES = {char: (alphabet, place) for alphabet in ALPHABETS for place, char in enumerate(alphabet)}
+_DIGITS = re.compile("[0-9]")
 
 
 def mask_number(c: Column, secret: str) -> Column:
@@ -18,35 +26,13 @@ def mask_number(c: Column, secret: str) -> Column:
     Values with equal digits get equal new digits and values with different ones
     different new digits, however they are punctuated, so links between tables
     survive. No value with a digit stays as it was. NULL stays NULL.
-
-    The digits are cut into two halves. Three rounds scramble one half by a hash of
-    the other, then every digit of one half moves on by the same step, and the
-    rounds are undone. Each step can be reversed, so no two numbers meet; the step in
-    the middle leaves none in place, so neither does the whole.
     """
-    digits = F.regexp_replace(c, "[^0-9]", "")
-    half = F.ceil(F.length(digits) / 2).cast("int")
-    rounds = F.array(*[F.struct(F.lit(key).alias("key"), F.lit(sign).alias("sign"))
-                       for key, sign in ((1, 1), (2, 1), (3, 1), (0, 1), (3, -1), (2, -1), (1, -1))])
-
-    def turn(state: Column, step: Column) -> Column:
-        """Change the second half by the first one, and swap them."""
-        seed = F.concat_ws("|", F.lit(secret), step["key"].cast("string"), F.length(state["b"]).cast("string"), state["a"])
-        fixed = F.lit(1) + _numbers(F.lit(f"{secret}|step"), F.lit(1))[0] % 9
-        moved = F.zip_with(_characters(state["b"]), _numbers(seed, F.length(state["b"])), lambda digit, n: F.pmod(
-            digit.cast("int") + F.when(step["key"] == 0, fixed).otherwise(n) * step["sign"], F.lit(10)).cast("string"))
-        return F.struct(F.array_join(moved, "").alias("a"), state["a"].alias("b"))
-
-    halves = F.struct(F.substring(digits, F.lit(1), half).alias("a"), F.substring(digits, half + 1, F.length(digits)).alias("b"))
-    masked = F.aggregate(rounds, halves, turn, lambda state: F.concat(state["b"], state["a"]))
-    woven = F.aggregate(
-        _characters(c), F.struct(F.lit("").alias("done"), masked.alias("rest")),
-        lambda state, char: F.when(char.rlike("^[0-9]$"), F.struct(
-            F.concat(state["done"], F.substring(state["rest"], 1, 1)).alias("done"),
-            F.substring(state["rest"], F.lit(2), F.length(state["rest"])).alias("rest"),
-        )).otherwise(F.struct(F.concat(state["done"], char).alias("done"), state["rest"].alias("rest"))),
-        lambda state: state["done"])
-    return F.when(c.rlike("[0-9]"), woven).otherwise(c)
+    def mask(value: str) -> str:
+        found = _DIGITS.findall(value)
+        digits = iter(_other_digits(bytes(map(int, found)), secret)) if found else None
+        return _DIGITS.sub(lambda _: str(next(digits)), value)
+
+    return _each_value(mask)(c)
 
 
 def mask_text(c: Column, secret: str) -> Column:
@@ -55,32 +41,39 @@ def mask_text(c: Column, secret: str) -> Column:
     Upper and lower case stay, and accented letters become accented ones. Equal texts get equal
     masks. NULL stays NULL, and so do other characters, so a text keeps its length.
     """
-    def other(char: Column, n: Column) -> Column:
-        def within(alphabet: str) -> Column:
-            at, size = F.instr(F.lit(alphabet), char), len(alphabet)
-            moved = F.when(at > 0, at - 1 + 1 + n % (size - 1)).otherwise(n) % size
-            return F.substring(F.lit(alphabet), moved + 1, F.lit(1))
-
-        return (
-            F.when(char.rlike("^[a-z]$"), within("abcdefghijklmnopqrstuvwxyz"))
-            .when(char.rlike("^[A-Z]$"), within("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-            .when(char.rlike("^[0-9]$"), within("0123456789"))
-            .when(char.rlike(r"^\p{Lu}$"), within(ACCENTED.upper()))
-            .when(char.rlike(r"^\p{L}$"), within(ACCENTED)).otherwise(char)
-        )
-
-    numbers = _numbers(F.concat_ws("|", F.lit(secret), c), F.length(c))
-    return F.when(c == "", c).otherwise(F.array_join(F.zip_with(_characters(c), numbers, other), ""))
-
-
-def _characters(c: Column) -> Column:
-    """The characters of a text, line breaks included."""
-    return F.regexp_extract_all(c, F.lit("(?s)(.)"), F.lit(1))
-
-
-def _numbers(seed: Column, n: Column) -> Column:
-    """``n`` numbers from 0 to 255 that follow from ``seed``."""
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(n / _BLOCK).cast("int")),
-                         lambda block: F.sha2(F.concat_ws("|", block.cast("string"), seed), 256))
-    pairs = F.regexp_extract_all(F.array_join(blocks, ""), F.lit("(..)"), F.lit(1))
-    return F.transform(F.slice(pairs, F.lit(1), n), lambda pair: F.conv(pair, 16, 10).cast("int"))
+    def other(char: str, n: int) -> str:
+        if char not in _PLACES:
+            return ALPHABETS[4 if char.isupper() else 3][n % 24] if char.isalpha() else char
+        alphabet, place = _PLACES[char]
+        return alphabet[(place + 1 + n % (len(alphabet) - 1)) % len(alphabet)]
+
+    return _each_value(lambda value: "".join(map(other, value, _stream(secret, value.encode(), len(value)))))(c)
+
+
+def _each_value(mask: Callable[[str], str]) -> Callable[[Column], Column]:
+    @F.pandas_udf("string")
+    def masked(values: pd.Series) -> pd.Series:
+        return values.map(mask, na_action="ignore")
+
+    return masked
+
+
+def _stream(secret: str, seed: bytes, n: int) -> bytes:
+    """``n`` bytes that follow from the secret and the seed."""
+    return shake_256(secret.encode() + b"|" + seed).digest(n)
+
+
+def _other_digits(digits: bytes, secret: str) -> bytes:
+    """Other digits, as many: a reversible step for each length, so no two numbers meet.
+
+    Three rounds scramble one half of the digits by a hash of the other, then every
+    digit of one half moves on by the same step, and the rounds are undone. The step
+    in the middle leaves no number in place, so neither does the whole.
+    """
+    middle = (len(digits) + 1) // 2
+    changed, other = digits[middle:], digits[:middle]
+    step = 1 + _stream(secret, b"step", 1)[0] % 9
+    for turn, sign in ((1, 1), (2, 1), (3, 1), (0, 1), (3, -1), (2, -1), (1, -1)):
+        moves = _stream(secret, bytes([turn, len(digits) % 256]) + other, len(changed)) if turn else [step] * len(changed)
+        other, changed = bytes((digit + sign * move) % 10 for digit, move in zip(changed, moves)), other
+    return changed + other

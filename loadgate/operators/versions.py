@@ -8,6 +8,7 @@ key) costs one row per task before the shuffle; no window sorts a whole group.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -61,35 +62,64 @@ def merge_batch(current: DataFrame | None, batch_rows: DataFrame, key: Sequence[
 
 
 def upsert_batches(spark: SparkSession, source: DataFrame, folder: str, key: Sequence[str],
-                   changed_at: str, exported_at: str, batch: str) -> DataFrame:
-    """Merge export batches in ascending order into the keyed table kept under ``folder``.
-
-    The table is the last version written there; every merged batch writes the
-    next one. Later calls go on from it, and merging a batch again changes nothing.
+                   changed_at: str, exported_at: str, batch: str, max_deltas: int = 16) -> DataFrame:
+    """Merge export batches in ascending order into the keyed table kept under ``folder``, and return the table.
+
+    A batch is written as a delta: its own latest version of each key, so merging
+    costs the size of the batch, not of the table. Reading takes the latest version over the
+    table and its deltas; beyond ``max_deltas`` they are merged into a new table. Later
+    calls go on from what is stored, and merging a batch again changes nothing. Nothing
+    is deleted; parts before the table that the last delta was written on are no longer read.
     The batch numbers (a handful of weekly extracts) are the only values collected.
     """
     base = folder.rstrip("/")
-    numbers = [r[0] for r in source.select(batch).distinct().orderBy(batch).collect()]
-    last = _last_version(spark, base)
-    current = spark.read.parquet(f"{base}/v{last:06d}") if last else None
-    for last, n in enumerate(numbers, last + 1):
-        merged = merge_batch(current, source.filter(F.col(batch) == F.lit(n)), key, changed_at,
-                             exported_at, batch)
-        path = f"{base}/v{last:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return source.limit(0)
-    return current
-
-
-def _last_version(spark: SparkSession, base: str) -> int:
-    """The highest version under ``base`` whose write was committed; 0 when there is none."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_versions(rows, key, changed_at, exported_at, batch)
+
+    def merged(parts: list[str]) -> DataFrame:
+        rows = spark.read.schema(source.schema).parquet(*[f"{base}/{part}" for part in parts])
+        return rows if len(parts) == 1 else latest(rows)
+
+    written = _written_parts(spark, base)
+    last = _number(written[-1]) if written else 0
+    table, parts = _parts_to_read(written)
+    for number in [r[0] for r in source.select(batch).distinct().orderBy(batch).collect()]:
+        last += 1
+        parts.append(f"v{last:06d}-on-{table:06d}-{uuid.uuid4().hex[:8]}")
+        latest(source.filter(F.col(batch).eqNullSafe(F.lit(number)))).write.parquet(f"{base}/{parts[-1]}")
+        if len(parts) > max_deltas:
+            table = last = last + 1
+            whole = f"v{last:06d}-table-{uuid.uuid4().hex[:8]}"
+            merged(parts).write.parquet(f"{base}/{whole}")
+            parts = [whole]
+    return merged(parts) if parts else source.limit(0)
+
+
+def _written_parts(spark: SparkSession, base: str) -> list[str]:
+    """Names of the tables and deltas under ``base`` that hold files, oldest first."""
     try:
-        done = spark.read.format("binaryFile").load(f"{base}/v*/part-*").select("path")
+        files = spark.read.format("binaryFile").load(f"{base}/v*/part-*").select("path")
     except AnalysisException:
-        return 0
-    return done.agg(F.max(F.regexp_extract("path", r"/v(\d+)/part-[^/]*$", 1).cast("int"))).first()[0] or 0
+        return []
+    names = files.select(F.regexp_extract("path", r"/(v\d{6}-[^/]+)/part-[^/]*$", 1).alias("name"))
+    return [r["name"] for r in names.distinct().orderBy("name").collect()]
+
+
+def _number(part: str) -> int:
+    return int(part[1:7])
+
+
+def _parts_to_read(written: list[str]) -> tuple[int, list[str]]:
+    """The number of the table in use (0: none yet), and the names of that table and all deltas after it.
+
+    Each delta names the table it was written on. A table without such a delta may
+    have been left half written by a stopped job; it is skipped, as all its rows are
+    still in the parts before it.
+    """
+    deltas = [name for name in written if "-on-" in name]
+    table = int(deltas[-1].split("-")[2]) if deltas else 0
+    return table, [name for name in written if _number(name) == table] + [name for name in deltas if _number(name) > table]
 
 
 def delivery_diff(old: DataFrame, new: DataFrame, key: str, order: Sequence[Column] = (),

@@ -26,6 +26,32 @@ def test_merging_goes_on_from_the_last_version(spark, tmp_path):
     assert merge(source.where("batch = 3"), "steps") == merge(source.where("batch = 1"), "steps") == merge(source, "once")
 
 
+def test_a_merge_writes_a_delta_and_now_and_then_a_table(spark, tmp_path):
+    def source(batch, ids):
+        return spark.createDataFrame([(i, f"0{batch}/02/2024 10:00:00", batch) for i in ids], "id int, changed string, batch int").withColumn(
+            "exported", F.expr("timestamp_ntz'2024-03-01 00:00:00'"))
+
+    def merge(rows):
+        table = upsert_batches(spark, rows, str(tmp_path), ["id"], "changed", "exported", "batch", max_deltas=3)
+        return dict(table.select("id", "batch").collect())
+
+    def rows_in(pattern):
+        folder, = tmp_path.glob(pattern)
+        return spark.read.parquet(str(folder)).count()
+
+    want = dict.fromkeys(range(100), 1)
+    assert merge(source(1, range(100))) == want
+    for batch in (2, 3, 4):
+        want |= {batch: batch}
+        assert merge(source(batch, [batch])) == want
+    assert rows_in("v000002-on-000000-*") == 1 and rows_in("v000005-table-*") == 100
+    # A made-up table without rows stands for one that a stopped job left half written.
+    whole, = tmp_path.glob("v000005-table-*")
+    spark.read.parquet(str(whole)).limit(0).write.parquet(f"{tmp_path}/v000006-table-stopped")
+    assert merge(source(5, [5])) == want | {5: 5}
+    assert merge(source(6, [6])) == want | {5: 5, 6: 6}
+
+
 def test_times_do_not_depend_on_the_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # has no 00:30 on that day
