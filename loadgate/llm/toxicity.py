@@ -2,9 +2,9 @@
 
 Many small voters look at a text: one per word or word stem of a lexicon, which is
 gathered from labelled documents, and some for patterns such as shouting. A voter says "toxic" or
-abstains. A generative label model estimates from the votes alone how often each
-voter fires on either class and which voters repeat each other, and gives every
-training text a probability. A linear classifier learns those probabilities and
+abstains. A generative label model starts from how often each voter fires on labelled
+texts of either class, refines these rates from the votes, finds which voters repeat each
+other, and gives every training text a probability. A linear classifier learns those probabilities and
 scores the whole corpus.
 """
 
@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.llm.words import batches, map_batches
@@ -84,9 +84,9 @@ class Voters:
 def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxicity:
     """Learn from ``(text, toxic)`` with labels 0 or 1; see ``labelled_texts`` for a bounded sample.
 
-    At most ``max_words`` words become voters, each in ``min_texts`` toxic texts or
-    more: a number, not a share, so that rare languages have voters too. Rows without
-    a label are left out.
+    At most ``max_words`` words or stems become voters, each in ``min_texts`` toxic texts
+    or more: a number, not a share, so that rare languages have voters too. Those come first
+    that find a toxic text which more frequent ones miss. Rows without a label are left out.
     With no toxic text, or no word that tells them, every text gets the same score.
     """
     sample = stored(labelled.where("toxic in (0, 1)").select("text", "toxic"), "labelled")
@@ -110,8 +110,7 @@ def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxici
         .where((F.col("t") >= min_texts) & (ratio >= 25))
         .orderBy(F.desc("t"), F.length("word"), "word").limit(20 * max_words).collect()
     )
-    lexicon = _without_repeats(lexicon)[:max_words]
-    names = [row["word"] for row in lexicon] + list(PATTERNS)
+    names = _without_repeats(row["word"] for row in lexicon) + list(PATTERNS)
     number = {name: i for i, name in enumerate(names)}
 
     def vote(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +123,14 @@ def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxici
     if not n_toxic or not lexicon:
         share = (n_toxic + 0.5) / (total["n"] + 1)
         return Toxicity({}, math.log(share / (1 - share)) if share < 0.5 else 0.0)
-    votes, toxic = np.zeros((total["n"], len(names)), bool), np.zeros(total["n"], bool)
     cast = sample.select("text", F.col("toxic").cast("int")).transform(map_batches, vote, "votes array<int>, toxic int")
-    for i, row in enumerate(cast.collect()):  # one short list per labelled text
-        votes[i, row["votes"]], toxic[i] = True, row["toxic"]
+    cast = cast.collect()  # one short list per labelled text
+    words = _that_find_most([row["votes"] for row in cast if row["toxic"]], len(names) - len(PATTERNS), max_words)
+    names = [names[i] for i in words] + list(PATTERNS)
+    column = {number[name]: i for i, name in enumerate(names)}
+    votes, toxic = np.zeros((len(cast), len(names)), bool), np.zeros(len(cast), bool)
+    for i, row in enumerate(cast):
+        votes[i, [column[v] for v in row["votes"] if v in column]], toxic[i] = True, row["toxic"]
     rates = np.stack([votes[toxic].mean(0), votes[~toxic].mean(0) if n_clean else np.zeros(len(names))], 1)
     posterior = label_model(votes, n_toxic / total["n"], rates)
     weights, bias = linear_classifier(votes, posterior)
@@ -139,14 +142,24 @@ def _counted(clean: Counter, toxic: Counter) -> Iterator[tuple]:
     yield from ((word, 0, n) for word, n in clean.items() if word not in toxic)
 
 
-def _without_repeats(lexicon: list[Row]) -> list[Row]:
-    """The lexicon without words and stems that a stem or word before them covers."""
-    chosen: list[Row] = []
-    for row in lexicon:
-        stem = row["word"].rstrip("-")
-        if not any(stem.startswith(c["word"].rstrip("-")) or c["word"].startswith(stem) for c in chosen):
-            chosen.append(row)
-    return chosen
+def _without_repeats(lexicon: Iterable[str]) -> list[str]:
+    """The lexicon without words and stems all of whose words a stem before them finds."""
+    chosen: dict[str, None] = {}
+    for name in lexicon:
+        stem = name.rstrip("-")
+        longest = len(stem) + (name != stem)
+        if not any(stem[:k] + "-" in chosen for k in STEMS if k < longest):
+            chosen[name] = None
+    return list(chosen)
+
+
+def _that_find_most(toxic_votes: list[list[int]], n_words: int, most: int) -> list[int]:
+    """At most ``most`` of the words 0 to ``n_words`` - 1, which are sorted by frequency.
+
+    First those that find a toxic text which all words before them miss, then the rest.
+    """
+    first = {min(votes) for votes in toxic_votes if votes}
+    return sorted(sorted(range(n_words), key=lambda word: word not in first)[:most])
 
 
 def label_model(votes: np.ndarray, balance: float, rates: np.ndarray, belief: float = 200, rounds: int = 50) -> np.ndarray:

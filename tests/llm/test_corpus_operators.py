@@ -206,6 +206,26 @@ def test_toxicity_of_a_rare_language(spark):
     assert model.score(f"{prose(1, 30)} zorvek") >= 0.5 > model.score(f"{prose(1, 30)} fine")
 
 
+def test_toxicity_of_inflected_words(spark):
+    # Made up: harmless words stand for insults. The bare word is more frequent than its plural.
+    words = ["snork"] * 3 + ["snorks"] * 2
+    rows = [(f"{prose(i, 30)} {words[i // 4 % 5] if i % 4 == 0 else 'snooker' if i % 4 == 1 else 'fine'}", int(i % 4 == 0)) for i in range(2_000)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert min(model.score(f"{prose(1, 30)} {word}") for word in ("snork", "snorks")) >= 0.5 > model.score(f"{prose(1, 30)} snooker")
+
+
+def test_toxicity_of_many_languages(spark):
+    # Made up: one frequent language with many insults, and fifty rare ones with one each.
+    def name(i):
+        return "".join("bdfgklmnprstvz"[i // 14 ** k % 14] + "aeiou"[(i + k) % 5] for k in range(3))
+
+    rows = [(f"{prose(i, 30)} {name(i % 100) if i % 4 == 0 else 'fine'}", int(i % 4 == 0)) for i in range(8_000)]
+    rare = [name(200 + 14 * i) for i in range(50)]
+    rows += [(f"{prose(i, 30)} {word}", 1) for word in rare for i in range(10)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"), max_words=90)
+    assert all(model.score(f"{prose(1, 30)} {word}") >= 0.5 for word in rare)
+
+
 def test_personal_data_rules_and_tagger(spark):
     # Made up: numbers and addresses that belong to nobody.
     text = "mail a.b@x.example.com from 10.0.0.1 or 300.1.1.1, card 4111 1111 1111 1111, +1 (555) 010-0199."
