@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,9 +41,15 @@ class ParquetTargets:
     leaves no visible rows. A plain append never compares keys with rows already
     stored: loading the same rows twice stores them twice, as an append to a
     database table does.
+
+    Rows are taken back without touching stored files: ``replace`` notes which
+    appends no longer count and where their remaining rows lie, in one write.
     """
 
     LOG = "MIGRATION_LOG"
+    APPEND = "_append"
+    REPLACED = "REPLACED_APPENDS"
+    REPLACED_SCHEMA = "table_name string, append string, kept_in string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,9 +75,7 @@ class ParquetTargets:
 
     def read_run(self, table: str, run_no: int) -> DataFrame | None:
         """The rows that run ``run_no`` appended to ``table``, or None."""
-        if self.has_run(table, run_no):
-            return self.spark.read.parquet(f"{self.path(table)}/run-{run_no}-*")
-        return None
+        return self._rows(table, f"run-{run_no}-*")
 
     def read_others(self, table: str, run_no: int) -> DataFrame | None:
         """The rows that other runs than ``run_no`` stored, or None if the table holds no rows at all."""
@@ -79,8 +84,49 @@ class ParquetTargets:
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The stored rows, an empty DataFrame of ``schema`` when nothing is stored, else None."""
-        if self.exists(table):
-            return self.spark.read.parquet(self.files(table))
-        if schema is not None:
+        rows = self._rows(table, "*")
+        if rows is None and schema is not None:
             return self.spark.createDataFrame([], schema)
-        return None
+        return rows
+
+    def read_appends(self, table: str) -> DataFrame | None:
+        """The stored rows with the name of the append that each belongs to in column ``APPEND``, or None."""
+        rows = self._rows(table, "*")
+        return None if rows is None else rows.select("*", _append_name().alias(self.APPEND))
+
+    @staticmethod
+    def run_of(append: str) -> int | None:
+        """The run that made an append; None for one made without a run number."""
+        kind, number, *_ = append.split("-")
+        return int(number) if kind == "run" else None
+
+    def write_aside(self, rows: DataFrame, table: str, run_no: int | None) -> str:
+        """Write what is left of an append. The rows are not part of the table until ``replace`` names the folder."""
+        name = "append" if run_no is None else f"run-{run_no}"
+        folder = f"{self.root}/{self.REPLACED}-ROWS/{table.upper()}/{name}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def replace(self, changes: Sequence[tuple[str, str, str | None]]) -> None:
+        """Replace appends, given as (table, append, folder of the remaining rows or None), all at once."""
+        rows = [(table.upper(), append, kept) for table, append, kept in changes]
+        self.append(self.spark.createDataFrame(rows, self.REPLACED_SCHEMA).coalesce(1), self.REPLACED)
+
+    def _rows(self, table: str, appends: str) -> DataFrame | None:
+        """The rows of the appends whose name fits the pattern, without those that were taken back."""
+        files = f"{self.path(table)}/{appends}"
+        if not is_written(self.spark, files):
+            return None
+        if not self.exists(self.REPLACED):
+            return self.spark.read.parquet(files)
+        noted = self.spark.read.parquet(self.files(self.REPLACED)).where(F.col("table_name") == table.upper()).collect()
+        replaced = {row["append"] for row in noted}
+        names = {row["kept_in"].rsplit("/", 1)[1]: row["kept_in"] for row in noted if row["kept_in"]}
+        kept = [folder for name, folder in names.items() if name not in replaced and fnmatch(name, appends)]
+        rows = self.spark.read.parquet(files, *kept)
+        return rows.where(~_append_name().isin(*replaced)) if replaced else rows
+
+
+def _append_name() -> Column:
+    """The folder of an append, from the path of the file that a row lies in."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2)
