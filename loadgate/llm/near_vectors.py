@@ -2,10 +2,11 @@
 
 Unit vectors with a cosine of at least c lie within a distance r of each other.
 Pivots partition the vectors: each belongs to its nearest pivot's cell. By the
-triangle inequality a vector within r of a cell's border may have partners beyond
-it, so it is copied to that cell as well; every cell is then joined on its own. A
-cell with many members is split into parts that each meet all the cell's vectors,
-so a task holds one bounded part and streams the rest past it.
+triangle inequality a vector may have partners in another cell only if it lies within
+r of the border and within r of the ball that holds the cell's members; it is then
+copied to that cell as well, and every cell is joined on its own. A cell is split by
+its number of members into parts that each meet all vectors dealt to the cell, so a
+task holds one bounded part and streams the rest past it.
 
 Equal vectors are handled once and counted, so thousands of copies cost one row.
 
@@ -29,6 +30,7 @@ from loadgate.llm.words import batches, map_batches
 from loadgate.operators.components import connected_components
 from loadgate.session import stored
 
+MIN_PIVOTS = 8
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("linked", pa.int64())])
 
 
@@ -71,31 +73,44 @@ def _compare(unique: DataFrame, cosine: float, max_pivots: int, part_rows: int)
     """Rows (a, null, linked) with the number of vectors linked to a, itself included, and rows (a, b, null)
     with links enough to connect all that are linked."""
     spark = unique.sparkSession
-    n = unique.count()
-    wanted = max(1, min(max_pivots, n // (4 * part_rows)))
+    wanted = max(MIN_PIVOTS, min(max_pivots, unique.count() // (4 * part_rows)))
     pivots = [row["v"] for row in unique.orderBy(F.xxhash64("key")).limit(wanted).select("v").collect()]
     dims = max(map(len, pivots), default=0)
     centres = np.array([_unit(np.array(p + [0.0] * (dims - len(p)))) for p in pivots]).reshape(len(pivots), dims)
-    parts = spark.sparkContext.broadcast((centres, math.ceil(n / part_rows / wanted) if n else 1))
+    shared = spark.sparkContext.broadcast(centres)
     radius = math.sqrt(2 - 2 * cosine) + 1e-6
 
+    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The cell of each vector and its distance from the cell's pivot."""
+        schema = pa.schema([("cell", pa.int64()), ("away", pa.float64())])
+        for batch in rows:
+            squared = (_squared(shared.value, v) for v in batch.column(0).to_pylist())
+            yield from batches(((int(d.argmin()), math.sqrt(d.min())) for d in squared), schema)
+
+    cells = unique.select("v").transform(map_batches, place, "cell bigint, away double").groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"), F.max("away").alias("away")).collect()  # one row per pivot
+    split, reach = np.ones(len(pivots), np.int64), np.zeros(len(pivots))
+    for row in cells:
+        split[row["cell"]], reach[row["cell"]] = -(-row["n"] // part_rows), row["away"] + radius
+    first = np.cumsum(split) - split
+
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres, split = parts.value
+        centres = shared.value
         schema = pa.schema([("cell", pa.int64()), ("probe", pa.int32()), ("key", pa.int64()), ("copies", pa.int64()),
                             ("v", pa.list_(pa.float64()))])
         apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
 
         def dealt(batch: pa.RecordBatch) -> Iterator[tuple]:
             for key, copies, v in zip(*(c.to_pylist() for c in batch.columns)):
-                x = np.zeros(centres.shape[1])
-                x[:len(v)] = _unit(np.array(v))[:len(x)]
-                squared = ((centres - x) ** 2).sum(1)
+                squared = _squared(centres, v)
                 home = int(squared.argmin())
                 to_border = (squared - squared[home]) / (2 * np.maximum(apart[home], 1e-12))
-                yield home * split + key % split, 0, key, copies, v
-                for cell in np.flatnonzero((to_border <= radius) | (np.arange(len(centres)) == home)).tolist():
-                    for part in range(split):
-                        yield cell * split + part, 1, key, copies, v
+                near = (to_border <= radius) & (np.sqrt(squared) <= reach)
+                near[home] = True
+                yield int(first[home]) + key % int(split[home]), 0, key, copies, v
+                for cell in np.flatnonzero(near).tolist():
+                    for part in range(int(first[cell]), int(first[cell] + split[cell])):
+                        yield part, 1, key, copies, v
 
         for batch in rows:
             yield from batches(dealt(batch), schema, 5_000)
@@ -108,6 +123,13 @@ def _compare(unique: DataFrame, cosine: float, max_pivots: int, part_rows: int)
     return dealt.repartition("cell").sortWithinPartitions("cell", "probe").transform(map_batches, join, "a bigint, b bigint, linked bigint")
 
 
+def _squared(centres: np.ndarray, v: list[float]) -> np.ndarray:
+    """Squared distances of a vector from all pivots; missing dimensions count as 0, further ones are left out."""
+    x = np.zeros(centres.shape[1])
+    x[:len(v)] = _unit(np.array(v))[:len(x)]
+    return ((centres - x) ** 2).sum(1)
+
+
 def _unit(v: np.ndarray) -> np.ndarray:
     v = v / np.abs(v).max()
     return v / np.sqrt((v * v).sum())

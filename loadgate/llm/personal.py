@@ -1,8 +1,10 @@
 """Find personal data in texts: e-mail addresses, IP addresses, card and telephone numbers.
 
 Rules find the regular forms. A character-level network, trained on labelled spans,
-adds forms that the rules miss. It reads overlapping windows around every digit and
-every "@"; each of the four kinds holds one, so no span lies outside the windows. The
+adds forms that the rules miss: telephone numbers without "+", addresses written with
+"(at)" or "[.]", card numbers with other separators. It reads overlapping windows around
+every digit, "@" and "(at)"; each of the four kinds holds one, so no span lies outside
+the windows. The
 spans that the windows propose are then reconciled over the whole text: the best set
 without overlaps is kept, and what a rule has examined and refused (a card number
 with a wrong check digit, say) stays out.
@@ -10,6 +12,8 @@ with a wrong check digit, say) stays out.
 
 from __future__ import annotations
 
+import zlib
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from loadgate.llm.span_tagger import Tagger, classes_of
 from loadgate.llm.words import batches, map_batches
+from loadgate.session import stored
 
 Span = tuple[str, int, int]
 
@@ -31,7 +36,15 @@ RULES = {
     "card": regex.compile(r"[0-9]([\x20-]?[0-9])++"),
     "phone": regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-MARKS = regex.compile(r"[0-9@]")
+AT = r"[(\[]at[)\]]"
+MARKS = regex.compile(rf"[0-9@]|{AT}")
+# How people write the kinds where no rule finds them: the sign to replace, and what stands for it.
+OTHER_FORMS = {
+    "email": ("@", ("(at)", "[at]", " (at) ", " [at] ")),
+    "ip": (r"\.", ("[.]", "(.)", " . ")),
+    "card": (r"(?<=[0-9])[ -]?(?=(?:[0-9][ -]?){4}(?:(?:[0-9][ -]?){4})*$)", ("/", "_", "  ", " - ")),
+    "phone": (r"^\+", ("", "00", "0")),
+}
 WINDOW, STEP = 96, 48
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 FOUND = pa.schema([("doc_id", pa.int64()), ("base", SPANS), ("spans", SPANS)])
@@ -146,7 +159,7 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
         yield from batches(windows(), schema)
 
     made = examples.select("text", "spans").transform(map_batches, cut, "window array<bigint>, tags array<bigint>").distinct()
-    rows = made.orderBy(F.xxhash64("window"), "tags").limit(max_windows).collect()
+    rows = stored(made.orderBy(F.xxhash64("window"), "tags").limit(max_windows), "training-windows").collect()
     tagger = Tagger.new(2 * len(KINDS) + 1)
     if not rows:
         tagger.p["bias"][0] = 100.0
@@ -156,17 +169,45 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
 
 
 def rule_examples(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``(text, spans)`` labelled by the rules, for training without labels by hand. Texts without digits or "@" are left out."""
+    """``(text, spans)`` for training without labels by hand.
+
+    Every text comes as it is, labelled by the rules, and, if they find anything, once
+    more with those spans written in forms that no rule knows. Texts without digits or
+    "@" are left out.
+    """
     schema = pa.schema([("text", pa.string()), ("spans", SPANS)])
 
+    def examples(text: str) -> Iterator[tuple[str, list[Span]]]:
+        spans = rule_spans(text)[0]
+        yield text, spans
+        if spans:
+            yield in_other_forms(text, spans)
+
     def label(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = (text.as_py() for text in batch.column(0))
-            yield from batches(((text, _as_rows(rule_spans(text)[0])) for text in texts), schema, 200)
+            yield from batches(((text, _as_rows(spans)) for row in batch.column(0) for text, spans in examples(row.as_py())), schema, 200)
 
     return docs.where(F.col(text_column).rlike("[0-9@]")).select(text_column).transform(map_batches, label, f"text string, spans {SPANS_DDL}")
 
 
+def in_other_forms(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """``text`` with its spans in forms that no rule finds, and their new places. Of overlapping spans the first is kept.
+
+    The form is picked by the span's own characters, so equal texts come out equal.
+    """
+    out, written, at, length = [], [], 0, 0
+    for kind, a, b in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if a < at:
+            continue
+        sign, forms = OTHER_FORMS[kind]
+        new = regex.sub(sign, forms[zlib.crc32(text[a:b].encode()) % len(forms)], text[a:b])
+        out += [text[at:a], new]
+        length += a - at
+        written.append((kind, length, length + len(new)))
+        length, at = length + len(new), b
+    return "".join([*out, text[at:]]), written
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, base, spans)`` per row of ``docs``: what the rules find, and that with what the tagger adds.
 
@@ -200,7 +241,7 @@ def _search(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Spa
                 weights[i][span] = max(weight, weights[i].get(span, 0.0))
     out = []
     for text, (base, refused), found in zip(texts, ruled, weights):
-        taken = sorted((a, b) for _, a, b in [*base, *refused])
+        taken = _joined([*base, *refused])
         free = {s: w for s, w in found.items() if _plausible(text, s) and not _overlaps(s, taken)}
         out.append((base, sorted([*base, *reconcile(free)], key=lambda s: (KINDS.index(s[0]), s[1], s[2]))))
     return out
@@ -209,13 +250,31 @@ def _search(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Spa
 def _plausible(text: str, span: Span) -> bool:
     """Added spans must hold what their kind cannot do without."""
     kind, part = span[0], text[span[1]:span[2]]
-    digits = sum(c in "0123456789" for c in part)
-    return {"email": "@" in part and len(part) > 4, "ip": digits >= 4, "card": digits >= 16, "phone": digits >= 8}[kind] and (
-        kind == "email" or _valid(kind, part) if kind != "ip" else part.count(".") == 3)
-
-
-def _overlaps(span: Span, taken: list[tuple[int, int]]) -> bool:
-    return any(a < span[2] and span[1] < b for a, b in taken)
+    if kind == "email":
+        return len(part) > 4 and regex.search(f"@|{AT}", part) is not None
+    if kind == "ip":
+        numbers = regex.findall("[0-9]+", part)
+        return len(numbers) == 4 and part.count(".") == 3 and _valid(kind, ".".join(numbers))
+    return _valid(kind, part)
+
+
+def _joined(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def _overlaps(span: Span, taken: tuple[list[int], list[int]]) -> bool:
+    starts, ends = taken
+    before = bisect_left(starts, span[2])
+    return before > 0 and ends[before - 1] > span[1]
 
 
 def _as_rows(spans: list[Span]) -> list[dict]:

@@ -160,6 +160,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (200, 201, 202, 203))
 
 
+def test_near_vectors_with_uneven_cells(spark):
+    """Half of the vectors lie in one narrow cluster, the others anywhere; one vector is repeated."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([np.eye(16)[0] + rng.normal(size=(300, 16)) * 0.09, rng.normal(size=(250, 16)), np.ones((50, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    for part_rows in (16, 2048):
+        found = {r["vec_id"]: r["n_links"] for r in near_vectors.link_vectors(table, part_rows=part_rows).collect()}
+        assert [found[i] for i in range(len(x))] == expected
+
+
 def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     notice = prose(77, 60)
     rows = [(i, f"{notice}\n{prose(i + 100, 100 if i else 10)}", "host") for i in range(40)]
@@ -244,6 +256,35 @@ def test_personal_data_rules_and_tagger(spark):
     assert sorted(len(r["base"]) for r in personal.find_personal_data(rows, tagger).collect()) == [0, 0, 4]
 
 
+def test_personal_data_in_forms_without_a_rule(spark):
+    # Made up: numbers and addresses that belong to nobody.
+    rng = np.random.default_rng(9)
+
+    def card():
+        digits = "".join(map(str, rng.integers(0, 10, 15)))
+        return next(digits + d for d in "0123456789" if personal.luhn(digits + d))
+
+    def data(i):
+        return [f"{WORDS[i % 15]}.{i}@mail{i % 9}.example.com", ".".join(map(str, rng.integers(1, 255, 4))), card(),
+                f"+1 ({rng.integers(100, 999)}) 555-{rng.integers(1000, 9999)}"][i % 4]
+
+    texts = [f"{prose(i, 9)} {data(i)} {prose(i + 1, 9)} order {rng.integers(1000, 99999)}" for i in range(500)]
+    known = spark.createDataFrame([(t,) for t in texts[:400]], "text string")
+    tagger = personal.train(personal.rule_examples(known), epochs=15)
+    plain = [(t, personal.rule_spans(t)[0]) for t in texts[400:]]
+    assert all(base == spans == rules for (_, rules), (base, spans) in zip(plain, personal._search(texts[400:], tagger)))
+    other = [personal.in_other_forms(t, spans) for t, spans in plain]
+    assert not any(personal.rule_spans(t)[0] for t, _ in other)
+    found = personal._search([t for t, _ in other], tagger)
+    assert np.mean([spans == truth for (_, spans), (_, truth) in zip(found, other)]) > 0.9
+
+
+def test_overlaps_with_joined_stretches():
+    taken = personal._joined([("ip", 5, 9), ("card", 7, 12), ("phone", 20, 22)])
+    assert [personal._overlaps(("ip", a, b), taken) for a, b in ((0, 5), (0, 6), (11, 13), (12, 20), (21, 30), (22, 30))] == [
+        False, True, True, False, True, False]
+
+
 def test_tagger_gradient():
     tagger, rng = Tagger.new(5, 4, 3), np.random.default_rng(0)
     windows, tags = rng.integers(0, 20, (3, 7)), rng.integers(0, 5, (3, 7))
