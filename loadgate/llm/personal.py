@@ -146,7 +146,7 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
     Uses at most ``max_windows`` windows, picked by hash, that hold a digit or "@".
     Without any, the tagger proposes nothing.
     """
-    schema = pa.schema([("window", pa.list_(pa.int64())), ("tags", pa.list_(pa.int64()))])
+    schema = pa.schema([("window", pa.list_(pa.int8())), ("tags", pa.list_(pa.int8()))])
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def windows() -> Iterator[tuple]:
@@ -155,10 +155,10 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
                     text = text.as_py() or ""
                     known = [(s["kind"], s["start"], s["end"]) for s in spans.as_py() or []]
                     for start in window_starts(text):
-                        yield _window(text, start), _tags(start, known)
+                        yield _window(text, start).astype(np.int8), _tags(start, known).astype(np.int8)
         yield from batches(windows(), schema)
 
-    made = examples.select("text", "spans").transform(map_batches, cut, "window array<bigint>, tags array<bigint>").distinct()
+    made = examples.select("text", "spans").transform(map_batches, cut, "window array<tinyint>, tags array<tinyint>").distinct()
     rows = stored(made.orderBy(F.xxhash64("window"), "tags").limit(max_windows), "training-windows").collect()
     tagger = Tagger.new(2 * len(KINDS) + 1)
     if not rows:
