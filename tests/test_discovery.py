@@ -54,6 +54,32 @@ def test_keys_equal_brute_force(tables):
     assert found == pytest.approx(expected) and ("t", "d,e", 2) in found
 
 
+def test_keys_of_many_columns_take_few_jobs(spark):
+    """Made up: every combination of twelve yes/no columns once, so only all of them together are a key."""
+    bits = spark.range(4096).select(*[F.expr(f"id >> {i} & 1").alias(f"b{i}") for i in range(12)])
+    context = spark.sparkContext
+    context.setJobGroup("wide-keys", "keys of a wide table")
+    found = [tuple(r) for r in discovery.composite_keys({"bits": bits}).collect()]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [("bits", ",".join(bits.columns), 12, 1.0)]
+    assert len(context.statusTracker().getJobIdsForGroup("wide-keys")) < 30
+
+
+def test_numbers_of_values_equal_brute_force(tables):
+    """Values of every column set, and those in one row only, with NULL as a value and without."""
+    rows = [tuple(r) for r in tables["t"].collect()]
+    sets = [tuple(COLUMNS[i] for i in s) for s in subsets(range(5)) if s]
+    for nulls_equal in (True, False):
+        expected = {}
+        for s in sets:
+            values = Counter(tuple(r[COLUMNS.index(c)] for c in s) for r in rows)
+            counts = [n for v, n in values.items() if nulls_equal or None not in v]
+            expected[s] = (len(counts), counts.count(1))
+        codes = discovery._codes(tables["t"], nulls_equal)
+        assert discovery._values(codes, COLUMNS, sets, len(rows)) == expected
+        assert discovery._values(codes, COLUMNS, sets, 5 * discovery.VALUES_A_SLICE) == expected  # in several slices
+
+
 def test_dependencies_equal_brute_force(tables):
     expected = {}
     for name, df in tables.items():
