@@ -65,6 +65,12 @@ def test_keys_of_many_columns_take_few_jobs(spark):
     assert len(context.statusTracker().getJobIdsForGroup("wide-keys")) < 30
 
 
+def test_keys_stand_beside_columns_with_nulls(spark):
+    """Made up: a key among columns that each lack few values, but together lack many."""
+    rows = spark.range(200).select("id", *[F.expr(f"if(id % 20 = {i}, null, id % 7)").alias(f"c{i}") for i in range(5)])
+    assert [tuple(r) for r in discovery.composite_keys({"t": rows}).collect()] == [("t", "id", 1, 1.0)]
+
+
 def test_numbers_of_values_equal_brute_force(tables):
     """Values of every column set, and those in one row only, with NULL as a value and without."""
     rows = [tuple(r) for r in tables["t"].collect()]
