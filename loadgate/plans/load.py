@@ -58,7 +58,7 @@ def load_table(schema: Schema, table: str, targets: ParquetTargets, run_no: int,
     contract = schema.contract(table)
     stored_keys = _keys_of_other_runs(schema, table, targets, run_no) if new_keys_only else None
     tagged = schema.validated(table, carry=carry, parent_keys=parent_keys, distinct_keys=distinct_keys,
-                              stored_keys=stored_keys)
+                              stored_keys=stored_keys, settle=True)
     return _store(schema, contract, tagged, targets, run_no, resume, keep_rows, keep_refused, new_keys_only)
 
 

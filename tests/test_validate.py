@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadgate.contract import DATE, NUMBER, TEXT, Check, ColumnSpec, ForeignKey, TableContract
 from loadgate.operators.audit import rejection_funnel
 from loadgate.operators.keys import key_set
+from loadgate.plans import validate as validation
 from loadgate.plans.validate import validate
 
 ORDERS = TableContract(
@@ -68,6 +69,20 @@ def test_orders_funnel(spark, data_dir, sf):
     assert sum(got.values()) == staged_orders(orders).count()
 
 
+def test_settled_keys_spare_shuffles(spark, data_dir, monkeypatch, capsys):
+    """Keys at fault that are found first give the same outcomes, and whole rows stay where they are."""
+    monkeypatch.setattr(validation, "LARGE_PARENT", 0)
+    orders = staged_orders(spark.read.parquet(str(data_dir / "sf0.001" / "orders.parquet")))
+    keys = key_set(spark.read.parquet(str(data_dir / "sf0.001" / "customer.parquet")), ["c_custkey"])
+    stored_keys = key_set(orders.where("order_id % 7 = 0"), ["order_id"])
+    for options in ({}, {"nulls": "accept"}, {"stored_keys": stored_keys}):
+        tagged = validate(orders, ORDERS, lambda fk: keys, settle=True, **options)
+        lazy = validate(orders, ORDERS, lambda fk: keys, **options)
+        assert tagged.exceptAll(lazy).isEmpty() and lazy.exceptAll(tagged).isEmpty()
+        tagged.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 EDGE_ROWS = [
     (1, 1, "F", "2-HIGH", Decimal("10.00"), "05/03/2020", "accepted"),
     (2, 1, None, "", Decimal("10.00"), "5/3/2020", "accepted"),
