@@ -24,8 +24,8 @@ def reject_messages(tagged: DataFrame, table: str, run_no: int, columns: Sequenc
 
 
 def write_reject_messages(messages: DataFrame, folder: str) -> None:
-    """Append the messages as JSON lines, partitioned by table and outcome."""
-    messages.write.mode("append").partitionBy("table_name", "outcome").json(folder)
+    """Append the messages as gzipped JSON lines, partitioned by table and outcome."""
+    messages.write.mode("append").partitionBy("table_name", "outcome").json(folder, compression="gzip")
 
 
 def read_reject_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from loadgate.plans import jobs
 from loadgate.plans.load import load_related_tables, resume_related_tables
 from loadgate.plans.schema import Schema
 from loadgate.session import work_folder
+from loadgate.sources import rejects
 from loadgate.sources.files import write_csv
 from loadgate.sources.tables import ParquetTargets
 from loadgate.streaming.validation import ingest_new_batches, rows_per_batch
@@ -93,3 +94,11 @@ def test_reject_folder_matches_audit_counts(spark, data_dir):
     assert {r["outcome"]: r["count"] for r in only} == {o: n for (t, o), n in found.items() if t == "MEMBERS"}
     log = {r["rule"]: r["n_rows"] for r in jobs.audit_log(spark, folder).collect()}
     assert log["input"] == spark.read.parquet(f"{folder}/src_members.parquet").count()
+
+
+def test_reject_messages_are_compressed(spark, tmp_path):
+    """A message made up for the test; refused rows repeat their column names and take much space as plain text."""
+    messages = spark.createDataFrame([("T", "fk:P.ID", 10, '{"ID":1}')], "table_name string, outcome string, run_no bigint, row_json string")
+    rejects.write_reject_messages(messages, str(tmp_path / "rejects"))
+    assert [p.name.endswith(".json.gz") for p in (tmp_path / "rejects").rglob("part-*")] == [True]
+    assert rejects.read_reject_messages(spark, str(tmp_path / "rejects")).select(messages.columns).collect() == messages.collect()
