@@ -1,10 +1,10 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once, in one place.
 
 1. Tasks split texts into words and keep, per block of documents, the number of
-   the word at every position. The positions and the block's distinct words are
-   written to the shared work folder.
+   the word at every position, and the block's distinct words.
 2. The distinct words of all blocks are shuffled by word, so equal words meet and
-   each is encoded once; their ids go back to the blocks that hold them.
+   each is encoded once; their ids go back to the blocks that hold them. Positions
+   travel along, spread over all tasks.
 3. Each block puts the ids in order of position.
 
 Words travel in packed lists, one row per block and hash group, instead of a row
@@ -15,22 +15,19 @@ one per word of the corpus. A very frequent word costs one entry per block.
 from __future__ import annotations
 
 import heapq
-import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadgate.llm.words import (
     ID_TYPE, WordFinder, batches, map_batches, pack_numbers, pack_strings, unpack_numbers, unpack_strings,
 )
-from loadgate.session import work_folder
 
-POSITIONS = -1
 KNOWN_WORDS = 500_000
 BLOCKS = pa.schema([("block", pa.string()), ("word_group", pa.int32()), ("numbers", pa.binary()), ("payload", pa.binary())])
 BLOCKS_DDL = "block string, word_group int, numbers binary, payload binary"
@@ -72,7 +69,7 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 8_000_000,
+def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 16_000_000,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, ids)`` of every document; ids are little-endian unsigned 32-bit integers.
 
@@ -87,38 +84,40 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_chars: int = 8_000_00
 
     def split(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = finder.value
+        task, n_blocks = TaskContext.get().partitionId(), 0
         block = _Block(groups)
         for batch in rows:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 block.add(doc, words_of(text), len(text))
                 if block.chars >= block_chars:
-                    yield from batches(block.rows(), BLOCKS, 16)
-                    block = _Block(groups)
-        yield from batches(block.rows(), BLOCKS, 16)
+                    yield from batches(block.rows(f"{task}-{n_blocks}"), BLOCKS, 16)
+                    block, n_blocks = _Block(groups), n_blocks + 1
+        yield from batches(block.rows(f"{task}-{n_blocks}"), BLOCKS, 16)
 
     def encode_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
         for batch in rows:
             for row in batch.to_pylist():
+                if row["word_group"] < 0:
+                    yield from batches([tuple(row.values())], BLOCKS)
+                    continue
                 words = unpack_strings(row["payload"])
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encode_word(word, shared.value), ID_TYPE).tobytes()
-                packed = pack_strings([known[w] for w in words])
+                ids = [known[w] for w in words]
+                packed = pack_strings([pack_numbers([len(i) // ID_TYPE.itemsize for i in ids]),
+                                       pack_numbers(np.frombuffer(b"".join(ids), ID_TYPE))])
                 yield from batches([(row["block"], row["word_group"], row["numbers"], packed)], BLOCKS)
                 if len(known) > KNOWN_WORDS:  # bounds the task's memory; a word seen later is encoded again
                     known.clear()
 
-    staged = work_folder(spark, "words")
-    docs.select(id_column, text_column).transform(map_batches, split, BLOCKS_DDL).write.parquet(staged)
-    blocks = spark.read.parquet(staged)
-    ids = (
-        blocks.where(F.col("word_group") != POSITIONS).repartition(groups, "word_group")
-        .transform(map_batches, encode_words, BLOCKS_DDL)
+    return (
+        docs.select(id_column, text_column).transform(map_batches, split, BLOCKS_DDL)
+        .repartition(groups, "word_group").transform(map_batches, encode_words, BLOCKS_DDL)
+        .groupBy("block").applyInArrow(_reassemble, "doc_id bigint, ids binary")
     )
-    whole = blocks.where(F.col("word_group") == POSITIONS).unionByName(ids)
-    return whole.groupBy("block").applyInArrow(_reassemble, "doc_id bigint, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids") -> DataFrame:
@@ -161,38 +160,57 @@ class _Block:
         self._positions.append(np.fromiter(map(number.__getitem__, words), "<u4", len(words)))
         self.chars += chars
 
-    def rows(self) -> Iterator[tuple]:
-        """One row with the positions, one for each group of words."""
+    def rows(self, name: str) -> Iterator[tuple]:
+        """One row with the positions, whose group is negative, and one for each group of words.
+
+        The name gets a checksum of the content: should a task that is run again see its
+        rows in another order, parts of its two results are not taken for one block.
+        """
         if not self._docs:
             return
-        name = uuid.uuid4().hex
         positions = np.concatenate(self._positions)
+        name = f"{name}-{zlib.crc32(positions.tobytes(), zlib.crc32(repr(self._docs).encode())):08x}"
         place = np.zeros(len(self._number), np.int64)  # words numbered anew by frequency: small numbers pack best
-        place[np.argsort(-np.bincount(positions, minlength=len(place)), kind="stable")] = np.arange(len(place))
-        yield name, POSITIONS, pack_strings([str(d).encode() for d in self._docs]), pack_strings(
+        order = np.argsort(-np.bincount(positions, minlength=len(place)), kind="stable")
+        place[order] = np.arange(len(place))
+        yield name, -1 - zlib.crc32(name.encode()) % self._groups, pack_strings([str(d).encode() for d in self._docs]), pack_strings(
             [pack_numbers([len(p) for p in self._positions]), pack_numbers(place[positions])])
-        grouped: dict[int, list[bytes]] = {}
-        numbers: dict[int, list[int]] = {}
-        for word, number in self._number.items():
-            raw = word.encode()
-            group = zlib.crc32(raw) % self._groups
-            grouped.setdefault(group, []).append(raw)
-            numbers.setdefault(group, []).append(number)
-        for group, words in grouped.items():
-            yield name, group, pack_numbers(place[numbers[group]]), pack_strings(words)
+        words = list(self._number)
+        grouped: dict[int, tuple[list[int], list[bytes]]] = {}
+        for number, at in enumerate(order.tolist()):
+            raw = words[at].encode()
+            numbers, members = grouped.setdefault(zlib.crc32(raw) % self._groups, ([], []))
+            numbers.append(number)
+            members.append(raw)
+        for group, (numbers, members) in grouped.items():
+            yield name, group, pack_numbers(np.diff(numbers, prepend=0)), pack_strings(members)
 
 
 def _reassemble(block: pa.Table) -> pa.Table:
     """The ids of a block's documents, in order of position."""
-    ids: dict[int, bytes] = {}
     docs: list[int | None] = []
-    lengths = positions = np.zeros(0, np.int64)
+    none = np.zeros(0, np.int64)
+    lengths, positions, numbers, sizes, ids = none, none, [none], [none], [none.astype(ID_TYPE)]
     for row in block.to_pylist():
-        if row["word_group"] == POSITIONS:
-            docs = [None if d == b"None" else int(d) for d in unpack_strings(row["numbers"])]
-            lengths, positions = map(unpack_numbers, unpack_strings(row["payload"]))
+        first, second = row["numbers"], unpack_strings(row["payload"])
+        if row["word_group"] < 0:
+            docs = [None if d == b"None" else int(d) for d in unpack_strings(first)]
+            lengths, positions = map(unpack_numbers, second)
         else:
-            ids.update(zip(unpack_numbers(row["numbers"]).tolist(), unpack_strings(row["payload"])))
-    ends = np.cumsum(lengths, dtype=np.int64).tolist()
-    texts = [b"".join(map(ids.__getitem__, positions[a:b].tolist())) for a, b in zip([0, *ends], ends)]
-    return pa.table([pa.array(docs, pa.int64()), pa.array(texts, pa.binary())], schema=ENCODED)
+            numbers.append(np.cumsum(unpack_numbers(first)))
+            sizes.append(unpack_numbers(second[0]))
+            ids.append(unpack_numbers(second[1]).astype(ID_TYPE))
+    number, n_ids, every_id = map(np.concatenate, (numbers, sizes, ids))
+    if len(number) != positions.max(initial=-1) + 1:
+        raise RuntimeError("a task that was run again saw its documents in another order; store them before encoding")
+    size, start = np.zeros((2, len(number)), np.int64)
+    size[number], start[number] = n_ids, np.cumsum(n_ids) - n_ids
+    ends = np.cumsum(lengths).tolist()
+    texts = (_gathered(every_id, start[positions[a:b]], size[positions[a:b]]) for a, b in zip([0, *ends], ends))
+    return pa.Table.from_batches(batches(zip(docs, texts), ENCODED), ENCODED)
+
+
+def _gathered(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> bytes:
+    """The bytes of the runs of ``values`` that begin at ``start``, one after the other."""
+    ends = np.cumsum(size)
+    return values[np.repeat(start - ends + size, size) + np.arange(size.sum())].tobytes()

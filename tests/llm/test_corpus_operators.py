@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from loadgate.llm import (
 )
 from loadgate.llm.span_tagger import Tagger
 from loadgate.llm.words import SPLIT, read_ranks, tokenizer_file
+from loadgate.session import checkpoint_dir
 
 WORDS = "river stone cloud amber lantern quiet copper meadow signal harbor winter velvet orchard thunder pebble".split()
 
@@ -45,6 +47,13 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs, ranks):
     assert sorted((r["decoded"].decode(), np.frombuffer(r["ids"], "<u4").tolist()) for r in rows) == expected
 
 
+def test_encoding_stores_no_intermediate_table(spark, docs, ranks):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("*"))
+    assert bpe.encode(docs, ranks).count() == len(TEXTS)
+    assert set(folder.glob("*")) == before
+
+
 def test_letters_new_in_unicode_are_encoded_as_the_library_does(spark, ranks):
     """Made up: letters and digits of recent Unicode versions between plain ones."""
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
