@@ -33,6 +33,7 @@ PATTERNS = {
     "<spelled out>": regex.compile(r"\b(?:\p{L}[.\-_ ]){4,}\p{L}\b"),
 }
 STEMS = range(3, 9)  # lengths of word stems that can be voters
+COUNTED_AT_ONCE = 50_000  # words and stems that a task counts before Spark adds them up; bounds its memory
 UNITS = pa.schema([("word", pa.string()), ("t", pa.int64()), ("c", pa.int64())])
 SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
@@ -67,7 +68,7 @@ def units(text: str) -> set[str]:
 class Voters:
     """Called with a text, lists the voters that say "toxic" to it; remembers what recent words matched."""
 
-    def __init__(self, names: Iterable[str], remember: int = 200_000) -> None:
+    def __init__(self, names: Iterable[str], remember: int = 100_000) -> None:
         self._names, self._remember = set(names), remember
         self._matched: dict[str, tuple[str, ...]] = {}
 
@@ -91,17 +92,7 @@ def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxici
     """
     sample = stored(labelled.where("toxic in (0, 1)").select("text", "toxic"), "labelled")
 
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
-        for batch in rows:
-            for text, label in zip(*batch.columns):
-                seen[label.as_py()].update(units(text.as_py() or ""))
-                if len(seen[0]) + len(seen[1]) > 300_000:
-                    yield from batches(_counted(*seen), UNITS, 50_000)
-                    seen = (Counter(), Counter())
-        yield from batches(_counted(*seen), UNITS, 50_000)
-
-    counts = sample.select("text", F.col("toxic").cast("int")).transform(map_batches, count, "word string, t bigint, c bigint")
+    counts = sample.select("text", F.col("toxic").cast("int")).transform(map_batches, _unit_counts, "word string, t bigint, c bigint")
     total = sample.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n_toxic, n_clean = total["toxic"], total["n"] - total["toxic"]
     ratio = ((F.col("t") + 0.1) / (n_toxic + 1)) / ((F.col("c") + 0.1) / (n_clean + 1))
@@ -137,6 +128,18 @@ def fit(labelled: DataFrame, max_words: int = 400, min_texts: int = 8) -> Toxici
     return Toxicity({name: float(w) for name, w in zip(names, weights)}, bias)
 
 
+def _unit_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each unit is; a unit comes again once ``COUNTED_AT_ONCE`` are passed on."""
+    seen = (Counter(), Counter())
+    for batch in rows:
+        for text, label in zip(*batch.columns):
+            seen[label.as_py()].update(units(text.as_py() or ""))
+            if len(seen[0]) + len(seen[1]) > COUNTED_AT_ONCE:
+                yield from batches(_counted(*seen), UNITS, 5_000)
+                seen = (Counter(), Counter())
+    yield from batches(_counted(*seen), UNITS, 5_000)
+
+
 def _counted(clean: Counter, toxic: Counter) -> Iterator[tuple]:
     yield from ((word, n, clean[word]) for word, n in toxic.items())
     yield from ((word, 0, n) for word, n in clean.items() if word not in toxic)

@@ -2,9 +2,11 @@
 
 import itertools
 import math
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -343,3 +345,16 @@ def test_empty_tables(docs, ranks, spark):
                near_vectors.link_vectors(vectors), chat.format_conversations(turns),
                line_quality.judge_lines(none, line_quality.boilerplate_lines(none))):
         assert df.count() == 0
+
+
+def test_counting_words_of_labelled_texts_needs_little_memory():
+    """Made-up texts of random letters, so that nearly every word is new."""
+    letters = np.random.default_rng(5).integers(97, 123, (600, 200, 9)).astype("u1")
+    letters[:, :, -1] = 32
+    texts = pa.RecordBatch.from_pydict({"text": [t.tobytes().decode() for t in letters], "toxic": [i % 2 for i in range(600)]})
+    tracemalloc.start()
+    counted = sum(sum(batch["t"].to_pylist()) + sum(batch["c"].to_pylist()) for batch in toxicity._unit_counts(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == sum(len(toxicity.units(t)) for t in texts["text"].to_pylist())
+    assert peak < 25_000_000
