@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ OTHER_FORMS = {
     "phone": (r"^\+", ("", "00", "0")),
 }
 WINDOW, STEP = 96, 48
+WINDOWS_AT_ONCE = 128  # the network holds about 100 kB for each
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 FOUND = pa.schema([("doc_id", pa.int64()), ("base", SPANS), ("spans", SPANS)])
 SPANS_DDL = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -140,25 +142,38 @@ def reconcile(weights: dict[Span, float]) -> list[Span]:
     return chosen[::-1]
 
 
-def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Tagger:
-    """Train on ``(text, spans)`` with spans as arrays of (kind, start, end).
+@dataclass
+class Examples:
+    """Rows, and what makes labelled texts of them.
+
+    The texts are made where they are used, so they do not pass from one Python worker to another.
+    """
+
+    rows: DataFrame
+    labelled: Callable[[pa.RecordBatch], Iterator[tuple[str, list[Span]]]]
+
+
+def _given(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Span]]]:
+    for text, spans in zip(batch.column(0), batch.column(1)):
+        yield text.as_py() or "", [(s["kind"], s["start"], s["end"]) for s in spans.as_py() or []]
+
+
+def train(examples: DataFrame | Examples, max_windows: int = 1_500, epochs: int = 12) -> Tagger:
+    """Train on ``(text, spans)`` with spans as arrays of (kind, start, end), or on what ``rule_examples`` returns.
 
     Uses at most ``max_windows`` windows, picked by hash, that hold a digit or "@".
     Without any, the tagger proposes nothing.
     """
     schema = pa.schema([("window", pa.list_(pa.int8())), ("tags", pa.list_(pa.int8()))])
+    if isinstance(examples, DataFrame):
+        examples = Examples(examples.select("text", "spans"), _given)
+    labelled = examples.labelled
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def windows() -> Iterator[tuple]:
-            for batch in rows:
-                for text, spans in zip(batch.column(0), batch.column(1)):
-                    text = text.as_py() or ""
-                    known = [(s["kind"], s["start"], s["end"]) for s in spans.as_py() or []]
-                    for start in window_starts(text):
-                        yield _window(text, start).astype(np.int8), _tags(start, known).astype(np.int8)
-        yield from batches(windows(), schema)
-
-    made = examples.select("text", "spans").transform(map_batches, cut, "window array<tinyint>, tags array<tinyint>").distinct()
+        yield from batches(((_window(text, start).astype(np.int8), _tags(start, spans).astype(np.int8))
+                            for batch in rows for text, spans in labelled(batch) for start in window_starts(text)), schema)
+
+    made = examples.rows.transform(map_batches, cut, "window array<tinyint>, tags array<tinyint>").distinct()
     rows = stored(made.orderBy(F.xxhash64("window"), "tags").limit(max_windows), "training-windows").collect()
     tagger = Tagger.new(2 * len(KINDS) + 1)
     if not rows:
@@ -168,26 +183,22 @@ def train(examples: DataFrame, max_windows: int = 1_500, epochs: int = 12) -> Ta
     return tagger
 
 
-def rule_examples(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``(text, spans)`` for training without labels by hand.
+def rule_examples(docs: DataFrame, text_column: str = "text") -> Examples:
+    """Examples for training without labels by hand.
 
     Every text comes as it is, labelled by the rules, and, if they find anything, once
     more with those spans written in forms that no rule knows. Texts without digits or
     "@" are left out.
     """
-    schema = pa.schema([("text", pa.string()), ("spans", SPANS)])
-
-    def examples(text: str) -> Iterator[tuple[str, list[Span]]]:
-        spans = rule_spans(text)[0]
-        yield text, spans
-        if spans:
-            yield in_other_forms(text, spans)
-
-    def label(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            yield from batches(((text, _as_rows(spans)) for row in batch.column(0) for text, spans in examples(row.as_py())), schema, 200)
+    def labelled(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Span]]]:
+        for row in batch.column(0):
+            text = row.as_py()
+            spans = rule_spans(text)[0]
+            yield text, spans
+            if spans:
+                yield in_other_forms(text, spans)
 
-    return docs.where(F.col(text_column).rlike("[0-9@]")).select(text_column).transform(map_batches, label, f"text string, spans {SPANS_DDL}")
+    return Examples(docs.where(F.col(text_column).rlike("[0-9@]")).select(text_column), labelled)
 
 
 def in_other_forms(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
@@ -233,8 +244,8 @@ def _search(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Spa
     ruled = [rule_spans(text) for text in texts]
     places = [(i, start) for i, text in enumerate(texts) for start in window_starts(text)]
     weights: list[dict[Span, float]] = [{} for _ in texts]
-    for at in range(0, len(places), 512):
-        some = places[at:at + 512]
+    for at in range(0, len(places), WINDOWS_AT_ONCE):
+        some = places[at:at + WINDOWS_AT_ONCE]
         tags = tagger.decode(np.stack([_window(texts[i], start) for i, start in some]))
         for (i, start), row in zip(some, tags):
             for span, weight in proposed(row, start, len(texts[i])):

@@ -55,8 +55,8 @@ class Tagger:
             p[f"c{way}"] = np.repeat([0.0, 1.0, 0.0, 0.0], hidden)  # remember at first
         return cls(p)
 
-    def _lstm(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states over time (time, windows, hidden) and what the backward pass needs."""
+    def _lstm(self, x: np.ndarray, way: str, keep: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states over time (time, windows, hidden) and, with ``keep``, what the backward pass needs."""
         wide = x @ self.p[f"x{way}"] + self.p[f"c{way}"]
         size = self.p[f"h{way}"].shape[0]
         h = c = np.zeros((x.shape[1], size))
@@ -70,7 +70,8 @@ class Tagger:
             tanh = np.tanh(c)
             h = o * tanh
             out[t] = h
-            kept.append((t, i, f, o, g, tanh, before))
+            if keep:
+                kept.append((t, i, f, o, g, tanh, before))
         return out, kept
 
     def _back(self, x: np.ndarray, way: str, kept: list, d_out: np.ndarray, grad: dict[str, np.ndarray]) -> np.ndarray:
@@ -93,7 +94,7 @@ class Tagger:
     def emissions(self, windows: np.ndarray) -> np.ndarray:
         """Scores of every tag at every character (time, windows, tags)."""
         x = self.p["embed"][windows.T]
-        both = np.concatenate([self._lstm(x, "f")[0], self._lstm(x, "b")[0]], 2)
+        both = np.concatenate([self._lstm(x, "f", False)[0], self._lstm(x, "b", False)[0]], 2)
         return both @ self.p["out"] + self.p["bias"]
 
     def decode(self, windows: np.ndarray) -> np.ndarray:

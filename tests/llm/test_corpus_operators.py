@@ -290,6 +290,17 @@ def test_personal_data_in_forms_without_a_rule(spark):
     assert np.mean([spans == truth for (_, spans), (_, truth) in zip(found, other)]) > 0.9
 
 
+def test_personal_data_search_holds_few_windows_at_once():
+    texts = [f"order {i} {prose(i, 8)}" for i in range(600)]
+    personal._search(texts[:5], Tagger.new(9))
+    tracemalloc.start()
+    try:
+        personal._search(texts, Tagger.new(9))
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_overlaps_with_joined_stretches():
     taken = personal._joined([("ip", 5, 9), ("card", 7, 12), ("phone", 20, 22)])
     assert [personal._overlaps(("ip", a, b), taken) for a, b in ((0, 5), (0, 6), (11, 13), (12, 20), (21, 30), (22, 30))] == [
