@@ -71,6 +71,18 @@ def test_keys_stand_beside_columns_with_nulls(spark):
     assert [tuple(r) for r in discovery.composite_keys({"t": rows}).collect()] == [("t", "id", 1, 1.0)]
 
 
+def test_keys_are_searched_in_one_stored_table(spark, monkeypatch):
+    """Made up: rows that come twice, a column without values, and a pair of columns that is a key."""
+    rows = spark.range(400).selectExpr("id % 200 div 10 as a", "id % 10 as b", "id % 2 as c", "cast(null as string) as d")
+    kept, tested = [], []
+    stored, values = discovery.stored, discovery._values
+    monkeypatch.setattr(discovery, "stored", lambda df, purpose: kept.append(purpose) or stored(df, purpose))
+    monkeypatch.setattr(discovery, "_values", lambda codes, columns, sets, n: tested.append(sets) or values(codes, columns, sets, n))
+    assert [tuple(r) for r in discovery.composite_keys({"t": rows}).collect()] == [("t", "a,b", 2, 1.0)]
+    assert kept == ["codes"]
+    assert [s for s in tested if s] == [[("a",), ("b",), ("c",)], [("a", "b", "c")], [("a", "b")]]
+
+
 def test_numbers_of_values_equal_brute_force(tables):
     """Values of every column set, and those in one row only, with NULL as a value and without."""
     rows = [tuple(r) for r in tables["t"].collect()]
