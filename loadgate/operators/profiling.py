key_candidates: group values by column number, not by names

Symptom: Counting the distinct values of all columns spilled to disk, as each value was held and sent with its table and column name.
Evidence: With 161,600 members the largest task held 117 MB and 26 MB were shuffled. With 1,616,000 members and a heap of 1 GB, 4,087 MB were spilled from memory, 296 MB on disk.
Fix: column_profile groups by the number of the column and the value. Names join the finished counts, one row a column.
Effect: at 1 GB of input CPU 1351 -> 505 s, shuffle 2.01 -> 2.30 GB, spill 0.72 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 75 -> 18 s, peak JVM execution memory of a task 671 -> 805 MB; at 6 GB of input CPU 7909 -> 4553 s, shuffle 9.74 -> 11.10 GB, spill 7.48 -> 3.77 GB, read 6.48 -> 6.48 GB, longest task 120 -> 91 s, peak JVM execution memory of a task 1845 -> 1376 MB; with hot keys, at 1 GB of input CPU 943 -> 634 s, shuffle 2.00 -> 2.28 GB, spill 0.71 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 671 -> 805 MB.

@@ -32,16 +32,16 @@ def _value_text(field: T.StructField) -> Column:
     return c if isinstance(field.dataType, T.StringType) else c.cast("string")
 
 
-def unpivot_columns(table: str, df: DataFrame, fields: Sequence[T.StructField] | None = None) -> DataFrame:
-    """(table_name, column_name, is_text, value) rows: one per source row and column."""
+def unpivot_columns(table: str, df: DataFrame, fields: Sequence[T.StructField] | None = None, first: int = 0) -> DataFrame:
+    """(table_name, column_no, column_name, value) rows: one per source row and column, with columns numbered from ``first``."""
     fields = list(fields if fields is not None else df.schema.fields)
     cells = F.array(*[
         F.struct(
+            F.lit(first + i).alias("column_no"),
             F.lit(f.name).alias("column_name"),
-            F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
             _value_text(f).alias("value"),
         )
-        for f in fields
+        for i, f in enumerate(fields)
     ])
     return df.select(F.lit(table).alias("table_name"), F.inline(cells))
 
@@ -59,19 +59,29 @@ def _every_column(cells: DataFrame, columns: Sequence[tuple]) -> DataFrame:
 
 
 def column_profile(tables: Tables) -> DataFrame:
-    """Per source column: rows, NULLs, blanks, exact distinct non-NULL values, longest text."""
-    cells = _every_column(
-        _union([unpivot_columns(name, df) for name, df in tables.items()]),
-        [(name, f.name, isinstance(f.dataType, T.StringType)) for name, df in tables.items() for f in df.schema.fields],
-    )
-    per_value = cells.groupBy("table_name", "column_name", "is_text", "value").agg(F.sum("n_cells").alias("n"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    """Per source column: rows, NULLs, blanks, exact distinct non-NULL values, longest text.
+
+    Tasks hold and send each distinct value with the number of its column; names join the finished counts.
+    """
+    parts, columns = [], []
+    for name, df in tables.items():
+        parts.append(unpivot_columns(name, df, first=len(columns)).select("column_no", "value"))
+        columns += [(len(columns) + i, name, f.name, isinstance(f.dataType, T.StringType)) for i, f in enumerate(df.schema.fields)]
+    cells = _every_column(_union(parts), [(number,) for number, *_ in columns])
+    per_value = cells.groupBy("column_no", "value").agg(F.sum("n_cells").alias("n"))
+    counts = per_value.groupBy("column_no").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_null"),
-        F.sum(F.when(F.col("is_text") & is_blank(F.col("value")), F.col("n")).otherwise(0))
-        .cast("bigint").alias("n_blank"),
+        F.sum(F.when(is_blank(F.col("value")), F.col("n")).otherwise(0)).cast("bigint").alias("n_blank"),
         F.count("value").cast("bigint").alias("n_distinct"),
-        F.max(F.when(F.col("is_text"), F.length("value"))).cast("int").alias("max_length"),
+        F.max(F.length("value")).cast("int").alias("max_length"),
+    )
+    names = cells.sparkSession.createDataFrame(columns, "column_no int, table_name string, column_name string, is_text boolean")
+    return counts.join(F.broadcast(names), "column_no").select(
+        "table_name", "column_name", "n_rows", "n_null",
+        F.when(F.col("is_text"), F.col("n_blank")).otherwise(0).alias("n_blank"),
+        "n_distinct",
+        F.when(F.col("is_text"), F.col("max_length")).alias("max_length"),
     )
 
 
@@ -114,8 +124,8 @@ def approx_text_length_quantiles(tables: Tables, accuracy: int = 10000) -> DataF
     """Per text column: non-NULL values and approximate 50th, 95th and 99th length percentiles."""
     text = {name: [f for f in df.schema.fields if isinstance(f.dataType, T.StringType)] for name, df in tables.items()}
     cells = _every_column(
-        _union([unpivot_columns(name, tables[name], fields) for name, fields in text.items() if fields]),
-        [(name, f.name, True) for name, fields in text.items() for f in fields],
+        _union([unpivot_columns(name, tables[name], fields).drop("column_no") for name, fields in text.items() if fields]),
+        [(name, f.name) for name, fields in text.items() for f in fields],
     ).withColumn("len", F.length("value"))
     q = F.percentile_approx("len", [0.5, 0.95, 0.99], accuracy)
     return cells.groupBy("table_name", "column_name").agg(

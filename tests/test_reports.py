@@ -148,6 +148,20 @@ def test_profiles_report_empty_exports_and_columns_without_values(spark):
     assert sorted(map(tuple, profiling.width_report(sources).collect())) == [("empty", "A", 2, None, 0), ("full", "A", 2, None, 0)]
 
 
+def test_profile_sends_values_without_names(spark):
+    """Two exports share column names and values, rows repeat, and numbers have no text length."""
+    from loadgate.operators import profiling
+
+    a = spark.createDataFrame([(1, "x"), (2, " "), (2, " "), (3, None)], "id bigint, t string")
+    profile = profiling.column_profile({"a": a, "b": a.where("id <> 2")})
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in profile.collect()} == {
+        ("a", "id"): (4, 0, 0, 3, None), ("a", "t"): (4, 1, 2, 2, 1), ("b", "id"): (2, 0, 0, 2, None), ("b", "t"): (2, 1, 0, 1, 1)}
+    assert sorted(map(tuple, profiling.key_candidates({"a": a, "b": a.where("id <> 2")}).collect())) == [("b", "id")]
+    plan = profile._jdf.queryExecution().sparkPlan().toString().splitlines()
+    grouped = [line for line in plan if "HashAggregate" in line and "value" in line.split("functions")[0]]
+    assert grouped and not any("_name" in line for line in grouped)
+
+
 def test_width_report_counts_blanks_with_their_length(spark):
     from loadgate.contract import TEXT, ColumnSpec, TableContract
     from loadgate.operators.profiling import width_report
